@@ -107,72 +107,61 @@ def _block_rows(a: float) -> int:
 def linear_scan(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, Column, float]],
                 pos: str = "pos") -> DataFrame:
     """Add, for each ``(out, b, a)``, ``out[t] = a*out[t-1] + b[t]`` along ``pos``
-    (``out[-1] = 0``, a null ``b`` counts as 0), for ``0 <= a <= 1``.
+    (``out[-1] = 0``, a null ``b`` counts as 0), for ``0 <= a <= 1``. All specs
+    share one pass: one window, one summary aggregate and one join.
 
     Inside a block of B rows, ``sum_j a**(i-j) b_j`` is ``a**i * cumsum(b_j a**-j)``
-    with local indices, and B is chosen so that ``a**-B`` cannot overflow. Each
-    block then adds ``a**(i+1)`` times the previous block's final value. When
-    ``a**B`` is below double precision the previous block's local final value
-    is that final value; otherwise (``a`` near 1) block finals are chained
-    exactly over the block summaries. ``a == 1`` gives running sums.
+    with local indices, and B is chosen so that ``a**-B`` cannot overflow for
+    any spec. Each block then adds ``a**(i+1)`` times the previous block's final
+    value. When ``a**B`` is below double precision, the previous block's local
+    final value is that final value; otherwise (``a`` near 1) block finals are
+    chained exactly over the block summaries. ``a == 1`` gives running sums.
     """
     keys = list(keys)
-    groups: dict[float, list[tuple[str, Column]]] = {}
-    for out, b, a in specs:
+    for _, _, a in specs:
         if not 0.0 <= a <= 1.0:
             raise ValueError(f"scan factor {a} must lie in [0, 1]")
-        groups.setdefault(float(a), []).append((out, b))
-    d = df
-    for a, items in groups.items():
-        d = _scan_group(d, keys, items, a, pos)
-    return d
-
-
-def _scan_group(df: DataFrame, keys: list[str], items: list[tuple[str, Column]], a: float, pos: str) -> DataFrame:
-    if a == 0.0:
-        for out, b in items:
-            df = df.withColumn(out, F.coalesce(b.cast("double"), F.lit(0.0)))
-        return df
-    B = _block_rows(a)
+    B = min(_block_rows(a) for _, _, a in specs)
     d = df.withColumn("_sb", F.floor(F.col(pos) / F.lit(B)).cast("long")) \
         .withColumn("_si", (F.col(pos) - F.col("_sb") * F.lit(B)).cast("double"))
     w = Window.partitionBy(*keys, "_sb").orderBy(pos).rowsBetween(UNB, 0)
     aggs = [F.max("_si").alias("_smax")]
-    for k, (out, b) in enumerate(items):
+    for k, (_, b, a) in enumerate(specs):
         bb = F.coalesce(b.cast("double"), F.lit(0.0))
-        if a == 1.0:
-            d = d.withColumn(f"_sv{k}", bb)
-        else:
-            d = d.withColumn(f"_sv{k}", bb * F.pow(F.lit(a), -F.col("_si")))
+        d = d.withColumn(f"_sv{k}", bb if a in (0.0, 1.0) else bb * F.pow(F.lit(a), -F.col("_si")))
         aggs.append(F.sum(f"_sv{k}").alias(f"_ss{k}"))
     summ = d.groupBy(*keys, "_sb").agg(*aggs)
     wk = Window.partitionBy(*keys).orderBy("_sb")
-    carry_cols = []
-    exact_chain = a < 1.0 and a ** B > 1e-20
-    if exact_chain:
-        summ = _chain_blocks(summ, keys, len(items), a ** B, a)
-    for k in range(len(items)):
+    chained = [(k, a) for k, (_, _, a) in enumerate(specs) if 0.0 < a < 1.0 and a ** B > 1e-20]
+    if chained:
+        summ = _chain_blocks(summ, keys, chained)
+    chained_ids = {k for k, _ in chained}
+    for k, (_, _, a) in enumerate(specs):
+        if k in chained_ids:
+            continue
         if a == 1.0:
-            end = F.col(f"_ss{k}")
-            summ = summ.withColumn(f"_sc{k}", F.coalesce(F.sum(end).over(wk.rowsBetween(UNB, -1)), F.lit(0.0)))
-        elif not exact_chain:
-            end = F.pow(F.lit(a), F.col("_smax")) * F.col(f"_ss{k}")
-            summ = summ.withColumn(f"_sc{k}", F.coalesce(F.lag(end, 1).over(wk), F.lit(0.0)))
-        carry_cols.append(f"_sc{k}")
+            carry = F.sum(f"_ss{k}").over(wk.rowsBetween(UNB, -1))
+        elif a == 0.0:
+            carry = F.lit(0.0)
+        else:
+            carry = F.lag(F.pow(F.lit(a), F.col("_smax")) * F.col(f"_ss{k}"), 1).over(wk)
+        summ = summ.withColumn(f"_sc{k}", F.coalesce(carry, F.lit(0.0)))
+    carry_cols = [f"_sc{k}" for k in range(len(specs))]
     d = d.join(summ.select(*keys, "_sb", *carry_cols), [*keys, "_sb"])
-    for k, (out, _) in enumerate(items):
+    for k, (out, _, a) in enumerate(specs):
         if a == 1.0:
             val = F.sum(f"_sv{k}").over(w) + F.col(f"_sc{k}")
+        elif a == 0.0:
+            val = F.col(f"_sv{k}")
         else:
             val = F.pow(F.lit(a), F.col("_si")) * F.sum(f"_sv{k}").over(w) \
                 + F.pow(F.lit(a), F.col("_si") + 1) * F.col(f"_sc{k}")
         d = d.withColumn(out, val)
-    drop = ["_sb", "_si"] + [f"_sv{k}" for k in range(len(items))] + carry_cols
-    return d.drop(*drop)
+    return d.drop("_sb", "_si", *[f"_sv{k}" for k in range(len(specs))], *carry_cols)
 
 
-def _chain_blocks(summ: DataFrame, keys: list[str], n: int, q: float, a: float) -> DataFrame:
-    """Exact carries ``C[k] = a**len[k-1] * C[k-1] + end[k-1]`` over block summaries.
+def _chain_blocks(summ: DataFrame, keys: list[str], chained: list[tuple[int, float]]) -> DataFrame:
+    """Exact carries ``C[k] = a**(len[k-1]) * (a*C[k-1]) + end[k-1]`` over block summaries.
 
     Only used when ``a`` is so close to 1 that block results do not fade within a
     block. The summary holds one row per key and block, so the grouped pandas
@@ -181,14 +170,14 @@ def _chain_blocks(summ: DataFrame, keys: list[str], n: int, q: float, a: float)
     import numpy as np
     import pandas as pd
 
-    out_fields = ", ".join([f"_sc{k} double" for k in range(n)])
-    schema = ", ".join([f"`{c}` {t}" for c, t in summ.select(*keys, "_sb").dtypes]) + ", " + out_fields
+    key_types = ", ".join([f"`{c}` {t}" for c, t in summ.select(*keys, "_sb").dtypes])
+    schema = key_types + ", " + ", ".join([f"_sc{k} double" for k, _ in chained])
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_sb")
         res = pdf[[*keys, "_sb"]].copy()
         lens = pdf["_smax"].to_numpy(dtype=float)
-        for k in range(n):
+        for k, a in chained:
             ends = np.power(a, lens) * pdf[f"_ss{k}"].to_numpy(dtype=float)
             carry = np.zeros(len(pdf))
             c = 0.0
@@ -198,8 +187,8 @@ def _chain_blocks(summ: DataFrame, keys: list[str], n: int, q: float, a: float)
             res[f"_sc{k}"] = carry
         return res
 
-    chained = summ.groupBy(*keys).applyInPandas(fold, schema=schema)
-    return summ.join(chained, [*keys, "_sb"])
+    folded = summ.groupBy(*keys).applyInPandas(fold, schema=schema)
+    return summ.join(folded, [*keys, "_sb"])
 
 
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
@@ -229,3 +218,25 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     for out in cols:
         d = d.withColumn(out, F.coalesce(F.last(f"_cv_{out}", ignorenulls=True).over(w), F.col(f"_cp_{out}")))
     return d.drop("_cb", *[f"_cv_{o}" for o in cols], *[f"_cp_{o}" for o in cols])
+
+
+def ordered(df: DataFrame, keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("ts",),
+            bucket: Column | None = None) -> DataFrame:
+    """:func:`positions` for a series ordered by columns, bucketed by month of the first."""
+    b = bucket if bucket is not None else month_bucket(order[0])
+    return positions(df, keys, [F.col(c) for c in order], b)
+
+
+def windowed(df: DataFrame, keys: Sequence[str], columns, halo: int, pos: str = "pos",
+             block_rows: int = 4096) -> DataFrame:
+    """Add columns built by ``columns(w)`` (a dict of name -> Column, or a list of
+    such dicts applied in turn) where ``w`` is the block window ordered by
+    ``pos``; exact for frames reaching back at most ``halo`` rows in total."""
+    d = with_halo(df, pos, max(block_rows, halo), halo)
+    w = block_window(keys, pos)
+    steps = columns if isinstance(columns, list) else [columns]
+    for step in steps:
+        built = step(w) if callable(step) else step
+        for name, c in built.items():
+            d = d.withColumn(name, c)
+    return drop_halo(d)
