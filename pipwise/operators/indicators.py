@@ -19,7 +19,7 @@ range of the whole series.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,9 +135,16 @@ def adjusted_ema(df: DataFrame, keys: Sequence[str], x: Column, span: float, out
     return d.withColumn(out, ema_value(out)).drop(f"{out}__n", f"{out}__d")
 
 
-def price_indicators(x: DataFrame, names: Iterable[str], keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def price_indicators(x: DataFrame, names: Iterable[str], keys: Sequence[str] = ("symbol",),
+                     stage: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
     """Wide frame ``keys, ts, <name>...`` of the requested non-volume indicators over
-    null-free bars ``x`` (``high, low, close``), one row per input row."""
+    null-free bars ``x`` (``high, low, close``), one row per input row.
+
+    ``stage`` is applied between passes; jobs pass a checkpoint there to cut lineage."""
     names = resolve(list(names))
     bad = [n for n in names if n in VOLUME_INDICATORS]
     if bad:
@@ -146,7 +153,7 @@ def price_indicators(x: DataFrame, names: Iterable[str], keys: Sequence[str] = (
     keys = list(keys)
     H, L, C = F.col("high"), F.col("low"), F.col("close")
     pos = F.col("pos")
-    d = ordered(x.select(*keys, "ts", "high", "low", "close"), keys)
+    d = stage(ordered(x.select(*keys, "ts", "high", "low", "close"), keys))
 
     def has(*ns: str) -> bool:
         return any(n in want for n in ns)
@@ -203,7 +210,7 @@ def price_indicators(x: DataFrame, names: Iterable[str], keys: Sequence[str] = (
             b = F.when(pos < n_adx, F.lit(0.0)).when(pos == n_adx, F.col(s)).otherwise(F.col(src))
             specs.append((f"_S{src}", b, 1.0 - 1.0 / n_adx))
     if specs:
-        d = linear_scan(d, keys, specs)
+        d = stage(linear_scan(d, keys, specs))
 
     if has(*adx_names):
         dip = 100 * div(F.col("_S_pdm"), F.col("_S_tr"))
@@ -235,7 +242,7 @@ def price_indicators(x: DataFrame, names: Iterable[str], keys: Sequence[str] = (
         specs.append(("_adx", b, 1.0 - 1.0 / n_adx))
         specs.append(("_dx_nulls", F.when((pos >= n_adx) & F.col("_dx").isNull(), F.lit(1.0)), 1.0))
     if specs:
-        d = linear_scan(d, keys, specs)
+        d = stage(linear_scan(d, keys, specs))
 
     # Level 3 recurrences.
     if has("trend_trix"):
@@ -477,14 +484,14 @@ def volume_indicators(vd: DataFrame, names: Iterable[str], keys: Sequence[str] =
 
 
 def indicator_set(x: DataFrame, vd: DataFrame | None, names: str | Iterable[str] = "all",
-                  keys: Sequence[str] = ("symbol",)) -> DataFrame:
+                  keys: Sequence[str] = ("symbol",), stage: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
     """Long ``keys, ts, indicator, value``: price indicators over ``x``, volume ones over ``vd``."""
     chosen = resolve(names)
     price = [n for n in chosen if n not in VOLUME_INDICATORS]
     vol = [n for n in chosen if n in VOLUME_INDICATORS]
     parts = []
     if price:
-        wide = price_indicators(x, price, keys)
+        wide = price_indicators(x, price, keys, stage)
         parts.append(wide.unpivot([*keys, "ts"], price, "indicator", "value"))
     if vol:
         if vd is None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,12 +24,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pipwise") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pipwise",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings every job assumes (UTC clock, adaptive execution)."""
     builder = SparkSession.builder.master(master).appName(app)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -57,3 +59,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run, inside the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Multi-pass jobs call this between stages: it cuts the lineage (a lost executor
+    re-reads the written stage instead of recomputing every earlier pass) and keeps
+    the logical plan of the following stages small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
