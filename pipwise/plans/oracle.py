@@ -1,9 +1,258 @@
 """Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
-The tables are registered as views under their own names. Tests compare each
-job's rows with these statements' rows.
+The tables are registered as views under their own names; timestamps are read in
+UTC. Tests compare each job's rows with these statements' rows. The statements
+are written straight from each job's definition, without the distributed
+layout, so they check that layout as well as the formulas.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+
+def _price(c: str) -> str:
+    v = f"TRY_CAST(trim({c}) AS DOUBLE)"
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+def _typed(table: str, resolution: str, volume: str) -> str:
+    return (f"SELECT '{resolution}' AS resolution, seq, symbol, "
+            f"try_strptime(bar_time, '%Y-%m-%d %H:%M:%S') AS ts, {_price('open')} AS open, "
+            f"{_price('high')} AS high, {_price('low')} AS low, {_price('close')} AS close, {volume} AS volume "
+            f"FROM {table}")
+
+
+NORMALIZED = (f"SELECT * FROM ({_typed('hour_bars', 'hour', 'CAST(NULL AS DOUBLE)')} UNION ALL "
+              f"{_typed('minute_bars', 'minute', _price('vol'))}) WHERE ts IS NOT NULL")
+
+DEDUPED = ("SELECT resolution, symbol, ts, seq, open, high, low, close FROM ("
+           "SELECT *, row_number() OVER (PARTITION BY resolution, symbol, ts ORDER BY seq) AS rn "
+           f"FROM ({NORMALIZED})) WHERE rn = 1")
+
+HB = f"SELECT symbol, ts, open, high, low, close FROM ({DEDUPED}) WHERE resolution = 'hour'"
+MB = f"SELECT symbol, ts, open, high, low, close FROM ({DEDUPED}) WHERE resolution = 'minute'"
+
+X = (f"SELECT * FROM ({HB}) WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL "
+     "AND open <> 0 AND high <> 0 AND low <> 0 AND close <> 0 AND open < exp(709) AND high < exp(709) "
+     "AND low < exp(709) AND close < exp(709)")
+
+MASKED = (f"SELECT symbol, ts, CASE WHEN stale THEN NULL ELSE open END AS open, high, low, "
+          f"CASE WHEN stale THEN NULL ELSE close END AS close FROM ("
+          f"SELECT *, coalesce(open IS NOT NULL AND close IS NOT NULL AND open = lag(open) OVER w "
+          f"AND close = lag(close) OVER w, false) AS stale FROM ({HB}) WINDOW w AS (PARTITION BY symbol ORDER BY ts))")
+
+STANDIN = (f"SELECT symbol, ts, coalesce(2 * c1 - c2 - open, 0) / f AS expected, coalesce(close - open, 0) / f AS actual "
+           f"FROM (SELECT *, lag(close) OVER w AS c1, lag(close, 2) OVER w AS c2, "
+           f"CASE WHEN upper(trim(symbol)) LIKE '%JPY' THEN 100.0 ELSE 1.0 END AS f "
+           f"FROM ({MASKED}) WINDOW w AS (PARTITION BY symbol ORDER BY ts))")
+
+
+def _pnl(th: str, slip: str) -> str:
+    return (f"CASE WHEN abs(expected) < {th} * 1e-4 THEN 0.0 "
+            f"ELSE actual * sign(expected) - 1e-4 * (0.4 + {slip}) END")
+
+
+GRID_ASFREQ = (f"WITH hb AS ({HB}), span AS (SELECT symbol, min(ts) AS a, max(ts) AS b FROM hb GROUP BY symbol), "
+               "g AS (SELECT symbol, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS ts FROM span) "
+               "SELECT g.symbol, g.ts, hb.open, hb.high, hb.low, hb.close, hb.symbol IS NOT NULL AS filled "
+               "FROM g LEFT JOIN hb USING (symbol, ts)")
+
+GRID_NEAREST = (f"WITH hb AS ({HB}), span AS (SELECT symbol, min(ts) AS a, max(ts) AS b FROM hb GROUP BY symbol), "
+                "g AS (SELECT symbol, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS ts FROM span), "
+                "p AS (SELECT g.symbol, g.ts, hb.ts AS pts FROM g ASOF LEFT JOIN hb ON g.symbol = hb.symbol AND g.ts >= hb.ts), "
+                "n AS (SELECT g.symbol, g.ts, hb.ts AS nts FROM g ASOF LEFT JOIN hb ON g.symbol = hb.symbol AND g.ts <= hb.ts), "
+                "pick AS (SELECT p.symbol, p.ts, CASE WHEN pts IS NULL THEN nts WHEN nts IS NULL THEN pts "
+                "WHEN (nts - p.ts) <= (p.ts - pts) THEN nts ELSE pts END AS source_ts FROM p JOIN n USING (symbol, ts)) "
+                "SELECT pick.symbol, pick.ts, hb.open, hb.high, hb.low, hb.close, pick.source_ts FROM pick "
+                "LEFT JOIN hb ON hb.symbol = pick.symbol AND hb.ts = pick.source_ts")
+
+INTRABAR = (f"SELECT symbol, date_trunc('hour', ts) AS ts, median(x) AS mid, avg(x) AS avg, stddev_samp(x) AS spread, "
+            f"count(x) AS minutes FROM (SELECT symbol, ts, (open + close) / 2 AS x FROM ({MB}) "
+            "WHERE open IS NOT NULL AND close IS NOT NULL) GROUP BY 1, 2")
+
+ENRICHED = (f"WITH st AS ({INTRABAR}), near AS ({GRID_NEAREST}), "
+            "span AS (SELECT symbol, min(ts) AS a, max(ts) AS b FROM st GROUP BY symbol), "
+            "g AS (SELECT symbol, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS ts FROM span) "
+            "SELECT g.symbol, g.ts, near.open, near.high, near.low, near.close, st.mid, st.avg, st.spread "
+            "FROM g LEFT JOIN near USING (symbol, ts) LEFT JOIN st USING (symbol, ts)")
+
+TARGET = ("SELECT a.symbol, a.ts, b.mid - a.mid AS y FROM e a JOIN e b ON a.symbol = b.symbol "
+          "AND b.ts = a.ts + INTERVAL 1 HOUR WHERE b.mid - a.mid IS NOT NULL")
+
+TOB_UPDATES = (
+    "SELECT t.con_id, t.ts, t.seq, t.field, "
+    "CASE WHEN field = 1 AND value >= 0 AND (coalesce(can_auto_execute, false) OR upper(trim(i.sec_type)) = 'OPT') THEN value END AS u_bid, "
+    "CASE WHEN field = 2 AND value >= 0 AND (coalesce(can_auto_execute, false) OR upper(trim(i.sec_type)) = 'OPT') THEN value END AS u_ask, "
+    "CASE WHEN field = 4 AND value >= 0 THEN value END AS u_last, "
+    "CASE WHEN field = 0 AND value >= 0 THEN value END AS u_bid_size, "
+    "CASE WHEN field = 3 AND value >= 0 THEN value END AS u_ask_size, "
+    "CASE WHEN field = 5 AND value >= 0 THEN value END AS u_last_size, "
+    "CASE WHEN field = 8 AND value >= 0 THEN value END AS u_volume, "
+    "CASE WHEN field = 45 THEN make_timestamp(CAST(round(TRY_CAST(trim(text) AS DOUBLE) * 1000000) AS BIGINT)) END AS u_ltt "
+    "FROM tick_messages t LEFT JOIN instruments i USING (con_id) WHERE field IN ({fields})")
+
+
+def _tob(fields: str) -> str:
+    cols = ["bid", "ask", "last", "bid_size", "ask_size", "last_size", "volume", "ltt"]
+    lv = ", ".join(f"last_value(u_{c} IGNORE NULLS) OVER w AS {c if c != 'ltt' else 'last_trade_ts'}" for c in cols)
+    return (f"SELECT con_id, ts, seq, field, {lv} FROM ({TOB_UPDATES.format(fields=fields)}) "
+            "WINDOW w AS (PARTITION BY con_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+
+
+TOB = _tob("0, 1, 2, 3, 4, 5, 8, 45")
+
+QUOTES = ("SELECT con_id, ts, seq, bid, bid_size, ask, ask_size FROM ("
+          "SELECT *, lag(bid) OVER w AS pb, lag(bid_size) OVER w AS pbs, lag(ask) OVER w AS pa, "
+          "lag(ask_size) OVER w AS pas, row_number() OVER w AS rn "
+          f"FROM ({TOB}) WINDOW w AS (PARTITION BY con_id ORDER BY ts, seq)) "
+          "WHERE CASE WHEN rn = 1 THEN bid IS NOT NULL OR bid_size IS NOT NULL OR ask IS NOT NULL OR ask_size IS NOT NULL "
+          "ELSE bid IS DISTINCT FROM pb OR bid_size IS DISTINCT FROM pbs OR ask IS DISTINCT FROM pa "
+          "OR ask_size IS DISTINCT FROM pas END")
+
+TAPE = ("SELECT seq, con_id, ts, make_timestamp(CAST(round(ms * 1000) AS BIGINT)) AS print_ts, price, size, volume, wap, "
+        "lower(trim(p[6])) = 'true' AS single FROM ("
+        "SELECT seq, con_id, ts, p, TRY_CAST(trim(p[1]) AS DOUBLE) AS price, TRY_CAST(trim(p[2]) AS DOUBLE) AS size, "
+        "TRY_CAST(trim(p[3]) AS DOUBLE) AS ms, TRY_CAST(trim(p[4]) AS DOUBLE) AS volume, "
+        "TRY_CAST(trim(p[5]) AS DOUBLE) AS wap FROM (SELECT seq, con_id, ts, string_split(text, ';') AS p "
+        "FROM tick_messages WHERE field = 48)) WHERE len(p) = 6 AND price IS NOT NULL AND size IS NOT NULL "
+        "AND ms IS NOT NULL AND volume IS NOT NULL AND wap IS NOT NULL")
+
+EXPIRY = ("CASE WHEN upper(trim(sec_type)) = 'FUT' AND regexp_full_match(trim(expiry), '[0-9]{6}') THEN "
+          "(SELECT d + CAST((5 - isodow(d) + 7) % 7 AS INTEGER) FROM (SELECT CAST(try_strptime(trim(expiry) || '15', '%Y%m%d') AS DATE) AS d)) "
+          "WHEN upper(trim(sec_type)) = 'OPT' AND regexp_full_match(trim(expiry), '[0-9]{8}') THEN "
+          "CAST(try_strptime(trim(expiry), '%Y%m%d') AS DATE) END")
+
+ORACLE_SQL: dict[str, str] = {
+    "bar_normalize": NORMALIZED,
+    "bar_dedupe": DEDUPED,
+    "bar_scan": (f"SELECT resolution, symbol, ts, open, high, low, close FROM ({DEDUPED}) "
+                 "WHERE ts >= TIMESTAMP '2014-01-01 00:00:00'"),
+    "stored_timestamps": (f"WITH n AS ({NORMALIZED}), e AS (SELECT max(ts) AS e FROM n WHERE resolution = 'hour') "
+                          "SELECT DISTINCT symbol, ts FROM n, e WHERE resolution = 'hour' "
+                          "AND ts > e.e - INTERVAL 600 HOUR AND ts <= e.e"),
+    "symbol_universe": (f"WITH c AS (SELECT symbol, count(*) AS n FROM ({HB}) GROUP BY symbol) "
+                        "SELECT s.symbol, base, currency, sec_type, CASE lower(trim(active)) WHEN 'true' THEN true "
+                        "WHEN 'false' THEN false END AS active, position_size, coalesce(c.n, 0) AS hour_bar_rows "
+                        "FROM symbol_config s LEFT JOIN c ON c.symbol = s.symbol"),
+    "drop_invalid": X,
+    "market_open_filter": (f"SELECT * FROM ({HB}) WHERE isodow(ts) BETWEEN 1 AND 4 OR (isodow(ts) = 5 AND hour(ts) < 21) "
+                           "OR (isodow(ts) = 7 AND hour(ts) >= 9)"),
+    "fx_session_filter": ("SELECT symbol, ts, open, high, low, close FROM (SELECT *, "
+                          "timezone('America/New_York', timezone('UTC', ts)) AS ny, "
+                          f"timezone('Australia/Sydney', timezone('UTC', ts)) AS syd FROM ({HB})) "
+                          "WHERE NOT (((isodow(ny) = 5 AND hour(ny) >= 18) OR isodow(ny) IN (6, 7)) AND "
+                          "(isodow(syd) IN (6, 7) OR (isodow(syd) = 1 AND hour(syd) < 7)))"),
+    "to_utc": ("SELECT seq, symbol, date, timezone('UTC', timezone('America/New_York', try_strptime(date, '%Y%m%d'))) AS ts "
+               "FROM vendor_bars WHERE regexp_full_match(date, '[0-9]{8}')"),
+    "stale_bar_mask": MASKED,
+    "completeness_check": (f"WITH hb AS ({HB}), l AS (SELECT symbol, max(ts) AS last_ts FROM hb GROUP BY symbol) "
+                           "SELECT l.symbol, l.last_ts, count(*) AS rows_last_day, "
+                           "count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL) AS null_rows, "
+                           "count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL) = 0 AS ok "
+                           "FROM hb JOIN l USING (symbol) WHERE hb.ts > l.last_ts - INTERVAL 24 HOUR GROUP BY 1, 2"),
+    "grid_asfreq": GRID_ASFREQ,
+    "grid_nearest": GRID_NEAREST,
+    "intrabar_stats": INTRABAR,
+    "enriched_hours": ENRICHED,
+    "latest_observation": (f"SELECT symbol, ts, open, high, low, close, mid, avg, spread FROM ("
+                           f"SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM ({ENRICHED})) "
+                           "WHERE rn = 1"),
+    "forward_target": f"WITH e AS ({ENRICHED}) {TARGET}",
+    "ohlc_bars": (f"SELECT symbol, date_trunc('hour', ts) AS ts, arg_min(open, ts) AS open, max(high) AS high, "
+                  f"min(low) AS low, arg_max(close, ts) AS close, count(*) AS minutes FROM ({MB}) "
+                  "WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL GROUP BY 1, 2"),
+    "resample_mean": (f"SELECT symbol, date_trunc('hour', ts) AS ts, avg(open) AS open, avg(high) AS high, "
+                      f"avg(low) AS low, avg(close) AS close FROM ({MB}) GROUP BY 1, 2"),
+    "latest_bars": (f"SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS INTEGER) "
+                    f"AS rank FROM ({HB})) WHERE rank <= 600"),
+    "others_returns": (f"SELECT symbol, ts, coalesce(100 * (close / nullif(pc, 0) - 1), 0) AS others_dr, "
+                       "coalesce(100 * (CASE WHEN close > 0 THEN ln(close) END - CASE WHEN pc > 0 THEN ln(pc) END), 0) "
+                       f"AS others_dlr FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS pc FROM ({X}))"),
+    "vendor_bar_ingest": ("SELECT symbol, resolution, ts, open, high, low, close, 0.0 AS volume FROM ("
+                          "SELECT *, row_number() OVER (PARTITION BY symbol, resolution, ts ORDER BY seq) AS rn FROM ("
+                          "SELECT seq, symbol, CASE WHEN length(date) <= 8 THEN 'day' ELSE 'hour' END AS resolution, "
+                          "CASE WHEN length(date) <= 8 THEN try_strptime(date, '%Y%m%d') "
+                          "ELSE make_timestamp(TRY_CAST(date AS BIGINT) * 1000000) END AS ts, open, high, low, close "
+                          "FROM vendor_bars WHERE NOT lower(date) LIKE 'finished%' AND "
+                          "(length(date) <= 8 OR regexp_full_match(date, '[0-9]+'))) WHERE ts IS NOT NULL) WHERE rn = 1"),
+    "gap_backfill": (f"WITH hb AS ({HB}), inc AS (SELECT symbol, make_timestamp(CAST(date AS BIGINT) * 1000000) AS ts, "
+                     "open, high, low, close, row_number() OVER (PARTITION BY symbol, date ORDER BY seq) AS rn "
+                     "FROM vendor_bars WHERE regexp_full_match(date, '[0-9]+') AND length(date) > 8) "
+                     "SELECT symbol, ts, open, high, low, close FROM inc WHERE rn = 1 "
+                     "AND NOT EXISTS (SELECT 1 FROM hb WHERE hb.symbol = inc.symbol AND hb.ts = inc.ts)"),
+    "depth_book": ("SELECT con_id, side, position, price, size, ts FROM (SELECT *, row_number() OVER "
+                   "(PARTITION BY con_id, side, position ORDER BY ts DESC, seq DESC) AS rn FROM depth_updates) WHERE rn = 1"),
+    "trade_tape": TAPE,
+    "top_of_book": (f"SELECT con_id, ts, seq, bid, ask, last, bid_size, ask_size, last_size, volume, last_trade_ts "
+                    f"FROM ({TOB})"),
+    "quote_changes": QUOTES,
+    "side_ticks": (f"SELECT con_id, ts, seq, 'Bid' AS side, bid AS price, bid_size AS size FROM ("
+                   "SELECT *, row_number() OVER w AS rn, lag(bid) OVER w AS pb, lag(bid_size) OVER w AS pbs FROM "
+                   f"({QUOTES}) WINDOW w AS (PARTITION BY con_id ORDER BY ts, seq)) "
+                   "WHERE rn = 1 OR bid IS DISTINCT FROM pb OR bid_size IS DISTINCT FROM pbs "
+                   "UNION ALL SELECT con_id, ts, seq, 'Ask', ask, ask_size FROM ("
+                   "SELECT *, row_number() OVER w AS rn, lag(ask) OVER w AS pa, lag(ask_size) OVER w AS pas FROM "
+                   f"({QUOTES}) WINDOW w AS (PARTITION BY con_id ORDER BY ts, seq)) "
+                   "WHERE rn = 1 OR ask IS DISTINCT FROM pa OR ask_size IS DISTINCT FROM pas"),
+    "trade_quote_asof": (f"WITH s AS ({_tob('0, 1, 2, 3, 48')}) SELECT t.seq, t.con_id, t.ts, t.price, t.size, "
+                         f"s.bid, s.ask, s.bid_size, s.ask_size FROM ({TAPE}) t LEFT JOIN s USING (seq)"),
+    "option_greeks": (
+        "WITH c AS (SELECT con_id, ts, seq, field, und_price, "
+        + ", ".join(f"CASE WHEN {m} < 1e9 THEN {m} END AS {m}"
+                    for m in ["imp_vol", "pv_dividend", "delta", "gamma", "vega", "theta", "opt_price"])
+        + " FROM option_updates), l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY con_id, field "
+        "ORDER BY ts DESC, seq DESC) AS rn FROM c) WHERE rn = 1), u AS (SELECT con_id, und_price FROM ("
+        "SELECT con_id, und_price, row_number() OVER (PARTITION BY con_id ORDER BY ts DESC, seq DESC) AS rn "
+        "FROM option_updates) WHERE rn = 1) SELECT u.con_id, "
+        + ", ".join(f"CASE WHEN b.{m} IS NOT NULL AND a.{m} IS NOT NULL AND b.{m} <> 0 AND a.{m} <> 0 THEN "
+                    f"CASE WHEN t.{m} IS NULL OR (b.{m} + a.{m}) / 2 > t.{m} THEN (b.{m} + a.{m}) / 2 ELSE t.{m} END "
+                    f"ELSE t.{m} END AS {m}"
+                    for m in ["imp_vol", "pv_dividend", "delta", "gamma", "vega", "theta", "opt_price"])
+        + ", u.und_price FROM u LEFT JOIN l b ON b.con_id = u.con_id AND b.field = 10 "
+        "LEFT JOIN l a ON a.con_id = u.con_id AND a.field = 11 LEFT JOIN l t ON t.con_id = u.con_id AND t.field = 12"),
+    "order_status": ("SELECT order_id, account, symbol, action, order_type, total_qty, status, ts, filled, remaining, "
+                     "avg_fill_price FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, seq DESC) AS rk "
+                     "FROM (SELECT *, lag(st) OVER (PARTITION BY order_id ORDER BY ts, seq) AS pst FROM "
+                     "(SELECT * REPLACE (upper(trim(status)) AS status), upper(trim(status)) AS st FROM order_events)) "
+                     "WHERE pst IS NULL OR pst <> st) WHERE rk = 1"),
+    "account_snapshot": ("SELECT account, key, v AS value, ts FROM (SELECT *, TRY_CAST(trim(value) AS DOUBLE) AS v, "
+                         "row_number() OVER (PARTITION BY account, key ORDER BY ts DESC, seq DESC) AS rn FROM account_updates "
+                         "WHERE key IN ('BuyingPower', 'CashBalance', 'DayTradesRemaining', 'NetLiquidation', "
+                         "'InitMarginReq', 'MaintMarginReq', 'AvailableFunds', 'AvailableFunds-C', 'AvailableFunds-S', "
+                         "'Commission') AND TRY_CAST(trim(value) AS DOUBLE) IS NOT NULL) WHERE rn = 1"),
+    "portfolio_snapshot": ("SELECT account, con_id, symbol, position, mp AS market_price, ac AS average_cost, "
+                           "rp AS realized_pnl, up AS unrealized_pnl, rp + up AS total_pnl, ts FROM (SELECT *, "
+                           "CASE WHEN abs(market_price) < 1e9 THEN market_price END AS mp, "
+                           "CASE WHEN abs(average_cost) < 1e9 THEN average_cost END AS ac, "
+                           "CASE WHEN abs(realized_pnl) < 1e9 THEN realized_pnl END AS rp, "
+                           "CASE WHEN abs(unrealized_pnl) < 1e9 THEN unrealized_pnl END AS up, "
+                           "row_number() OVER (PARTITION BY account, con_id ORDER BY ts DESC, seq DESC) AS rn "
+                           "FROM portfolio_updates) WHERE rn = 1"),
+    "expiry_calendar": f"SELECT con_id, sec_type, {EXPIRY} AS expiry_date FROM instruments",
+    "contract_chain": ("WITH o AS (SELECT upper(trim(symbol)) AS u, expiry, strike, CASE upper(trim(option_right)) "
+                       "WHEN 'CALL' THEN 'C' WHEN 'PUT' THEN 'P' ELSE upper(trim(option_right)) END AS r FROM instruments "
+                       "WHERE upper(trim(sec_type)) = 'OPT'), e AS (SELECT DISTINCT u, expiry FROM o WHERE expiry IS NOT NULL), "
+                       "k AS (SELECT DISTINCT u, strike FROM o WHERE strike IS NOT NULL) "
+                       "SELECT e.u AS underlying, e.expiry, k.strike, r.r AS option_right, EXISTS (SELECT 1 FROM o "
+                       "WHERE o.u = e.u AND o.expiry = e.expiry AND o.strike = k.strike AND o.r = r.r) AS listed "
+                       "FROM e JOIN k USING (u), (VALUES ('C'), ('P')) r(r)"),
+    "front_contract": (f"WITH f AS (SELECT upper(trim(symbol)) AS symbol, con_id, min_tick, {EXPIRY} AS d FROM instruments "
+                       "WHERE upper(trim(sec_type)) = 'FUT'), g AS (SELECT symbol, CAST(count(*) AS INTEGER) AS members "
+                       "FROM f GROUP BY symbol), fr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol "
+                       "ORDER BY d, con_id) AS rn FROM f WHERE d >= DATE '2020-12-07') WHERE rn = 1) "
+                       "SELECT g.symbol, members, members > 1 AS multi, fr.con_id AS front_con_id, fr.d AS front_expiry, "
+                       "coalesce(fr.min_tick, 0.01::DECIMAL(12, 8)) AS min_tick FROM g LEFT JOIN fr USING (symbol)"),
+    "backtest_pnl": f"SELECT symbol, ts, expected, actual, {_pnl('2.5', '0.3')} AS pnl FROM ({STANDIN})",
+    "backtest_summary": (f"SELECT symbol, sum(pnl) AS total_pnl, count(*) FILTER (WHERE pnl <> 0) AS trades, "
+                         "avg(sign(expected) * sign(actual)) FILTER (WHERE pnl <> 0) AS hit FROM ("
+                         f"SELECT *, {_pnl('2.5', '0.3')} AS pnl FROM ({STANDIN})) GROUP BY symbol"),
+    "equity_curves": (f"SELECT symbol, th AS thresh, sl AS slip, ts, sum({_pnl('th', 'sl')}) OVER (PARTITION BY symbol, th, sl "
+                      f"ORDER BY ts ROWS UNBOUNDED PRECEDING) AS equity FROM ({STANDIN}), "
+                      "(VALUES (1.5), (2.0), (2.5)) a(th), (VALUES (0.1), (0.3), (0.5)) b(sl)"),
+    "threshold_sweep_total": (f"SELECT symbol, th AS thresh, sl AS slip, 100 * sum({_pnl('th', 'sl')}) AS total, "
+                              f"stddev_samp(expected) AS expected_sd FROM ({STANDIN}), "
+                              "(SELECT 1 + 0.04 * j AS th FROM range(101) t(j)) a, (VALUES (0.3), (0.5)) b(sl) GROUP BY 1, 2, 3"),
+    "threshold_sweep_mean": (f"SELECT symbol, th AS thresh, sl AS slip, 10000 * avg(p) FILTER (WHERE p <> 0) AS mean_return, "
+                             f"count(*) FILTER (WHERE p <> 0) AS trades FROM (SELECT *, {_pnl('th', 'sl')} AS p FROM "
+                             f"({STANDIN}), (SELECT 1 + 0.04 * j AS th FROM range(101) t(j)) a, (VALUES (0.3), (0.5)) b(sl)) "
+                             "GROUP BY 1, 2, 3"),
+}
