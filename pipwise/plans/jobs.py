@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipwise.operators import bars, features, indicators, instruments, market, orders, strategy
-from pipwise.session import ensure_utc, materialize
+from pipwise.session import ensure_utc, materialize, work_dir
 from pipwise.sources.tables import read_table
 
 TRAINING_START = dt.datetime(2014, 1, 1)
@@ -481,3 +481,19 @@ def option_chains(spark, folder):
 
 def front_futures(spark, folder, as_of: dt.date = dt.date(2020, 12, 7)):
     return instruments.front_contract(_instruments(spark, folder), as_of)
+
+
+# ---- streams -------------------------------------------------------------------
+
+def sec_types(spark, folder):
+    return _instruments(spark, folder).select("con_id", F.upper(F.trim("sec_type")).alias("_sec"))
+
+
+def streamed_hour_bars(spark, folder):
+    """Replay the tick log as a stream into a bar table, then return the table's bars."""
+    from pipwise.streaming.bars import current_bars, start_bar_stream
+
+    out = work_dir(spark, "hourly-bars")
+    q = start_bar_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), out)
+    q.awaitTermination()
+    return current_bars(spark, f"{out}/bars")

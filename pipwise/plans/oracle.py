@@ -121,7 +121,22 @@ EXPIRY = ("CASE WHEN upper(trim(sec_type)) = 'FUT' AND regexp_full_match(trim(ex
           "WHEN upper(trim(sec_type)) = 'OPT' AND regexp_full_match(trim(expiry), '[0-9]{8}') THEN "
           "CAST(try_strptime(trim(expiry), '%Y%m%d') AS DATE) END")
 
+STREAM_BARS = (
+    "WITH d AS (SELECT * FROM (SELECT t.*, upper(trim(i.sec_type)) AS sec, row_number() OVER "
+    "(PARTITION BY t.con_id, t.ts, t.field, t.value ORDER BY t.seq) AS rn FROM tick_messages t "
+    "LEFT JOIN instruments i USING (con_id)) WHERE rn = 1), u AS (SELECT *, "
+    "CASE WHEN field = 1 AND value > 0 AND (coalesce(can_auto_execute, false) OR sec = 'OPT') THEN value END AS ub, "
+    "CASE WHEN field = 2 AND value > 0 AND (coalesce(can_auto_execute, false) OR sec = 'OPT') THEN value END AS ua "
+    "FROM d), s AS (SELECT *, last_value(ub IGNORE NULLS) OVER w AS bid, last_value(ua IGNORE NULLS) OVER w AS ask "
+    "FROM u WINDOW w AS (PARTITION BY con_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+    "o AS (SELECT con_id, ts, seq, (bid + ask) / 2 AS mid FROM s WHERE (ub IS NOT NULL OR ua IS NOT NULL) "
+    "AND bid IS NOT NULL AND ask IS NOT NULL) "
+    "SELECT con_id, r AS resolution, date_trunc(r, ts) AS ts, arg_min(mid, (ts, seq)) AS open, max(mid) AS high, "
+    "min(mid) AS low, arg_max(mid, (ts, seq)) AS close, count(*) AS updates FROM o, (VALUES ('minute'), ('hour')) v(r) "
+    "GROUP BY 1, 2, 3")
+
 ORACLE_SQL: dict[str, str] = {
+    "hourly_bar_ingest": STREAM_BARS,
     "bar_normalize": NORMALIZED,
     "bar_dedupe": DEDUPED,
     "bar_scan": (f"SELECT resolution, symbol, ts, open, high, low, close FROM ({DEDUPED}) "

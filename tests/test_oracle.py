@@ -54,6 +54,7 @@ CASES = {
     "equity_curves": (jobs.equity, ["symbol", "thresh", "slip", "ts"]),
     "threshold_sweep_total": (jobs.sweep_total, ["symbol", "thresh", "slip"]),
     "threshold_sweep_mean": (jobs.sweep_mean, ["symbol", "thresh", "slip"]),
+    "hourly_bar_ingest": (jobs.streamed_hour_bars, ["con_id", "resolution", "ts"]),
 }
 
 
