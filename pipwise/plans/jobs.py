@@ -497,3 +497,40 @@ def streamed_hour_bars(spark, folder):
     q = start_bar_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), out)
     q.awaitTermination()
     return current_bars(spark, f"{out}/bars")
+
+
+def streamed_quote_snapshots(spark, folder):
+    """Replay the tick log as a stream into hour-bucketed snapshot files with latest
+    order and position views; return the snapshots the sink holds."""
+    from pipwise.streaming.snapshots import current_snapshots, start_snapshot_stream
+
+    out = work_dir(spark, "quote-snapshots")
+    q = start_snapshot_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), out,
+                              _read(spark, folder, "order_events"), _read(spark, folder, "portfolio_updates"))
+    q.awaitTermination()
+    return current_snapshots(spark, out)
+
+
+# ---- archives and exports --------------------------------------------------------
+
+def archived_months(spark, folder):
+    """Archive clean hour and minute bars by symbol, resolution and month; verify counts."""
+    from pipwise.sources.sinks import monthly_archive
+
+    d = deduped_bars(spark, folder).select("resolution", "symbol", "ts", "open", "high", "low", "close")
+    return monthly_archive(spark, d, work_dir(spark, "bar-archive"))
+
+
+def exported_hour_bars(spark, folder):
+    """Export clean hour bars as one CSV folder per symbol; return the rows written."""
+    from pipwise.sources.sinks import export_csv
+
+    return export_csv(spark, hb(spark, folder), work_dir(spark, "hour-bar-csv"))
+
+
+def stored_vendor_bars(spark, folder):
+    """Type the historical-data responses and store them as a bar table."""
+    path = work_dir(spark, "vendor-bars")
+    bars.vendor_bar_ingest(_read(spark, folder, "vendor_bars")).write.mode("overwrite") \
+        .partitionBy("resolution").parquet(path)
+    return spark.read.parquet(path).select("symbol", "resolution", "ts", "open", "high", "low", "close", "volume")

@@ -86,7 +86,7 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
     recent = hist.join(F.broadcast(touched), "con_id").filter(F.col("ts") >= F.col("h0"))
     recent = dedupe_messages(recent.drop("h0"))
     carry = None
-    if _exists(spark, states):
+    if path_exists(spark, states):
         st = spark.read.parquet(states).join(F.broadcast(touched), "con_id").filter(F.col("hour") < F.col("h0"))
         latest = st.groupBy("con_id", "hour").agg(F.max_by(F.struct("last_bid", "last_ask"), "version").alias("_s"))
         carry = latest.groupBy("con_id").agg(
@@ -105,7 +105,7 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
     hour_state.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{states}/version={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
