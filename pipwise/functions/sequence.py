@@ -240,3 +240,29 @@ def windowed(df: DataFrame, keys: Sequence[str], columns, halo: int, pos: str =
         for name, c in built.items():
             d = d.withColumn(name, c)
     return drop_halo(d)
+
+
+def running_extreme(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                    cols: dict[str, tuple[str, Column]]) -> DataFrame:
+    """For each ``out -> ("max" | "min", value)``, add the running max or min of ``value``
+    up to and including this row along ``order``, bucket by bucket with a carry from
+    the per-bucket extremes of earlier buckets."""
+    keys = list(keys)
+    d = df.withColumn("_rb", bucket)
+    w = Window.partitionBy(*keys, "_rb").orderBy(*[F.col(c) for c in order]).rowsBetween(UNB, 0)
+    aggs, outs = [], []
+    for out, (kind, v) in cols.items():
+        d = d.withColumn(f"_rv_{out}", v)
+        fn = F.max if kind == "max" else F.min
+        aggs.append(fn(f"_rv_{out}").alias(f"_re_{out}"))
+    summ = d.groupBy(*keys, "_rb").agg(*aggs)
+    wk = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(UNB, -1)
+    for out, (kind, _) in cols.items():
+        fn = F.max if kind == "max" else F.min
+        summ = summ.withColumn(f"_rp_{out}", fn(f"_re_{out}").over(wk))
+        outs.append(f"_rp_{out}")
+    d = d.join(summ.select(*keys, "_rb", *outs), [*keys, "_rb"])
+    for out, (kind, _) in cols.items():
+        fn, pick = (F.max, F.greatest) if kind == "max" else (F.min, F.least)
+        d = d.withColumn(out, pick(fn(f"_rv_{out}").over(w), F.col(f"_rp_{out}")))
+    return d.drop("_rb", *[f"_rv_{o}" for o in cols], *outs)

@@ -461,8 +461,13 @@ def positions_now(spark, folder):
     return orders.portfolio_snapshot(_read(spark, folder, "portfolio_updates"))
 
 
+def stop_levels(spark, folder):
+    return orders.trailing_stop_levels(_read(spark, folder, "order_events"), _ticks(spark, folder),
+                                       _instruments(spark, folder))
+
+
 def fill_ledger(spark, folder):
-    return orders.position_ledger(_read(spark, folder, "order_events"))
+    return orders.position_ledger(_read(spark, folder, "order_events"), stage=materialize)
 
 
 # ---- instruments ---------------------------------------------------------------
