@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.operators import bars, features, indicators, instruments, market, orders, strategy
+from pipwise.operators import bars, features, indicators, instruments, market, models, orders, strategy
 from pipwise.session import ensure_utc, materialize, work_dir
 from pipwise.sources.tables import read_table
 
@@ -539,3 +539,102 @@ def stored_vendor_bars(spark, folder):
     bars.vendor_bar_ingest(_read(spark, folder, "vendor_bars")).write.mode("overwrite") \
         .partitionBy("resolution").parquet(path)
     return spark.read.parquet(path).select("symbol", "resolution", "ts", "open", "high", "low", "close", "volume")
+
+
+# ---- models --------------------------------------------------------------------
+
+def _training(spark, folder, spec=None):
+    spec = spec or models.FeatureSpec()
+    return models.training_set(spark, hb(spark, folder), mb(spark, folder), spec, stage=materialize)
+
+
+def training_rows(spark, folder):
+    """The normalised training matrix: one row per symbol and hour with features, target and codes."""
+    ts = _training(spark, folder)
+    return ts.rows.select("symbol", "ts", "features", "weekday_code", "hour_code", "month_start", "month_end",
+                          "quarter_start", "quarter_end", "y", "scale", "y_scaled")
+
+
+def newest_inference_row(spark, folder):
+    """Fit the feature parameters on the full history, then apply them, frozen, to the last
+    600 hours of every symbol and return the newest complete row."""
+    ts = _training(spark, folder)
+    return models.inference_rows(spark, hb(spark, folder), mb(spark, folder), ts.spec, ts.feature_scales, ts.order,
+                                 stage=materialize)
+
+
+def network_scores(spark, folder):
+    """Score every training row with the network whose weights a saved state holds."""
+    ts = _training(spark, folder)
+    w = models.network_for(ts)
+    rows = materialize(ts.rows)
+    return models.score(rows, w).select("symbol", "ts", "y_scaled", "prediction")
+
+
+def robust_fits(spark, folder):
+    """One Huber regression per walk-forward fold: coefficients summary per fold."""
+    ts = _training(spark, folder)
+    rows = materialize(ts.rows)
+    folded = models.time_folds(rows)
+    out = []
+    for i in [r.fold for r in folded.select("fold").distinct().orderBy("fold").collect()]:
+        train = folded.filter((F.col("fold") == i) & (F.col("role") == "train"))
+        m = models.fit_robust(train)
+        c = m.coefficients.toArray()
+        out.append((int(i), int(train.count()), float(m.intercept), int(len(c)), float(abs(c).sum()),
+                    int(m.summary.totalIterations)))
+    return spark.createDataFrame(out, "fold int, train_rows bigint, intercept double, n_coefficients int, "
+                                      "l1_norm double, iterations int")
+
+
+def fold_evaluation(spark, folder):
+    ts = _training(spark, folder)
+    report, _ = models.walk_forward_evaluation(materialize(ts.rows), ts.spec)
+    return report
+
+
+def fit_leaderboard(spark, folder):
+    ts = _training(spark, folder)
+    return models.leaderboard(materialize(ts.rows), ts.spec)
+
+
+def state_roundtrip(spark, folder):
+    """Save spec, scales, order and weights; a second save is refused; reload and compare."""
+    import numpy as np
+
+    ts = _training(spark, folder)
+    w = models.network_for(ts)
+    path = work_dir(spark, "model-state")
+    models.save_state(spark, path, ts.spec, ts.feature_scales, ts.order, w)
+    refused = False
+    try:
+        models.save_state(spark, path, ts.spec, ts.feature_scales, ts.order, w)
+    except models.StateExists:
+        refused = True
+    spec, scales, order, w2 = models.load_state(spark, path)
+    left = ts.feature_scales.select("feature", "scale")
+    same_scales = left.exceptAll(scales).count() == 0 and scales.exceptAll(left).count() == 0
+    rows = [("spec", spec == ts.spec), ("scales", same_scales), ("order", order == ts.order),
+            ("weights", set(w) == set(w2) and all(np.array_equal(w[k], w2[k]) for k in w)),
+            ("overwrite_refused", refused)]
+    return spark.createDataFrame(rows, "item string, unchanged boolean")
+
+
+def custom_targets(spark, folder):
+    """Target on the hourly mean midpoint, a persistence prediction, and the expected change."""
+    eh = enriched(spark, folder)
+
+    def in_tx(df):
+        return df.join(features.forward_target(df, "avg"), ["symbol", "ts"], "left")
+
+    def predict(df):
+        from pipwise.functions.sequence import ordered, windowed
+
+        d = ordered(df)
+        d = windowed(d, ["symbol"], lambda w: {"prediction": F.lag("y", 1).over(w)}, halo=1)
+        return d.drop("pos", "n_rows")
+
+    def out_tx(df):
+        return F.col("avg") + F.col("prediction") - F.col("close")
+
+    return models.custom_target(eh, in_tx, predict, out_tx)
