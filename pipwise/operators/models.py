@@ -132,18 +132,26 @@ def training_set(spark: SparkSession, hb: DataFrame, mb: DataFrame, spec: Featur
     return TrainingSet(rows, scales, order, spec)
 
 
-def inference_rows(spark: SparkSession, hb: DataFrame, mb: DataFrame, spec: FeatureSpec, scales: DataFrame,
-                   order: Sequence[str], lookback: int = 600,
-                   stage: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
-    """Frozen scales and order applied to each symbol's last ``lookback`` hours; the
-    newest complete hour, features in training column order."""
+def frozen_rows(spark: SparkSession, hb: DataFrame, mb: DataFrame, spec: FeatureSpec, scales: DataFrame,
+                order: Sequence[str], lookback: int = 600,
+                stage: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
+    """Frozen scales and order applied to each symbol's last ``lookback`` hours: every
+    complete hour's features in training column order, with calendar codes."""
     recent = bars.latest_bars(_restrict(hb, spec.symbols), lookback).drop("rank")
     lo = recent.groupBy("symbol").agg(F.min("ts").alias("_lo"))
     mb_recent = mb.join(F.broadcast(lo), "symbol").filter(F.col("ts") >= F.col("_lo")).drop("_lo")
     eh, feats = signed_log_features(recent, mb_recent, spec, stage)
     vec = assemble(spark, scale_features(stage(feats), scales, spec), order).filter("complete")
-    newest = vec.agg(F.max("ts").alias("ts"))
-    return vec.join(newest, "ts").join(time_codes(eh), "ts")
+    return vec.join(time_codes(eh), "ts")
+
+
+def inference_rows(spark: SparkSession, hb: DataFrame, mb: DataFrame, spec: FeatureSpec, scales: DataFrame,
+                   order: Sequence[str], lookback: int = 600,
+                   stage: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
+    """The newest complete hour of :func:`frozen_rows`."""
+    rows = stage(frozen_rows(spark, hb, mb, spec, scales, order, lookback, stage))
+    newest = rows.agg(F.max("ts").alias("ts"))
+    return rows.join(newest, "ts")
 
 
 # ---- network scoring -------------------------------------------------------------

@@ -638,3 +638,19 @@ def custom_targets(spark, folder):
         return F.col("avg") + F.col("prediction") - F.col("close")
 
     return models.custom_target(eh, in_tx, predict, out_tx)
+
+
+def streamed_signals(spark, folder):
+    """Fit feature parameters and the network on stored bars, then replay the tick log as a
+    stream and write a signal per symbol for every newly closed hour."""
+    from pipwise.streaming.signals import SignalModel, current_signals, start_signal_stream
+
+    h, m = materialize(hb(spark, folder)), materialize(mb(spark, folder))
+    ts = models.training_set(spark, h, m, models.FeatureSpec(), stage=materialize)
+    tscales = materialize(ts.rows.select("symbol", "scale").distinct())
+    model = SignalModel(ts.spec, materialize(ts.feature_scales), ts.order, models.network_for(ts), tscales)
+    cfg = _read(spark, folder, "symbol_config").select("con_id", "symbol").dropDuplicates(["con_id"])
+    out = work_dir(spark, "signals")
+    q = start_signal_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), cfg, h, m, model, out)
+    q.awaitTermination()
+    return current_signals(spark, out)
