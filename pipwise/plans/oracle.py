@@ -271,3 +271,96 @@ ORACLE_SQL: dict[str, str] = {
                              f"({STANDIN}), (SELECT 1 + 0.04 * j AS th FROM range(101) t(j)) a, (VALUES (0.3), (0.5)) b(sl)) "
                              "GROUP BY 1, 2, 3"),
 }
+
+_ENRICHED_COLS = ["open", "high", "low", "close", "mid", "avg", "spread"]
+_GRID_LONG = (f"SELECT symbol, ts, feature, value FROM ({GRID_ASFREQ}) "
+              "UNPIVOT INCLUDE NULLS (value FOR feature IN (open, high, low, close))")
+_TARGET_SCALED = (f"WITH e AS ({ENRICHED}), t AS ({TARGET}), s AS (SELECT symbol, quantile_cont(abs(y), 0.995) AS scale "
+                  "FROM t GROUP BY symbol) SELECT t.symbol, t.ts, t.y, s.scale, CASE WHEN s.scale = 0 THEN NULL "
+                  "ELSE greatest(least(t.y / s.scale, 1.1), -1.1) END AS y_scaled FROM t JOIN s USING (symbol)")
+_EXPECTED = (f"WITH e AS ({ENRICHED}), t AS ({TARGET}), s AS (SELECT symbol, quantile_cont(abs(y), 0.995) AS scale "
+             "FROM t GROUP BY symbol) SELECT e.symbol, e.ts, e.mid + ((e.mid - lag(e.mid) OVER (PARTITION BY e.symbol "
+             "ORDER BY e.ts)) / nullif(s.scale, 0)) * s.scale - e.close AS expected FROM e LEFT JOIN s USING (symbol)")
+_RESAMPLED = (f"SELECT symbol, date_trunc('hour', ts) AS ts, avg(open) AS open, avg(close) AS close FROM ({MB}) "
+              "GROUP BY 1, 2")
+_PRINT_BARS = (f"SELECT con_id, date_trunc('hour', ts) AS ts, arg_min(price, (ts, seq)) AS open, max(price) AS high, "
+               f"min(price) AS low, arg_max(price, (ts, seq)) AS close FROM ({TAPE}) GROUP BY 1, 2")
+
+ORACLE_SQL.update({
+    "first_difference": (f"SELECT symbol, ts, feature, value FROM (SELECT symbol, ts, "
+                         + ", ".join(f"{c} - lag({c}) OVER w AS {c}" for c in _ENRICHED_COLS)
+                         + f" FROM ({ENRICHED}) WINDOW w AS (PARTITION BY symbol ORDER BY ts)) "
+                         "UNPIVOT INCLUDE NULLS (value FOR feature IN (" + ", ".join(_ENRICHED_COLS) + "))"),
+    "lag_features": (f"SELECT symbol, ts, feature, CAST(s AS INTEGER) AS shift, CASE s "
+                     + " ".join(f"WHEN {k} THEN lag(value, {k}) OVER w" for k in range(6))
+                     + f" END AS value FROM ({_GRID_LONG}), range(6) r(s) "
+                     "WINDOW w AS (PARTITION BY symbol, feature, s ORDER BY ts)"),
+    "rolling_mean_features": (f"SELECT symbol, ts, feature, CAST(n AS INTEGER) AS window, CASE n "
+                              + " ".join(f"WHEN {k} THEN avg(value) OVER (PARTITION BY symbol, feature, n ORDER BY ts "
+                                         f"ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW)" for k in (12, 24, 48, 72))
+                              + f" END AS value FROM ({_GRID_LONG}), (VALUES (12), (24), (48), (72)) v(n)"),
+    "calendar_features": (f"SELECT symbol, ts, CAST(day(ts) = 1 AS INTEGER) AS month_start, "
+                          "CAST(CAST(ts AS DATE) = last_day(ts) AS INTEGER) AS month_end, "
+                          "CAST(day(ts) = 1 AND month(ts) IN (1, 4, 7, 10) AS INTEGER) AS quarter_start, "
+                          "CAST(CAST(ts AS DATE) = last_day(ts) AND month(ts) IN (3, 6, 9, 12) AS INTEGER) AS quarter_end, "
+                          f"CAST(isodow(ts) - 1 AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour FROM ({ENRICHED})"),
+    "chronological_split": (f"SELECT symbol, ts, CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY ts) <= "
+                            f"floor(count(*) OVER (PARTITION BY symbol) * 0.8) THEN 'train' ELSE 'test' END AS split "
+                            f"FROM ({ENRICHED})"),
+    "target_scale": _TARGET_SCALED,
+    "regression_metrics": (f"WITH e AS ({ENRICHED}), t AS ({TARGET}), p AS (SELECT symbol, y, lag(y) OVER "
+                           "(PARTITION BY symbol ORDER BY ts) AS pr FROM t) SELECT symbol, avg(abs(y - pr)) AS mae, "
+                           "1 - avg((y - pr) * (y - pr)) / nullif(var_pop(y), 0) AS r2, count(*) AS n FROM p "
+                           "WHERE y IS NOT NULL AND pr IS NOT NULL GROUP BY symbol"),
+    "expected_change": _EXPECTED,
+    "trade_signal": (f"SELECT symbol, ts, expected, CASE WHEN expected >= th THEN 'BUY' WHEN expected <= -th THEN 'SELL' "
+                     f"ELSE 'WAIT' END AS signal FROM (SELECT *, CASE WHEN upper(trim(symbol)) LIKE '%JPY' THEN 2.5e-2 "
+                     f"ELSE 2.5e-4 END AS th FROM ({_EXPECTED}))"),
+    "prediction_outcomes": (f"WITH r AS ({_RESAMPLED}), p AS (SELECT *, close - lag(close) OVER (PARTITION BY symbol "
+                            "ORDER BY ts) AS pr FROM r), j AS (SELECT p.symbol, p.ts, p.close + p.pr - n.open AS expected, "
+                            "n.close - n.open AS actual FROM p JOIN r n ON n.symbol = p.symbol AND n.ts = p.ts + INTERVAL 1 HOUR) "
+                            "SELECT symbol, ts, expected, actual, CASE WHEN abs(expected) < 2.5e-4 THEN 0.0 "
+                            "ELSE actual * sign(expected) - 0.7e-4 END AS pnl FROM j"),
+    "instrument_master": (
+        "WITH k AS (SELECT con_id, listed_ts, replace(upper(CASE upper(trim(sec_type)) WHEN 'STK' THEN b "
+        "ELSE b || '_' || upper(trim(sec_type)) END), ' ', '_') AS instrument_key FROM (SELECT *, CASE upper(trim(sec_type)) "
+        "WHEN 'OPT' THEN upper(trim(symbol)) || trim(expiry) || CASE upper(trim(option_right)) WHEN 'CALL' THEN 'C' "
+        "WHEN 'PUT' THEN 'P' ELSE upper(trim(option_right)) END || printf('%08d', CAST(round(strike * 1000) AS BIGINT)) "
+        "WHEN 'FUT' THEN upper(trim(symbol)) || substr('FGHJKMNQUVXZ', CAST(substr(trim(expiry), 5, 2) AS INTEGER), 1) "
+        "|| substr(trim(expiry), 1, 4) WHEN 'CASH' THEN upper(trim(symbol)) || upper(trim(currency)) "
+        "WHEN 'CFD' THEN upper(trim(symbol)) || upper(trim(currency)) ELSE upper(trim(symbol)) END AS b FROM instruments)), "
+        "g AS (SELECT instrument_key, min((listed_ts, con_id)) AS f, CAST(count(*) AS INTEGER) AS listings FROM k GROUP BY 1) "
+        "SELECT instrument_key, CAST(row_number() OVER (ORDER BY f) - 1 AS INTEGER) AS ticker_id, listings FROM g"),
+    "tick_rounding": (f"SELECT t.seq, t.con_id, t.price, coalesce(i.min_tick, 0.01::DECIMAL(12, 8)) AS tick, "
+                      "CAST(round_even(CAST(CAST(t.price AS VARCHAR) AS DECIMAL(24, 10)) / coalesce(i.min_tick, 0.01), 0) "
+                      f"* coalesce(i.min_tick, 0.01) AS DOUBLE) AS rounded FROM ({TAPE}) t LEFT JOIN instruments i USING (con_id)"),
+    "option_stats": (
+        "WITH o AS (SELECT con_id, upper(trim(option_right)) AS r FROM instruments WHERE upper(trim(sec_type)) = 'OPT'), "
+        "m AS (SELECT t.*, o.r FROM tick_messages t JOIN o USING (con_id)), "
+        "l AS (SELECT con_id, field, value FROM (SELECT *, row_number() OVER (PARTITION BY con_id, field ORDER BY ts DESC, "
+        "seq DESC) AS rn FROM m WHERE value >= 0) WHERE rn = 1), "
+        "p AS (SELECT con_id, max(r) AS r, " + ", ".join(
+            f"max(value) FILTER (WHERE field = {k}) AS f{k}" for k in (24, 22, 27, 28, 29, 30, 8))
+        + " FROM (SELECT DISTINCT con_id, r FROM m) LEFT JOIN l USING (con_id) GROUP BY con_id) "
+        "SELECT con_id, round_even(f24, 2) AS implied_vol, coalesce(CASE WHEN r IN ('C', 'CALL') THEN f27 "
+        "WHEN r IN ('P', 'PUT') THEN f28 END, f22) AS open_interest, coalesce(CASE WHEN r IN ('C', 'CALL') THEN f29 "
+        "WHEN r IN ('P', 'PUT') THEN f30 END, f8) AS volume FROM p"),
+    "category_encoding": (
+        f"WITH t AS (SELECT DISTINCT ts FROM ({ENRICHED})), v AS (SELECT 'weekday' AS kind, isodow(ts) - 1 AS value, ts "
+        "FROM t UNION ALL SELECT 'hour', hour(ts), ts FROM t), f AS (SELECT kind, value, min(ts) AS first FROM v "
+        "GROUP BY 1, 2) SELECT kind, CAST(value AS INTEGER) AS value, CAST(row_number() OVER (PARTITION BY kind "
+        "ORDER BY first, value) - 1 AS INTEGER) AS code, CAST(count(*) OVER (PARTITION BY kind) AS INTEGER) AS k, "
+        "CAST(least(30, round_even(count(*) OVER (PARTITION BY kind) / 2.0, 0)) AS INTEGER) AS emb_size FROM f"),
+    "walk_forward_folds": (
+        f"WITH f AS (SELECT i, TIMESTAMP '2012-01-01' + to_months(CAST(3 * i AS INTEGER)) AS a FROM range(16) r(i)) "
+        "SELECT hb.symbol, hb.ts, (CASE WHEN month(f.a + INTERVAL 36 MONTH) < 7 THEN year(f.a + INTERVAL 36 MONTH) - 1 "
+        "ELSE year(f.a + INTERVAL 36 MONTH) END)::VARCHAR || 'Q' || ((((month(f.a + INTERVAL 36 MONTH) - 7) % 12 + 12) % 12) "
+        "// 3 + 1)::VARCHAR AS fold, CASE WHEN hb.ts < f.a + INTERVAL 36 MONTH THEN 'train' ELSE 'test' END AS role "
+        f"FROM ({HB}) hb JOIN f ON hb.ts >= f.a AND hb.ts < f.a + INTERVAL 39 MONTH"),
+    "band_breakout_hours": (
+        f"WITH b AS ({_PRINT_BARS}), w AS (SELECT *, CASE WHEN count(close) OVER x = 20 THEN avg(close) OVER x END AS m, "
+        "CASE WHEN count(close) OVER x = 20 THEN stddev_samp(close) OVER x END AS sd, lag(close) OVER (PARTITION BY "
+        "con_id ORDER BY ts) AS pc FROM b WINDOW x AS (PARTITION BY con_id ORDER BY ts ROWS BETWEEN 19 PRECEDING AND "
+        "CURRENT ROW)) SELECT con_id, ts, close, CASE WHEN close > m + 2 * sd THEN 1.0 ELSE 0.0 END AS volatility_bbhi, "
+        "coalesce(100 * (close / nullif(pc, 0) - 1), 0) AS others_dr FROM w"),
+})

@@ -55,6 +55,22 @@ CASES = {
     "threshold_sweep_total": (jobs.sweep_total, ["symbol", "thresh", "slip"]),
     "threshold_sweep_mean": (jobs.sweep_mean, ["symbol", "thresh", "slip"]),
     "hourly_bar_ingest": (jobs.streamed_hour_bars, ["con_id", "resolution", "ts"]),
+    "first_difference": (jobs.enriched_differences, ["symbol", "ts", "feature"]),
+    "lag_features": (jobs.lagged_prices, ["symbol", "ts", "feature", "shift"]),
+    "rolling_mean_features": (jobs.trailing_means, ["symbol", "ts", "feature", "window"]),
+    "calendar_features": (jobs.calendar, ["symbol", "ts"]),
+    "chronological_split": (jobs.train_test_split, ["symbol", "ts"]),
+    "target_scale": (jobs.scaled_target, ["symbol", "ts"]),
+    "regression_metrics": (jobs.persistence_metrics, ["symbol"]),
+    "expected_change": (jobs.expected_changes, ["symbol", "ts"]),
+    "trade_signal": (jobs.signals, ["symbol", "ts"]),
+    "prediction_outcomes": (jobs.scored_predictions, ["symbol", "ts"]),
+    "instrument_master": (jobs.instrument_keys, ["instrument_key"]),
+    "tick_rounding": (jobs.rounded_prints, ["seq"]),
+    "option_stats": (jobs.option_summary, ["con_id"]),
+    "category_encoding": (jobs.category_codes, ["kind", "value"]),
+    "walk_forward_folds": (jobs.fold_assignment, ["symbol", "ts", "fold"]),
+    "band_breakout_hours": (jobs.print_band_breakouts, ["con_id", "ts"]),
 }
 
 
