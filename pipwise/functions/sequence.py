@@ -126,16 +126,19 @@ def linear_scan(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, C
         .withColumn("_si", (F.col(pos) - F.col("_sb") * F.lit(B)).cast("double"))
     w = Window.partitionBy(*keys, "_sb").orderBy(pos).rowsBetween(UNB, 0)
     aggs = [F.max("_si").alias("_smax")]
+    sv = {}
     for k, (_, b, a) in enumerate(specs):
         bb = F.coalesce(b.cast("double"), F.lit(0.0))
-        d = d.withColumn(f"_sv{k}", bb if a in (0.0, 1.0) else bb * F.pow(F.lit(a), -F.col("_si")))
+        sv[f"_sv{k}"] = bb if a in (0.0, 1.0) else bb * F.pow(F.lit(a), -F.col("_si"))
         aggs.append(F.sum(f"_sv{k}").alias(f"_ss{k}"))
+    d = d.withColumns(sv)
     summ = d.groupBy(*keys, "_sb").agg(*aggs)
     wk = Window.partitionBy(*keys).orderBy("_sb")
     chained = [(k, a) for k, (_, _, a) in enumerate(specs) if 0.0 < a < 1.0 and a ** B > 1e-20]
     if chained:
         summ = _chain_blocks(summ, keys, chained)
     chained_ids = {k for k, _ in chained}
+    carries = {}
     for k, (_, _, a) in enumerate(specs):
         if k in chained_ids:
             continue
@@ -145,9 +148,11 @@ def linear_scan(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, C
             carry = F.lit(0.0)
         else:
             carry = F.lag(F.pow(F.lit(a), F.col("_smax")) * F.col(f"_ss{k}"), 1).over(wk)
-        summ = summ.withColumn(f"_sc{k}", F.coalesce(carry, F.lit(0.0)))
+        carries[f"_sc{k}"] = F.coalesce(carry, F.lit(0.0))
+    summ = summ.withColumns(carries)
     carry_cols = [f"_sc{k}" for k in range(len(specs))]
     d = d.join(summ.select(*keys, "_sb", *carry_cols), [*keys, "_sb"])
+    outs = {}
     for k, (out, _, a) in enumerate(specs):
         if a == 1.0:
             val = F.sum(f"_sv{k}").over(w) + F.col(f"_sc{k}")
@@ -156,7 +161,8 @@ def linear_scan(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, C
         else:
             val = F.pow(F.lit(a), F.col("_si")) * F.sum(f"_sv{k}").over(w) \
                 + F.pow(F.lit(a), F.col("_si") + 1) * F.col(f"_sc{k}")
-        d = d.withColumn(out, val)
+        outs[out] = val
+    d = d.withColumns(outs)
     return d.drop("_sb", "_si", *[f"_sv{k}" for k in range(len(specs))], *carry_cols)
 
 
@@ -202,9 +208,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     """
     keys = list(keys)
     ocols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    d = df.withColumn("_cb", bucket)
-    for out, v in cols.items():
-        d = d.withColumn(f"_cv_{out}", v)
+    d = df.withColumn("_cb", bucket).withColumns({f"_cv_{out}": v for out, v in cols.items()})
     w = Window.partitionBy(*keys, "_cb").orderBy(*ocols).rowsBetween(UNB, 0)
     ordering = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if descending else F.max_by
@@ -212,11 +216,11 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
             for out in cols]
     summ = d.groupBy(*keys, "_cb").agg(*aggs)
     wk = Window.partitionBy(*keys).orderBy(F.col("_cb").desc() if descending else F.col("_cb").asc())
-    for out in cols:
-        summ = summ.withColumn(f"_cp_{out}", F.last(f"_ce_{out}", ignorenulls=True).over(wk.rowsBetween(UNB, -1)))
+    summ = summ.withColumns({f"_cp_{out}": F.last(f"_ce_{out}", ignorenulls=True).over(wk.rowsBetween(UNB, -1))
+                             for out in cols})
     d = d.join(summ.select(*keys, "_cb", *[f"_cp_{o}" for o in cols]), [*keys, "_cb"])
-    for out in cols:
-        d = d.withColumn(out, F.coalesce(F.last(f"_cv_{out}", ignorenulls=True).over(w), F.col(f"_cp_{out}")))
+    d = d.withColumns({out: F.coalesce(F.last(f"_cv_{out}", ignorenulls=True).over(w), F.col(f"_cp_{out}"))
+                       for out in cols})
     return d.drop("_cb", *[f"_cv_{o}" for o in cols], *[f"_cp_{o}" for o in cols])
 
 
@@ -237,8 +241,8 @@ def windowed(df: DataFrame, keys: Sequence[str], columns, halo: int, pos: str =
     steps = columns if isinstance(columns, list) else [columns]
     for step in steps:
         built = step(w) if callable(step) else step
-        for name, c in built.items():
-            d = d.withColumn(name, c)
+        if built:
+            d = d.withColumns(built)
     return drop_halo(d)
 
 

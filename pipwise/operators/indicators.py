@@ -215,7 +215,7 @@ def price_indicators(x: DataFrame, names: Iterable[str], keys: Sequence[str] = (
     if has(*adx_names):
         dip = 100 * div(F.col("_S_pdm"), F.col("_S_tr"))
         din = 100 * div(F.col("_S_ndm"), F.col("_S_tr"))
-        d = d.withColumn("_dip", F.when(pos >= n_adx, dip)).withColumn("_din", F.when(pos >= n_adx, din))
+        d = d.withColumns({"_dip": F.when(pos >= n_adx, dip), "_din": F.when(pos >= n_adx, din)})
         dx = 100 * div(F.abs(F.col("_dip") - F.col("_din")), F.col("_dip") + F.col("_din"))
         d = d.withColumn("_dx", F.when(pos >= n_adx, dx))
     if has("trend_adx"):

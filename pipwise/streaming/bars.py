@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from pipwise.functions.sequence import carry_last
 from pipwise.operators.market import BID, ASK, tick_bucket
@@ -73,16 +73,13 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
                sec_types: DataFrame) -> None:
     """One micro-batch: store messages, recompute touched instruments' bars, append versions."""
     spark = batch.sparkSession
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-        .parquet(f"{store}/batch_id={batch_id}")
+    store_messages(batch, batch_id, store)
     touched = batch.groupBy("con_id").agg(F.date_trunc("hour", F.min("ts")).alias("h0"))
     touched = touched.checkpoint(eager=True)
     if touched.isEmpty():
         return
     lo = touched.agg(F.min("h0")).first()[0]
-    hist = spark.read.schema(StructType([*SCHEMAS["tick_messages"].fields, StructField("batch_id", LongType())])) \
-        .parquet(store) \
-        .filter(F.col("ts") >= F.lit(lo)).drop("batch_id")
+    hist = stored_messages(spark, store, lo)
     recent = hist.join(F.broadcast(touched), "con_id").filter(F.col("ts") >= F.col("h0"))
     recent = dedupe_messages(recent.drop("h0"))
     carry = None
@@ -105,6 +102,24 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
     hour_state.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{states}/version={batch_id}")
 
 
+STORE_SCHEMA = StructType([*SCHEMAS["tick_messages"].fields, StructField("batch_id", LongType()),
+                           StructField("hour", TimestampType())])
+
+
+def store_messages(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Write a micro-batch's messages under its batch id, partitioned by hour. A replayed
+    batch overwrites its own folder, so the store never holds a message twice."""
+    batch.withColumn("hour", F.date_trunc("hour", "ts")).write.mode("overwrite").partitionBy("hour") \
+        .parquet(f"{store}/batch_id={batch_id}")
+
+
+def stored_messages(spark: SparkSession, store: str, since) -> DataFrame:
+    """Stored messages from ``since`` on; the hour partitions before it are pruned."""
+    m = spark.read.schema(STORE_SCHEMA).parquet(store)
+    return m.filter((F.col("hour") >= F.date_trunc("hour", F.lit(since))) & (F.col("ts") >= F.lit(since))) \
+        .drop("batch_id", "hour")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

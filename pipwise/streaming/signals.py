@@ -58,10 +58,12 @@ def start_signal_stream(spark: SparkSession, source_dir: str, file_glob: str, se
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch_bars(batch_id, batch, f"{out}/messages", f"{out}/hour_states", f"{out}/bars", sec)
-        seen = spark.read.parquet(f"{out}/messages").agg(F.max("ts").alias("m")).first().m
+        live = current_bars(spark, f"{out}/bars").checkpoint(eager=True)
+        # An hour has closed once a message at or after its end arrived; minute bars start on
+        # minute boundaries, so the newest minute bar tells exactly which hours have closed.
+        seen = live.filter(F.col("resolution") == "minute").agg(F.max("ts").alias("m")).first().m
         if seen is None:
             return
-        live = current_bars(spark, f"{out}/bars")
         hours = live.filter((F.col("resolution") == "hour")
                             & (F.col("ts") + F.expr("INTERVAL 1 HOUR") <= F.lit(seen))).select("ts").distinct()
         if path_exists(spark, f"{out}/signals"):

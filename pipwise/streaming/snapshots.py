@@ -15,13 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from pipwise.functions.sequence import carry_last, ordered, windowed
 from pipwise.operators import orders
 from pipwise.operators.market import ASK, ASK_SIZE, BID, BID_SIZE, QUOTE_FIELDS, tick_bucket
 from pipwise.sources.tables import SCHEMAS
-from pipwise.streaming.bars import path_exists
+from pipwise.streaming.bars import path_exists, store_messages, stored_messages
 
 QUOTE = ["bid", "bid_size", "ask", "ask_size"]
 CODES = {"bid": BID, "bid_size": BID_SIZE, "ask": ASK, "ask_size": ASK_SIZE}
@@ -71,13 +70,12 @@ def _batch(batch_id: int, batch: DataFrame, out: str, sec_types: DataFrame, orde
            portfolio: DataFrame | None) -> None:
     spark = batch.sparkSession
     store, states, snaps = f"{out}/messages", f"{out}/quote_states", f"{out}/snapshots"
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+    store_messages(batch, batch_id, store)
     touched = batch.filter(F.col("field").isin(QUOTE_FIELDS)).groupBy("con_id") \
         .agg(F.date_trunc("hour", F.min("ts")).alias("h0")).checkpoint(eager=True)
     if not touched.isEmpty():
         lo = touched.agg(F.min("h0")).first()[0]
-        schema = StructType([*SCHEMAS["tick_messages"].fields, StructField("batch_id", LongType())])
-        hist = spark.read.schema(schema).parquet(store).filter(F.col("ts") >= F.lit(lo)).drop("batch_id")
+        hist = stored_messages(spark, store, lo)
         recent = hist.filter(F.col("field").isin(QUOTE_FIELDS)).join(F.broadcast(touched), "con_id") \
             .filter(F.col("ts") >= F.col("h0")).drop("h0")
         carry = None
