@@ -329,8 +329,10 @@ ORACLE_SQL.update({
         "WHEN 'FUT' THEN upper(trim(symbol)) || substr('FGHJKMNQUVXZ', CAST(substr(trim(expiry), 5, 2) AS INTEGER), 1) "
         "|| substr(trim(expiry), 1, 4) WHEN 'CASH' THEN upper(trim(symbol)) || upper(trim(currency)) "
         "WHEN 'CFD' THEN upper(trim(symbol)) || upper(trim(currency)) ELSE upper(trim(symbol)) END AS b FROM instruments)), "
-        "g AS (SELECT instrument_key, min((listed_ts, con_id)) AS f, CAST(count(*) AS INTEGER) AS listings FROM k GROUP BY 1) "
-        "SELECT instrument_key, CAST(row_number() OVER (ORDER BY f) - 1 AS INTEGER) AS ticker_id, listings FROM g"),
+        "g AS (SELECT instrument_key, min(listed_ts) AS f, coalesce(arg_min(con_id, (listed_ts, con_id)) FILTER "
+        "(WHERE listed_ts IS NOT NULL), min(con_id)) AS c, CAST(count(*) AS INTEGER) AS listings FROM k GROUP BY 1) "
+        "SELECT instrument_key, CAST(row_number() OVER (ORDER BY f NULLS LAST, c) - 1 AS INTEGER) AS ticker_id, "
+        "listings FROM g"),
     "tick_rounding": (f"SELECT t.seq, t.con_id, t.price, coalesce(i.min_tick, 0.01::DECIMAL(12, 8)) AS tick, "
                       "CAST(round_even(CAST(CAST(t.price AS VARCHAR) AS DECIMAL(24, 10)) / coalesce(i.min_tick, 0.01), 0) "
                       f"* coalesce(i.min_tick, 0.01) AS DOUBLE) AS rounded FROM ({TAPE}) t LEFT JOIN instruments i USING (con_id)"),
