@@ -35,3 +35,43 @@ def test_stream_restart_matches_batch(spark, data_dir, tmp_path):
     got = current_bars(spark, f"{out}/bars").toPandas()
     ref = batch_bars_reference(ticks, sec).toPandas()
     assert_same(got, ref, ["con_id", "resolution", "ts"])
+
+
+def _split_table(data_dir, table, n, folder):
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(os.path.join(data_dir, "sf0.01", f"{table}.parquet")).sort_by("seq")
+    os.makedirs(folder, exist_ok=True)
+    for i, idx in enumerate(np.array_split(np.arange(t.num_rows), n)):
+        pq.write_table(t.slice(int(idx[0]), len(idx)), os.path.join(folder, f"part{i}.parquet"))
+
+
+def test_state_views_reach_batch_state(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pipwise.streaming import state_views as sv
+
+    sf = os.path.join(data_dir, "sf0.01")
+    for table in ("depth_updates", "order_events", "tick_messages"):
+        _split_table(data_dir, table, 3, str(tmp_path / table))
+    out = str(tmp_path / "depth")
+    sv.start_depth_stream(spark, str(tmp_path / "depth_updates"), "part*.parquet", out).awaitTermination()
+    keys = ["con_id", "side", "position"]
+    got = sv.latest_versions(spark, out, keys).select(*keys, "price", "size", "ts").toPandas()
+    assert_same(got, jobs.final_depth(spark, sf).toPandas(), keys)
+
+    out = str(tmp_path / "orders")
+    sv.start_order_stream(spark, str(tmp_path / "order_events"), "part*.parquet", out).awaitTermination()
+    want = jobs.current_orders(spark, sf)
+    got = sv.latest_versions(spark, out, ["order_id"]).select(*want.columns).toPandas()
+    assert_same(got, want.toPandas(), ["order_id"])
+
+    out = str(tmp_path / "book")
+    sv.start_book_stream(spark, str(tmp_path / "tick_messages"), "part*.parquet", jobs.sec_types(spark, sf),
+                         out).awaitTermination()
+    cols = ["bid", "ask", "last", "bid_size", "ask_size", "last_size", "volume", "last_trade_ts"]
+    book = jobs.book_after_each_message(spark, sf)
+    final = book.groupBy("con_id").agg(F.max_by(F.struct(*cols), F.struct("ts", "seq")).alias("s")) \
+        .select("con_id", *[F.col(f"s.{c}").alias(c) for c in cols])
+    got = sv.latest_versions(spark, out, ["con_id"]).select("con_id", *cols).toPandas()
+    assert_same(got, final.toPandas(), ["con_id"])
