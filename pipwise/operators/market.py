@@ -52,7 +52,7 @@ def trade_tape(ticks: DataFrame) -> DataFrame:
 
 
 def _sec_types(instruments: DataFrame) -> DataFrame:
-    """con_id -> upper-cased security type. A reference table of fixed size, broadcast."""
+    """con_id -> upper-cased security type. A dimension table of fixed size, broadcast."""
     return F.broadcast(instruments.select("con_id", F.upper(F.trim("sec_type")).alias("_sec")))
 
 

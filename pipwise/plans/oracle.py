@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Oracle SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
 The tables are registered as views under their own names; timestamps are read in
 UTC. Tests compare each job's rows with these statements' rows. The statements

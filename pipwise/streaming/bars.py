@@ -155,6 +155,6 @@ def start_bar_stream(spark: SparkSession, source_dir: str, file_glob: str, sec_t
     return writer.start()
 
 
-def batch_bars_reference(ticks: DataFrame, sec_types: DataFrame) -> DataFrame:
+def bars_in_one_batch(ticks: DataFrame, sec_types: DataFrame) -> DataFrame:
     """The same bars computed in one batch over the whole log (the stream's target)."""
     return midpoint_bars(quote_observations(dedupe_messages(ticks), sec_types))

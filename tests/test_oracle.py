@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB, on the regular
+"""Every job with oracle SQL gives the same rows as DuckDB, on the regular
 tables and on the small copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations

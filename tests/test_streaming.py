@@ -9,7 +9,7 @@ import numpy as np
 
 from oracle_compare import assert_same
 from pipwise.plans import jobs
-from pipwise.streaming.bars import batch_bars_reference, current_bars, start_bar_stream
+from pipwise.streaming.bars import bars_in_one_batch, current_bars, start_bar_stream
 
 
 def _write_part(pdf, folder, i):
@@ -33,7 +33,7 @@ def test_stream_restart_matches_batch(spark, data_dir, tmp_path):
         _write_part(pdf.iloc[parts[i]], src, i)
     start_bar_stream(spark, src, "part*.parquet", sec, out).awaitTermination()
     got = current_bars(spark, f"{out}/bars").toPandas()
-    ref = batch_bars_reference(ticks, sec).toPandas()
+    ref = bars_in_one_batch(ticks, sec).toPandas()
     assert_same(got, ref, ["con_id", "resolution", "ts"])
 
 
