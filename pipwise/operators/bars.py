@@ -311,3 +311,13 @@ def daily_vendor_bars(vendor_bars: DataFrame) -> DataFrame:
     for p in PRICES:
         cond = cond & F.col(p).isNotNull() & (F.col(p) != 0)
     return out.filter(cond)
+
+
+def bar_gap_report(hb: DataFrame, vendor_hours: DataFrame) -> DataFrame:
+    """Hours of the trading week missing from each symbol's stored hour bars (between
+    its first and last bar), and whether a fetched vendor hour bar could fill them."""
+    grid = grid_asfreq(hb).filter(~F.col("filled")).select("symbol", "ts")
+    open_hours = market_open_filter(grid)
+    fetched = vendor_hours.select("symbol", "ts").distinct().withColumn("fillable", F.lit(True))
+    out = open_hours.join(fetched, ["symbol", "ts"], "left")
+    return out.select("symbol", "ts", F.coalesce("fillable", F.lit(False)).alias("fillable"))

@@ -201,3 +201,14 @@ def hourly_print_bars(tape: DataFrame) -> DataFrame:
     g = tape.groupBy("con_id", F.date_trunc("hour", "ts").alias("hour"))
     return g.agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
                  F.max_by("price", order).alias("close")).withColumnRenamed("hour", "ts")
+
+
+def quote_spread_stats(changes: DataFrame) -> DataFrame:
+    """Per instrument and hour, over quote snapshots holding both sides: how many, the
+    mean, largest and smallest quoted spread (ask - bid) and the mean midpoint."""
+    q = changes.filter(F.col("bid").isNotNull() & F.col("ask").isNotNull())
+    spread = F.col("ask") - F.col("bid")
+    g = q.groupBy("con_id", F.date_trunc("hour", "ts").alias("hour"))
+    return g.agg(F.count(F.lit(1)).alias("quotes"), F.avg(spread).alias("mean_spread"),
+                 F.max(spread).alias("max_spread"), F.min(spread).alias("min_spread"),
+                 F.avg((F.col("ask") + F.col("bid")) / 2).alias("mean_mid")).withColumnRenamed("hour", "ts")

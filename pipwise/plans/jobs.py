@@ -148,6 +148,11 @@ def missing_vendor_hours(spark, folder):
     return bars.gap_backfill(inc, hb(spark, folder))
 
 
+def hour_bar_gaps(spark, folder):
+    """Missing trading-week hour bars per symbol and whether the vendor data can fill them."""
+    return bars.bar_gap_report(hb(spark, folder), bars.vendor_hour_bars(_read(spark, folder, "vendor_bars")))
+
+
 # ---- indicators ----------------------------------------------------------------
 
 def _wide(spark, folder, names):
@@ -419,6 +424,11 @@ def quote_sides(spark, folder):
     return market.side_ticks(quote_snapshots(spark, folder))
 
 
+def hourly_spreads(spark, folder):
+    """Quoted spread statistics per instrument and hour, from the quote snapshots."""
+    return market.quote_spread_stats(quote_snapshots(spark, folder))
+
+
 def prints_with_quotes(spark, folder):
     return market.trade_quote_asof(_ticks(spark, folder), _instruments(spark, folder))
 

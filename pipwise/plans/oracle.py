@@ -366,3 +366,14 @@ ORACLE_SQL.update({
         "CURRENT ROW)) SELECT con_id, ts, close, CASE WHEN close > m + 2 * sd THEN 1.0 ELSE 0.0 END AS volatility_bbhi, "
         "coalesce(100 * (close / nullif(pc, 0) - 1), 0) AS others_dr FROM w"),
 })
+
+ORACLE_SQL.update({
+    "bar_gap_report": (f"WITH g AS ({GRID_ASFREQ}), v AS (SELECT DISTINCT symbol, make_timestamp(CAST(date AS BIGINT) "
+                       "* 1000000) AS ts FROM vendor_bars WHERE regexp_full_match(date, '[0-9]+') AND length(date) > 8) "
+                       "SELECT g.symbol, g.ts, v.symbol IS NOT NULL AS fillable FROM g LEFT JOIN v USING (symbol, ts) "
+                       "WHERE NOT g.filled AND (isodow(g.ts) BETWEEN 1 AND 4 OR (isodow(g.ts) = 5 AND hour(g.ts) < 21) "
+                       "OR (isodow(g.ts) = 7 AND hour(g.ts) >= 9))"),
+    "quote_spread_stats": ("SELECT con_id, date_trunc('hour', ts) AS ts, count(*) AS quotes, avg(ask - bid) AS mean_spread, "
+                           "max(ask - bid) AS max_spread, min(ask - bid) AS min_spread, avg((ask + bid) / 2) AS mean_mid "
+                           f"FROM ({QUOTES}) WHERE bid IS NOT NULL AND ask IS NOT NULL GROUP BY 1, 2"),
+})

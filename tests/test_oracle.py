@@ -71,6 +71,8 @@ CASES = {
     "category_encoding": (jobs.category_codes, ["kind", "value"]),
     "walk_forward_folds": (jobs.fold_assignment, ["symbol", "ts", "fold"]),
     "band_breakout_hours": (jobs.print_band_breakouts, ["con_id", "ts"]),
+    "bar_gap_report": (jobs.hour_bar_gaps, ["symbol", "ts"]),
+    "quote_spread_stats": (jobs.hourly_spreads, ["con_id", "ts"]),
 }
 
 
