@@ -385,7 +385,7 @@ def persistence_metrics(spark, folder):
 
 
 def expected_changes(spark, folder):
-    eh = enriched(spark, folder)
+    eh = materialize(enriched(spark, folder))
     scales = features.target_scale(features.forward_target(eh)).select("symbol", "scale").distinct()
     return strategy.expected_change(eh, scales)
 
@@ -395,7 +395,7 @@ def signals(spark, folder):
 
 
 def trade_legs(spark, folder):
-    return strategy.signal_to_trades(signals(spark, folder), _read(spark, folder, "symbol_config"))
+    return strategy.signal_to_trades(materialize(signals(spark, folder)), _read(spark, folder, "symbol_config"))
 
 
 # ---- market messages -----------------------------------------------------------
