@@ -128,16 +128,63 @@ def symlog_features(features: DataFrame, lin_exceptions: Sequence[str] = (), log
     return out.select("symbol", "ts", F.col("_c.f").alias("feature"), F.col("_c.v").cast("double").alias("value"))
 
 
+def exact_quantile(df: DataFrame, by: Sequence[str], x: Column, q: float, accuracy: int = 10000) -> DataFrame:
+    """Per group: the exact ``q`` quantile of ``x`` (linear between the order statistics
+    at position ``q (N-1)``, 0-based) and ``n``, without holding a group's values in one task.
+
+    A sketch with rank error ``1/accuracy`` brackets the two order statistics; a second
+    pass counts the values below and tied at the bracket ends and gathers only the values
+    strictly inside the bracket (a ``~8/accuracy`` share of the group). The order
+    statistics are then picked by index from those counts and values. Groups smaller
+    than ``accuracy`` rows are gathered whole.
+    """
+    by = list(by)
+    d = df.select(*by, x.cast("double").alias("_x")).filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    delta = 3.0 / accuracy
+    probs = [max(0.0, q - delta), min(1.0, q + delta)]
+    br = d.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", probs, accuracy).alias("_b"),
+                            F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
+    lo = F.when(F.lit(probs[0]) == 0.0, F.col("_mn")).otherwise(F.col("_b")[0])
+    hi = F.when(F.lit(probs[1]) == 1.0, F.col("_mx")).otherwise(F.col("_b")[1])
+    br = br.select(*by, "n", lo.alias("_lo"), hi.alias("_hi"))
+    j = d.join(br, by)
+    xs = F.col("_x")
+    # Below ``accuracy`` rows the rank conventions of sketch and interpolation can differ
+    # by a whole row, so small groups keep all their values (at most ``accuracy`` of them).
+    small = F.col("n") < accuracy
+    inner = F.sort_array(F.collect_list(F.when(small | ((xs > F.col("_lo")) & (xs < F.col("_hi"))), xs)))
+    agg = j.groupBy(*by, "n", "_lo", "_hi").agg(
+        F.count_if(~small & (xs < F.col("_lo"))).alias("_below"),
+        F.count_if(~small & (xs == F.col("_lo"))).alias("_at_lo"), inner.alias("_in"))
+    posn = F.lit(q) * (F.col("n") - 1)
+    k = F.floor(posn).cast("long")
+    frac = posn - k
+
+    def stat(i: Column) -> Column:
+        r = i - F.col("_below")
+        nin = F.size("_in").cast("long")
+        return F.when(r < F.col("_at_lo"), F.col("_lo")) \
+            .when(r < F.col("_at_lo") + nin, F.element_at("_in", (r - F.col("_at_lo") + 1).cast("int"))) \
+            .otherwise(F.col("_hi"))
+
+    k1 = F.least(k + 1, F.col("n") - 1)
+    val = stat(k) + frac * (stat(k1) - stat(k))
+    return agg.select(*by, val.alias("quantile"), "n")
+
+
 def fit_abs_quantile(df: DataFrame, by: Sequence[str], value: str, q: float, exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """Per group: the ``q`` quantile of ``|value|`` over non-null rows (0 becomes 1) and ``n``.
 
-    ``exact`` interpolates between order statistics and buffers one group's values;
-    otherwise a fixed-size sketch with rank error ``1/accuracy`` is used.
+    ``exact`` interpolates between order statistics (:func:`exact_quantile`); otherwise a
+    fixed-size sketch with rank error ``1/accuracy`` is used.
     """
     a = F.abs(F.col(value))
-    qv = F.percentile(a, q) if exact else F.percentile_approx(a, q, accuracy)
-    g = df.filter(F.col(value).isNotNull()).groupBy(*by).agg(qv.alias("_q"), F.count(value).alias("n"))
+    if exact:
+        g = exact_quantile(df, by, a, q, accuracy).withColumnRenamed("quantile", "_q")
+    else:
+        g = df.filter(F.col(value).isNotNull()).groupBy(*by).agg(F.percentile_approx(a, q, accuracy).alias("_q"),
+                                                                  F.count(value).alias("n"))
     return g.select(*by, F.when(F.col("_q") == 0, F.lit(1.0)).otherwise(F.col("_q")).cast("double").alias("scale"), "n")
 
 
@@ -168,7 +215,7 @@ def forward_target(eh: DataFrame, base: str = "mid", start: dt.datetime | None =
 
 def target_scale(target: DataFrame, q: float = 0.995, limit: float = 1.1) -> DataFrame:
     """Per symbol, divide ``y`` by the ``q`` quantile of ``|y|`` and clip to ``±limit``."""
-    sc = target.filter(F.col("y").isNotNull()).groupBy("symbol").agg(F.percentile(F.abs("y"), q).alias("scale"))
+    sc = exact_quantile(target, ["symbol"], F.abs(F.col("y")), q).select("symbol", F.col("quantile").alias("scale"))
     j = target.join(sc, "symbol", "left")
     return j.select("symbol", "ts", "y", "scale",
                     clip(F.try_divide(F.col("y"), F.col("scale")), -limit, limit).alias("y_scaled"))

@@ -118,3 +118,27 @@ def test_orders_by_key_and_alignment(spark, data_dir):
 def test_unknown_indicator_rejected(spark, data_dir):
     with pytest.raises(ValueError):
         jobs.indicator_long(spark, os.path.join(data_dir, "sf0.01"), ["momentum_rsi", "nonsense"])
+
+
+def test_exact_quantile_matches_percentile(spark):
+    from pipwise.operators.features import exact_quantile
+
+    rng = np.random.default_rng(0)
+    rows = []
+    for g, n in (("one", 1), ("two", 2), ("cauchy", 30000), ("zeros", 12000), ("ties", 3000), ("spiky", 20000)):
+        if g == "zeros":
+            v = np.zeros(n)
+            v[-3:] = [1, 2, 3]
+        elif g == "ties":
+            v = rng.integers(0, 5, n).astype(float)
+        elif g == "spiky":
+            v = np.where(rng.random(n) < 0.9995, 1.0, rng.normal(size=n) * 100)
+        else:
+            v = rng.standard_cauchy(n)
+        rows += [(g, float(x)) for x in v]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["g", "v"])).repartition(7)
+    for q in (0.0, 0.5, 0.995, 0.999, 1.0):
+        got = {r.g: r.quantile for r in exact_quantile(df, ["g"], F.abs(F.col("v")), q).collect()}
+        ref = {r.g: r.p for r in df.groupBy("g").agg(F.percentile(F.abs("v"), q).alias("p")).collect()}
+        for k, want in ref.items():
+            assert abs(got[k] - want) <= 1e-12 * max(1.0, abs(want)), (q, k)
