@@ -66,7 +66,7 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     counts = counts.withColumn("_po", F.coalesce(F.sum("_pn").over(wk.rowsBetween(UNB, -1)), F.lit(0)))
     cols = [*keys, "_pb", "_po"]
     if count:
-        counts = counts.withColumn(count, F.sum("_pn").over(Window.partitionBy(*keys)))
+        counts = counts.withColumn(count, F.sum("_pn").over(wk.rowsBetween(UNB, Window.unboundedFollowing)))
         cols.append(count)
     d = d.join(counts.select(*cols), [*keys, "_pb"])
     return d.withColumn(pos, (F.col("_po") + F.col("_pl")).cast("long")).drop("_pb", "_pl", "_po")
