@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -178,14 +179,84 @@ def init_network(n_in: int, n_weekday: int, n_hour: int, emb_weekday: int, emb_h
     return w
 
 
-def forward(w: dict[str, np.ndarray], x: np.ndarray, weekday: np.ndarray, hour: np.ndarray) -> np.ndarray:
-    """The network in evaluation mode (dropout off, BatchNorm with running statistics)."""
+def hidden(w: dict[str, np.ndarray], x: np.ndarray, weekday: np.ndarray, hour: np.ndarray,
+           layers: int = 3, last_raw: bool = False) -> np.ndarray:
+    """Activations after ``layers`` hidden layers; with ``last_raw`` the last layer's
+    PReLU output before its BatchNorm (what the BatchNorm statistics are fitted on)."""
     z = np.concatenate([x * w["betas"], w["em_weekday"][weekday], w["em_hour"][hour]], axis=1)
-    for k in (1, 2, 3):
+    for k in range(1, layers + 1):
         z = z @ w[f"h{k}_w"] + w[f"h{k}_b"]
         z = np.where(z >= 0, z, w[f"h{k}_prelu"][0] * z)
+        if last_raw and k == layers:
+            return z
         z = (z - w[f"h{k}_bn_mean"]) / np.sqrt(w[f"h{k}_bn_var"] + 1e-5) * w[f"h{k}_bn_gamma"] + w[f"h{k}_bn_beta"]
-    return (z @ w["out_w"] + w["out_b"]).reshape(-1)
+    return z
+
+
+def forward(w: dict[str, np.ndarray], x: np.ndarray, weekday: np.ndarray, hour: np.ndarray) -> np.ndarray:
+    """The network in evaluation mode (dropout off, BatchNorm with running statistics)."""
+    return (hidden(w, x, weekday, hour) @ w["out_w"] + w["out_b"]).reshape(-1)
+
+
+def _inputs(pdf, w):
+    x = np.stack(pdf["features"].to_numpy()).astype(float)
+    wk = np.clip(pdf["weekday_code"].to_numpy(dtype=int), 0, len(w["em_weekday"]) - 1)
+    hr = np.clip(pdf["hour_code"].to_numpy(dtype=int), 0, len(w["em_hour"]) - 1)
+    return x, wk, hr
+
+
+def _partition_sums(rows: DataFrame, w: dict[str, np.ndarray], layer: int, gram: bool) -> list[np.ndarray]:
+    """Per-partition sums over the rows, added on the driver (their size is the layer
+    width, not the data): moments of a layer's raw activations, or the ridge normal
+    equations of the output layer on the final activations."""
+    spark = rows.sparkSession
+    bw = spark.sparkContext.broadcast(w)
+
+    def run(batches):
+        ww = bw.value
+        acc = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x, wk, hr = _inputs(pdf, ww)
+            if gram:
+                h = np.concatenate([hidden(ww, x, wk, hr), np.ones((len(x), 1))], axis=1)
+                y = pdf["y_scaled"].to_numpy(dtype=float)
+                part = [h.T @ h, h.T @ y, np.array([len(x)], dtype=float)]
+            else:
+                h = hidden(ww, x, wk, hr, layers=layer, last_raw=True)
+                part = [h.sum(axis=0), (h * h).sum(axis=0), np.array([len(x)], dtype=float)]
+            acc = part if acc is None else [a + b for a, b in zip(acc, part)]
+        if acc is not None:
+            yield pd.DataFrame({"part": [[a.reshape(-1).tolist() for a in acc]]})
+
+    src = rows.select("features", "weekday_code", "hour_code", "y_scaled").filter(F.col("y_scaled").isNotNull())
+    parts = src.mapInPandas(run, "part array<array<double>>").collect()
+    total = None
+    for r in parts:
+        arrs = [np.array(a) for a in r.part]
+        total = arrs if total is None else [a + b for a, b in zip(total, arrs)]
+    return total
+
+
+def fit_network(rows: DataFrame, w: dict[str, np.ndarray], l2: float = 1.0) -> dict[str, np.ndarray]:
+    """Fit the network's data-dependent parts in distributed passes: each hidden layer's
+    BatchNorm running mean and variance, then the output layer as a ridge regression of
+    ``y_scaled`` on the final activations. The hidden weights keep their seeded values."""
+    w = {k: v.copy() for k, v in w.items()}
+    for k in (1, 2, 3):
+        sums = _partition_sums(rows, w, k, gram=False)
+        if sums is None:
+            return w
+        s1, s2, n = sums
+        mean = s1 / n[0]
+        w[f"h{k}_bn_mean"], w[f"h{k}_bn_var"] = mean, np.maximum(s2 / n[0] - mean * mean, 0.0)
+    hth, hty, n = _partition_sums(rows, w, 3, gram=True)
+    d = int(round(np.sqrt(hth.size)))
+    a = hth.reshape(d, d) + l2 * np.eye(d)
+    beta = np.linalg.solve(a, hty)
+    w["out_w"], w["out_b"] = beta[:-1].reshape(-1, 1), beta[-1:].copy()
+    return w
 
 
 def score(rows: DataFrame, weights: dict[str, np.ndarray], out: str = "prediction") -> DataFrame:
@@ -199,9 +270,7 @@ def score(rows: DataFrame, weights: dict[str, np.ndarray], out: str = "predictio
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float)
-            wk = np.clip(pdf["weekday_code"].to_numpy(dtype=int), 0, len(w["em_weekday"]) - 1)
-            hr = np.clip(pdf["hour_code"].to_numpy(dtype=int), 0, len(w["em_hour"]) - 1)
+            x, wk, hr = _inputs(pdf, w)
             pdf[out] = forward(w, x, wk, hr)
             yield pdf
 

@@ -574,10 +574,11 @@ def newest_inference_row(spark, folder):
 
 
 def network_scores(spark, folder):
-    """Score every training row with the network whose weights a saved state holds."""
+    """Fit the network (BatchNorm statistics and output layer) on the training rows and
+    score every row with it."""
     ts = _training(spark, folder)
-    w = models.network_for(ts)
     rows = materialize(ts.rows)
+    w = models.fit_network(rows, models.network_for(ts))
     return models.score(rows, w).select("symbol", "ts", "y_scaled", "prediction")
 
 
@@ -613,7 +614,7 @@ def state_roundtrip(spark, folder):
     import numpy as np
 
     ts = _training(spark, folder)
-    w = models.network_for(ts)
+    w = models.fit_network(materialize(ts.rows), models.network_for(ts))
     path = work_dir(spark, "model-state")
     models.save_state(spark, path, ts.spec, ts.feature_scales, ts.order, w)
     refused = False
@@ -658,7 +659,9 @@ def streamed_signals(spark, folder):
     h, m = materialize(hb(spark, folder)), materialize(mb(spark, folder))
     ts = models.training_set(spark, h, m, models.FeatureSpec(), stage=materialize)
     tscales = materialize(ts.rows.select("symbol", "scale").distinct())
-    model = SignalModel(ts.spec, materialize(ts.feature_scales), ts.order, models.network_for(ts), tscales)
+    rows = materialize(ts.rows)
+    model = SignalModel(ts.spec, materialize(ts.feature_scales), ts.order,
+                        models.fit_network(rows, models.network_for(ts)), tscales)
     cfg = _read(spark, folder, "symbol_config").select("con_id", "symbol").dropDuplicates(["con_id"])
     out = work_dir(spark, "signals")
     q = start_signal_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), cfg, h, m, model, out)

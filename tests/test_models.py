@@ -72,3 +72,21 @@ def test_robust_fit_and_folds(trained):
     assert len(m.coefficients) == len(ts.order) + 4
     rep, _ = models.walk_forward_evaluation(ts.rows, ts.spec, n_folds=2)
     assert rep.filter(F.col("test_rows") > 0).count() >= 1
+
+
+def test_fit_network_matches_numpy(trained):
+    _, _, ts = trained
+    w0 = models.network_for(ts, n_hidden=12)
+    w = models.fit_network(ts.rows, w0, l2=0.5)
+    pdf = ts.rows.toPandas()
+    pdf = pdf[pdf.y_scaled.notna()]
+    x = np.stack(pdf.features.to_numpy()).astype(float)
+    wk, hr = pdf.weekday_code.to_numpy(dtype=int), pdf.hour_code.to_numpy(dtype=int)
+    ref = {k: v.copy() for k, v in w0.items()}
+    for k in (1, 2, 3):
+        h = models.hidden(ref, x, wk, hr, layers=k, last_raw=True)
+        ref[f"h{k}_bn_mean"], ref[f"h{k}_bn_var"] = h.mean(axis=0), h.var(axis=0)
+    h = np.concatenate([models.hidden(ref, x, wk, hr), np.ones((len(x), 1))], axis=1)
+    beta = np.linalg.solve(h.T @ h + 0.5 * np.eye(h.shape[1]), h.T @ pdf.y_scaled.to_numpy(dtype=float))
+    assert np.allclose(w["h3_bn_var"], ref["h3_bn_var"])
+    assert np.allclose(w["out_w"].reshape(-1), beta[:-1], atol=1e-8)
