@@ -22,15 +22,18 @@ BASE_COST_PIPS = 0.4
 DEFAULT_POSITION = 100000
 
 
-def standin_backtest_input(masked: DataFrame) -> DataFrame:
-    """Per symbol in ts order, after the stale mask: expected = 2C[-1] - C[-2] - O
-    (a persistence prediction at scale 1), actual = C - O; nulls 0; JPY pairs / 100."""
-    d = ordered(masked.select("symbol", "ts", "open", "close"))
-    d = windowed(d, ["symbol"], lambda w: {"_c1": F.lag("close", 1).over(w), "_c2": F.lag("close", 2).over(w)},
-                 halo=2)
-    scale = F.when(is_jpy("symbol"), F.lit(100.0)).otherwise(F.lit(1.0))
-    exp = F.coalesce(F.col("_c1") + (F.col("_c1") - F.col("_c2")) - F.col("open"), F.lit(0.0)) / scale
-    act = F.coalesce(F.col("close") - F.col("open"), F.lit(0.0)) / scale
+def backtest_frame(masked: DataFrame, predictions: DataFrame, base: str = "close") -> DataFrame:
+    """Per symbol in ts order (bars after the stale mask, with the predictions made at
+    each bar: ``symbol, ts, prediction, scale``): the change expected for this bar is the
+    previous bar's ``base + prediction * scale`` minus this bar's open, and the actual
+    change is close minus open. Nulls become 0; JPY pairs are divided by 100 (pips)."""
+    p = predictions.select("symbol", "ts", "prediction", "scale")
+    d = ordered(masked.select("symbol", "ts", "open", "close").join(p, ["symbol", "ts"], "left"))
+    level = F.col(base) + F.col("prediction") * F.col("scale")
+    d = windowed(d, ["symbol"], lambda w: {"_lvl": F.lag(level, 1).over(w)}, halo=1)
+    pip_scale = F.when(is_jpy("symbol"), F.lit(100.0)).otherwise(F.lit(1.0))
+    exp = F.coalesce(F.col("_lvl") - F.col("open"), F.lit(0.0)) / pip_scale
+    act = F.coalesce(F.col("close") - F.col("open"), F.lit(0.0)) / pip_scale
     return d.select("symbol", "ts", "pos", exp.alias("expected"), act.alias("actual"))
 
 
@@ -131,13 +134,14 @@ def threshold_sweep_mean(bt: DataFrame, **kw) -> DataFrame:
     return s.select("symbol", "thresh", "slip", mean.alias("mean_return"), F.col("trades").cast("long"))
 
 
-def expected_change(eh: DataFrame, scales: DataFrame) -> DataFrame:
-    """``mid + prediction * scale - close`` with the stand-in prediction ``(mid - mid[-1]) / scale``."""
-    d = ordered(eh.select("symbol", "ts", "mid", "close"))
-    d = windowed(d, ["symbol"], lambda w: {"_m1": F.lag("mid", 1).over(w)}, halo=1)
-    d = d.join(scales.select("symbol", "scale"), "symbol", "left")
-    pred = F.try_divide(F.col("mid") - F.col("_m1"), F.col("scale"))
-    return d.select("symbol", "ts", (F.col("mid") + pred * F.col("scale") - F.col("close")).alias("expected"))
+def expected_change(eh: DataFrame, predictions: DataFrame, base: str = "mid", current: str = "close") -> DataFrame:
+    """Expected price change per symbol hour: ``base + prediction * scale - current``,
+    from a model's scaled prediction (``symbol, ts, prediction, scale``); null when any
+    term is null."""
+    p = predictions.select("symbol", "ts", "prediction", "scale")
+    d = eh.select("symbol", "ts", base, current).join(p, ["symbol", "ts"], "left")
+    e = F.col(base) + F.col("prediction") * F.col("scale") - F.col(current)
+    return d.select("symbol", "ts", e.alias("expected"))
 
 
 def trade_signal(changes: DataFrame, pips: float = 2.5) -> DataFrame:
@@ -175,15 +179,14 @@ def signal_to_trades(signals: DataFrame, sizes: DataFrame) -> DataFrame:
                       F.col("_l.position").cast("long").alias("position"))
 
 
-def prediction_outcomes(r: DataFrame, cost_pips: float = 0.7, thresh_pips: float = 2.5) -> DataFrame:
-    """Score a logged stand-in prediction (last hourly change) against the following hour."""
-    d = ordered(r.select("symbol", "ts", "open", "close"))
-    d = windowed(d, ["symbol"], lambda w: {"_c1": F.lag("close", 1).over(w)}, halo=1)
+def prediction_outcomes(r: DataFrame, log: DataFrame, cost_pips: float = 0.7, thresh_pips: float = 2.5) -> DataFrame:
+    """Score each logged prediction (``symbol, ts, prediction``: the change expected over
+    the next hour) against the hourly bar that follows it; no following bar, no outcome."""
+    d = r.select("symbol", "ts", "close").join(log.select("symbol", "ts", "prediction"), ["symbol", "ts"])
     nxt = r.select("symbol", (F.col("ts") - F.expr("INTERVAL 1 HOUR")).alias("ts"),
                    F.col("open").alias("_on"), F.col("close").alias("_cn"))
     j = d.join(nxt, ["symbol", "ts"])
-    p = F.col("close") - F.col("_c1")
-    exp = F.col("close") + p - F.col("_on")
+    exp = F.col("close") + F.col("prediction") - F.col("_on")
     act = F.col("_cn") - F.col("_on")
     out = j.select("symbol", "ts", exp.alias("expected"), act.alias("actual"))
     pn = F.when(F.abs("expected") < F.lit(thresh_pips * PIP), F.lit(0.0)) \
@@ -191,10 +194,11 @@ def prediction_outcomes(r: DataFrame, cost_pips: float = 0.7, thresh_pips: float
     return out.withColumn("pnl", pn)
 
 
-def regression_metrics(target: DataFrame) -> DataFrame:
-    """Persistence forecast (previous row's y) scored per symbol: MAE, R squared, rows used."""
-    d = ordered(target.select("symbol", "ts", "y"))
-    d = windowed(d, ["symbol"], lambda w: {"_p": F.lag("y", 1).over(w)}, halo=1)
+def regression_metrics(target: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Forecasts (``symbol, ts, prediction``) scored against the target ``y`` per symbol:
+    MAE, R squared against the population variance of ``y``, rows used."""
+    d = target.select("symbol", "ts", "y").join(
+        predictions.select("symbol", "ts", F.col("prediction").alias("_p")), ["symbol", "ts"])
     u = d.filter(F.col("y").isNotNull() & F.col("_p").isNotNull())
     e = F.col("y") - F.col("_p")
     g = u.groupBy("symbol").agg(F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("_mse"),

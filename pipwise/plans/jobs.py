@@ -350,52 +350,13 @@ def fold_assignment(spark, folder):
     return features.walk_forward_folds(hb(spark, folder))
 
 
-# ---- strategy ------------------------------------------------------------------
+# ---- strategy ----------------------------------------------------------------
 
-def _standin(spark, folder):
-    return strategy.standin_backtest_input(bars.stale_bar_mask(hb(spark, folder)))
-
-
-def hourly_backtest(spark, folder):
-    return strategy.backtest_pnl(_standin(spark, folder))
-
-
-def backtest_totals(spark, folder):
-    return strategy.backtest_summary(hourly_backtest(spark, folder))
-
-
-def equity(spark, folder):
-    return strategy.equity_curves(_standin(spark, folder))
-
-
-def sweep_total(spark, folder):
-    return strategy.threshold_sweep_total(_standin(spark, folder))
-
-
-def sweep_mean(spark, folder):
-    return strategy.threshold_sweep_mean(_standin(spark, folder))
-
-
-def scored_predictions(spark, folder):
-    return strategy.prediction_outcomes(bars.resample_mean(mb(spark, folder)))
-
-
-def persistence_metrics(spark, folder):
-    return strategy.regression_metrics(next_hour_target(spark, folder))
-
-
-def expected_changes(spark, folder):
-    eh = materialize(enriched(spark, folder))
-    scales = features.target_scale(features.forward_target(eh)).select("symbol", "scale").distinct()
-    return strategy.expected_change(eh, scales)
-
-
-def signals(spark, folder):
-    return strategy.trade_signal(expected_changes(spark, folder))
-
-
-def trade_legs(spark, folder):
-    return strategy.signal_to_trades(materialize(signals(spark, folder)), _read(spark, folder, "symbol_config"))
+def backtest(spark, folder, predictions, thresh: float = 2.5, slip: float = 0.3):
+    """Per-hour profit of trading a model's predictions (``symbol, ts, prediction, scale``)
+    on the stored hour bars after the stale-bar mask."""
+    frame = strategy.backtest_frame(bars.stale_bar_mask(hb(spark, folder)), predictions)
+    return strategy.backtest_pnl(frame, thresh, slip)
 
 
 # ---- market messages -----------------------------------------------------------
@@ -631,26 +592,6 @@ def state_roundtrip(spark, folder):
     return spark.createDataFrame(rows, "item string, unchanged boolean")
 
 
-def custom_targets(spark, folder):
-    """Target on the hourly mean midpoint, a persistence prediction, and the expected change."""
-    eh = enriched(spark, folder)
-
-    def in_tx(df):
-        return df.join(features.forward_target(df, "avg"), ["symbol", "ts"], "left")
-
-    def predict(df):
-        from pipwise.functions.sequence import ordered, windowed
-
-        d = ordered(df)
-        d = windowed(d, ["symbol"], lambda w: {"prediction": F.lag("y", 1).over(w)}, halo=1)
-        return d.drop("pos", "n_rows")
-
-    def out_tx(df):
-        return F.col("avg") + F.col("prediction") - F.col("close")
-
-    return models.custom_target(eh, in_tx, predict, out_tx)
-
-
 def streamed_signals(spark, folder):
     """Fit feature parameters and the network on stored bars, then replay the tick log as a
     stream and write a signal per symbol for every newly closed hour."""

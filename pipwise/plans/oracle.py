@@ -40,17 +40,6 @@ MASKED = (f"SELECT symbol, ts, CASE WHEN stale THEN NULL ELSE open END AS open,
           f"SELECT *, coalesce(open IS NOT NULL AND close IS NOT NULL AND open = lag(open) OVER w "
           f"AND close = lag(close) OVER w, false) AS stale FROM ({HB}) WINDOW w AS (PARTITION BY symbol ORDER BY ts))")
 
-STANDIN = (f"SELECT symbol, ts, coalesce(2 * c1 - c2 - open, 0) / f AS expected, coalesce(close - open, 0) / f AS actual "
-           f"FROM (SELECT *, lag(close) OVER w AS c1, lag(close, 2) OVER w AS c2, "
-           f"CASE WHEN upper(trim(symbol)) LIKE '%JPY' THEN 100.0 ELSE 1.0 END AS f "
-           f"FROM ({MASKED}) WINDOW w AS (PARTITION BY symbol ORDER BY ts))")
-
-
-def _pnl(th: str, slip: str) -> str:
-    return (f"CASE WHEN abs(expected) < {th} * 1e-4 THEN 0.0 "
-            f"ELSE actual * sign(expected) - 1e-4 * (0.4 + {slip}) END")
-
-
 GRID_ASFREQ = (f"WITH hb AS ({HB}), span AS (SELECT symbol, min(ts) AS a, max(ts) AS b FROM hb GROUP BY symbol), "
                "g AS (SELECT symbol, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS ts FROM span) "
                "SELECT g.symbol, g.ts, hb.open, hb.high, hb.low, hb.close, hb.symbol IS NOT NULL AS filled "
@@ -256,20 +245,6 @@ ORACLE_SQL: dict[str, str] = {
                        "ORDER BY d, con_id) AS rn FROM f WHERE d >= DATE '2020-12-07') WHERE rn = 1) "
                        "SELECT g.symbol, members, members > 1 AS multi, fr.con_id AS front_con_id, fr.d AS front_expiry, "
                        "coalesce(fr.min_tick, 0.01::DECIMAL(12, 8)) AS min_tick FROM g LEFT JOIN fr USING (symbol)"),
-    "backtest_pnl": f"SELECT symbol, ts, expected, actual, {_pnl('2.5', '0.3')} AS pnl FROM ({STANDIN})",
-    "backtest_summary": (f"SELECT symbol, sum(pnl) AS total_pnl, count(*) FILTER (WHERE pnl <> 0) AS trades, "
-                         "avg(sign(expected) * sign(actual)) FILTER (WHERE pnl <> 0) AS hit FROM ("
-                         f"SELECT *, {_pnl('2.5', '0.3')} AS pnl FROM ({STANDIN})) GROUP BY symbol"),
-    "equity_curves": (f"SELECT symbol, th AS thresh, sl AS slip, ts, sum({_pnl('th', 'sl')}) OVER (PARTITION BY symbol, th, sl "
-                      f"ORDER BY ts ROWS UNBOUNDED PRECEDING) AS equity FROM ({STANDIN}), "
-                      "(VALUES (1.5), (2.0), (2.5)) a(th), (VALUES (0.1), (0.3), (0.5)) b(sl)"),
-    "threshold_sweep_total": (f"SELECT symbol, th AS thresh, sl AS slip, 100 * sum({_pnl('th', 'sl')}) AS total, "
-                              f"stddev_samp(expected) AS expected_sd FROM ({STANDIN}), "
-                              "(SELECT 1 + 0.04 * j AS th FROM range(101) t(j)) a, (VALUES (0.3), (0.5)) b(sl) GROUP BY 1, 2, 3"),
-    "threshold_sweep_mean": (f"SELECT symbol, th AS thresh, sl AS slip, 10000 * avg(p) FILTER (WHERE p <> 0) AS mean_return, "
-                             f"count(*) FILTER (WHERE p <> 0) AS trades FROM (SELECT *, {_pnl('th', 'sl')} AS p FROM "
-                             f"({STANDIN}), (SELECT 1 + 0.04 * j AS th FROM range(101) t(j)) a, (VALUES (0.3), (0.5)) b(sl)) "
-                             "GROUP BY 1, 2, 3"),
 }
 
 _ENRICHED_COLS = ["open", "high", "low", "close", "mid", "avg", "spread"]
@@ -278,11 +253,6 @@ _GRID_LONG = (f"SELECT symbol, ts, feature, value FROM ({GRID_ASFREQ}) "
 _TARGET_SCALED = (f"WITH e AS ({ENRICHED}), t AS ({TARGET}), s AS (SELECT symbol, quantile_cont(abs(y), 0.995) AS scale "
                   "FROM t GROUP BY symbol) SELECT t.symbol, t.ts, t.y, s.scale, CASE WHEN s.scale = 0 THEN NULL "
                   "ELSE greatest(least(t.y / s.scale, 1.1), -1.1) END AS y_scaled FROM t JOIN s USING (symbol)")
-_EXPECTED = (f"WITH e AS ({ENRICHED}), t AS ({TARGET}), s AS (SELECT symbol, quantile_cont(abs(y), 0.995) AS scale "
-             "FROM t GROUP BY symbol) SELECT e.symbol, e.ts, e.mid + ((e.mid - lag(e.mid) OVER (PARTITION BY e.symbol "
-             "ORDER BY e.ts)) / nullif(s.scale, 0)) * s.scale - e.close AS expected FROM e LEFT JOIN s USING (symbol)")
-_RESAMPLED = (f"SELECT symbol, date_trunc('hour', ts) AS ts, avg(open) AS open, avg(close) AS close FROM ({MB}) "
-              "GROUP BY 1, 2")
 _PRINT_BARS = (f"SELECT con_id, date_trunc('hour', ts) AS ts, arg_min(price, (ts, seq)) AS open, max(price) AS high, "
                f"min(price) AS low, arg_max(price, (ts, seq)) AS close FROM ({TAPE}) GROUP BY 1, 2")
 
@@ -308,19 +278,6 @@ ORACLE_SQL.update({
                             f"floor(count(*) OVER (PARTITION BY symbol) * 0.8) THEN 'train' ELSE 'test' END AS split "
                             f"FROM ({ENRICHED})"),
     "target_scale": _TARGET_SCALED,
-    "regression_metrics": (f"WITH e AS ({ENRICHED}), t AS ({TARGET}), p AS (SELECT symbol, y, lag(y) OVER "
-                           "(PARTITION BY symbol ORDER BY ts) AS pr FROM t) SELECT symbol, avg(abs(y - pr)) AS mae, "
-                           "1 - avg((y - pr) * (y - pr)) / nullif(var_pop(y), 0) AS r2, count(*) AS n FROM p "
-                           "WHERE y IS NOT NULL AND pr IS NOT NULL GROUP BY symbol"),
-    "expected_change": _EXPECTED,
-    "trade_signal": (f"SELECT symbol, ts, expected, CASE WHEN expected >= th THEN 'BUY' WHEN expected <= -th THEN 'SELL' "
-                     f"ELSE 'WAIT' END AS signal FROM (SELECT *, CASE WHEN upper(trim(symbol)) LIKE '%JPY' THEN 2.5e-2 "
-                     f"ELSE 2.5e-4 END AS th FROM ({_EXPECTED}))"),
-    "prediction_outcomes": (f"WITH r AS ({_RESAMPLED}), p AS (SELECT *, close - lag(close) OVER (PARTITION BY symbol "
-                            "ORDER BY ts) AS pr FROM r), j AS (SELECT p.symbol, p.ts, p.close + p.pr - n.open AS expected, "
-                            "n.close - n.open AS actual FROM p JOIN r n ON n.symbol = p.symbol AND n.ts = p.ts + INTERVAL 1 HOUR) "
-                            "SELECT symbol, ts, expected, actual, CASE WHEN abs(expected) < 2.5e-4 THEN 0.0 "
-                            "ELSE actual * sign(expected) - 0.7e-4 END AS pnl FROM j"),
     "instrument_master": (
         "WITH k AS (SELECT con_id, listed_ts, replace(upper(CASE upper(trim(sec_type)) WHEN 'STK' THEN b "
         "ELSE b || '_' || upper(trim(sec_type)) END), ' ', '_') AS instrument_key FROM (SELECT *, CASE upper(trim(sec_type)) "

@@ -49,11 +49,6 @@ CASES = {
     "expiry_calendar": (jobs.expiries, ["con_id"]),
     "contract_chain": (jobs.option_chains, ["underlying", "expiry", "strike", "option_right"]),
     "front_contract": (jobs.front_futures, ["symbol"]),
-    "backtest_pnl": (jobs.hourly_backtest, ["symbol", "ts"]),
-    "backtest_summary": (jobs.backtest_totals, ["symbol"]),
-    "equity_curves": (jobs.equity, ["symbol", "thresh", "slip", "ts"]),
-    "threshold_sweep_total": (jobs.sweep_total, ["symbol", "thresh", "slip"]),
-    "threshold_sweep_mean": (jobs.sweep_mean, ["symbol", "thresh", "slip"]),
     "hourly_bar_ingest": (jobs.streamed_hour_bars, ["con_id", "resolution", "ts"]),
     "first_difference": (jobs.enriched_differences, ["symbol", "ts", "feature"]),
     "lag_features": (jobs.lagged_prices, ["symbol", "ts", "feature", "shift"]),
@@ -61,10 +56,6 @@ CASES = {
     "calendar_features": (jobs.calendar, ["symbol", "ts"]),
     "chronological_split": (jobs.train_test_split, ["symbol", "ts"]),
     "target_scale": (jobs.scaled_target, ["symbol", "ts"]),
-    "regression_metrics": (jobs.persistence_metrics, ["symbol"]),
-    "expected_change": (jobs.expected_changes, ["symbol", "ts"]),
-    "trade_signal": (jobs.signals, ["symbol", "ts"]),
-    "prediction_outcomes": (jobs.scored_predictions, ["symbol", "ts"]),
     "instrument_master": (jobs.instrument_keys, ["instrument_key"]),
     "tick_rounding": (jobs.rounded_prints, ["seq"]),
     "option_stats": (jobs.option_summary, ["con_id"]),

@@ -16,7 +16,7 @@ LAYOUT_COLUMNS = ("_blk", "_pb", "_sb", "_cb", "_rb")
 ORDERED_JOBS = [jobs.rsi, jobs.adx, jobs.trix, jobs.ichimoku, jobs.kst, jobs.volume_flow, jobs.negative_volume_index,
                 jobs.masked_stale_bars, jobs.nearest_hourly_grid, jobs.enriched_differences, jobs.lagged_prices,
                 jobs.price_emas, jobs.book_after_each_message, jobs.quote_snapshots, jobs.quote_sides,
-                jobs.prints_with_quotes, jobs.current_orders, jobs.hourly_backtest, jobs.equity, jobs.stop_levels,
+                jobs.prints_with_quotes, jobs.current_orders, jobs.stop_levels,
                 jobs.train_test_split, jobs.close_ema]
 
 
@@ -38,3 +38,15 @@ def test_scans_prune_and_push(spark, data_dir):
     assert "EqualTo(field,48)" in plan
     scan = [line for line in plan.split("\n") if "FileScan" in line or "Scan parquet" in line][0]
     assert "value:double" not in scan and "can_auto_execute" not in scan
+
+
+def test_backtest_windows_use_the_sequenced_layout(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    sf = os.path.join(data_dir, "sf0.01")
+    # Made-up predictions for the test: a flat forecast at every stored bar.
+    preds = jobs.hb(spark, sf).select("symbol", "ts", F.lit(0.0).alias("prediction"), F.lit(1.0).alias("scale"))
+    for df in (jobs.backtest(spark, sf, preds),):
+        plan = _plan(df)
+        for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan):
+            assert any(c in spec for c in LAYOUT_COLUMNS), spec
