@@ -507,7 +507,7 @@ def exported_hour_bars(spark, folder):
 def stored_vendor_bars(spark, folder):
     """Type the historical-data responses and store them as a bar table."""
     path = work_dir(spark, "vendor-bars")
-    bars.vendor_bar_ingest(_read(spark, folder, "vendor_bars")).write.mode("overwrite") \
+    bars.vendor_bar_ingest(_read(spark, folder, "vendor_bars")).write.mode("errorifexists") \
         .partitionBy("resolution").parquet(path)
     return spark.read.parquet(path).select("symbol", "resolution", "ts", "open", "high", "low", "close", "volume")
 

@@ -3,8 +3,8 @@
 The tick log is read as a stream with an explicit schema. Each micro-batch:
 
 1. appends its messages to a message store, in a partition named by the batch
-   id, so a replayed batch (after a restart) overwrites itself instead of
-   adding rows twice;
+   id, written once: a replayed batch (after a restart) whose folder is complete
+   is skipped, so no row is added twice;
 2. for every instrument in the batch, recomputes its bars from the earliest
    hour the batch touches, so a late message repairs bars closed before it
    arrived. The quote in force at that hour comes from a per-hour state table
@@ -91,7 +91,7 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
             F.max_by(F.col("_s.last_ask"), F.when(F.col("_s.last_ask").isNotNull(), F.col("hour"))).alias("in_ask"))
     obs = quote_observations(recent, sec_types, carry)
     bars = midpoint_bars(obs).withColumn("version", F.lit(batch_id))
-    bars.write.mode("overwrite").parquet(f"{bar_table}/version={batch_id}")
+    write_once(bars, f"{bar_table}/version={batch_id}")
     side_ok = F.coalesce(F.col("can_auto_execute"), F.lit(False)) | (F.col("_sec") == "OPT")
     acc = recent.join(F.broadcast(sec_types), "con_id", "left") \
         .filter(F.col("value").isNotNull() & (F.col("value") > 0) & side_ok & F.col("field").isin(BID, ASK))
@@ -99,18 +99,30 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
     hour_state = acc.groupBy("con_id", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.max_by("value", F.when(F.col("field") == BID, order)).alias("last_bid"),
         F.max_by("value", F.when(F.col("field") == ASK, order)).alias("last_ask"))
-    hour_state.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{states}/version={batch_id}")
+    write_once(hour_state.withColumn("version", F.lit(batch_id)), f"{states}/version={batch_id}")
 
 
 STORE_SCHEMA = StructType([*SCHEMAS["tick_messages"].fields, StructField("batch_id", LongType()),
                            StructField("hour", TimestampType())])
 
 
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's output folder. A replayed batch whose folder is complete
+    (it holds the writer's success marker) is skipped, so nothing is written twice; only
+    a folder this writer left incomplete is rewritten."""
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
 def store_messages(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Write a micro-batch's messages under its batch id, partitioned by hour. A replayed
-    batch overwrites its own folder, so the store never holds a message twice."""
-    batch.withColumn("hour", F.date_trunc("hour", "ts")).write.mode("overwrite").partitionBy("hour") \
-        .parquet(f"{store}/batch_id={batch_id}")
+    """Write a micro-batch's messages once, under its batch id, partitioned by hour, so the
+    store never holds a message twice."""
+    write_once(batch.withColumn("hour", F.date_trunc("hour", "ts")), f"{store}/batch_id={batch_id}", ["hour"])
 
 
 def stored_messages(spark: SparkSession, store: str, since) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipwise.operators import models, strategy
-from pipwise.streaming.bars import batch_bars, current_bars, path_exists
+from pipwise.streaming.bars import batch_bars, current_bars, path_exists, write_once
 from pipwise.sources.tables import SCHEMAS
 
 
@@ -75,7 +75,7 @@ def start_signal_stream(spark: SparkSession, source_dir: str, file_glob: str, se
         all_hb = hb.unionByName(live_symbol_bars(spark, live, maps, "hour"))
         all_mb = mb.unionByName(live_symbol_bars(spark, live, maps, "minute"))
         sig = signals_for(spark, all_hb, all_mb, model, hours)
-        sig.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/signals/version={batch_id}")
+        write_once(sig.withColumn("version", F.lit(batch_id)), f"{out}/signals/version={batch_id}")
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{out}/checkpoint") \
         .trigger(availableNow=True).start()

@@ -20,7 +20,7 @@ from pipwise.functions.sequence import carry_last, ordered, windowed
 from pipwise.operators import orders
 from pipwise.operators.market import ASK, ASK_SIZE, BID, BID_SIZE, QUOTE_FIELDS, tick_bucket
 from pipwise.sources.tables import SCHEMAS
-from pipwise.streaming.bars import path_exists, store_messages, stored_messages
+from pipwise.streaming.bars import path_exists, store_messages, stored_messages, write_once
 
 QUOTE = ["bid", "bid_size", "ask", "ask_size"]
 CODES = {"bid": BID, "bid_size": BID_SIZE, "ask": ASK, "ask_size": ASK_SIZE}
@@ -91,17 +91,26 @@ def _batch(batch_id: int, batch: DataFrame, out: str, sec_types: DataFrame, orde
         marks = touched_hours.select("con_id", "bucket", *[F.lit(None).cast(t).alias(c) for c, t in
                                                            (("ts", "timestamp"), ("seq", "long"))],
                                      *[F.lit(None).cast("double").alias(q) for q in QUOTE])
-        snaps_df.unionByName(marks).withColumn("version", F.lit(batch_id)) \
-            .write.mode("overwrite").parquet(f"{snaps}/version={batch_id}")
+        write_once(snaps_df.unionByName(marks).withColumn("version", F.lit(batch_id)), f"{snaps}/version={batch_id}")
         acc = _accepted(recent, sec_types)
         order = F.struct("ts", "seq")
         hs = acc.groupBy("con_id", F.date_trunc("hour", "ts").alias("hour")).agg(
             *[F.max_by(F.col(f"_{q}"), F.when(F.col(f"_{q}").isNotNull(), order)).alias(q) for q in QUOTE])
-        hs.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{states}/version={batch_id}")
+        write_once(hs.withColumn("version", F.lit(batch_id)), f"{states}/version={batch_id}")
     if order_events is not None:
-        orders.order_status(order_events).write.mode("overwrite").parquet(f"{out}/latest_orders")
+        write_once(orders.order_status(order_events).withColumn("version", F.lit(batch_id)),
+                   f"{out}/latest_orders/version={batch_id}")
     if portfolio is not None:
-        orders.portfolio_snapshot(portfolio).write.mode("overwrite").parquet(f"{out}/latest_positions")
+        write_once(orders.portfolio_snapshot(portfolio).withColumn("version", F.lit(batch_id)),
+                   f"{out}/latest_positions/version={batch_id}")
+
+
+def latest_view(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The order or position view as the newest batch wrote it (``latest_orders`` or
+    ``latest_positions``): each batch writes a complete view as a new version."""
+    v = spark.read.parquet(f"{out}/{name}")
+    newest = v.agg(F.max("version").alias("version"))
+    return v.join(newest, "version").drop("version")
 
 
 def current_snapshots(spark: SparkSession, out: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each is a streaming aggregation (or keyed state for orders) in update mode. Every
 micro-batch appends the keys it changed as a new version, in a folder named by
-the batch id, so a replayed batch overwrites itself; :func:`latest_versions`
+the batch id and written once (a replayed batch that completed is skipped); :func:`latest_versions`
 reads the current state as the newest version of each key.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pipwise.operators.market import ASK, ASK_SIZE, BID, BID_SIZE, LAST, LAST_SIZE, LAST_TIME, VOLUME
 from pipwise.sources.tables import SCHEMAS
+from pipwise.streaming.bars import write_once
 
 
 def _stream(spark: SparkSession, table: str, source_dir: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
@@ -26,7 +27,7 @@ def _stream(spark: SparkSession, table: str, source_dir: str, file_glob: str, fi
 
 def _versioned_sink(df: DataFrame, out: str, mode: str = "update"):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/state/version={batch_id}")
+        write_once(batch.withColumn("version", F.lit(batch_id)), f"{out}/state/version={batch_id}")
 
     return df.writeStream.outputMode(mode).foreachBatch(run).option("checkpointLocation", f"{out}/checkpoint") \
         .trigger(availableNow=True).start()

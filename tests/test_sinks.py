@@ -10,22 +10,21 @@ import pytest
 from oracle_compare import assert_same, duck
 from pipwise.plans import jobs
 from pipwise.plans.oracle import QUOTES
-from pipwise.sources.sinks import append_bars, monthly_archive
-from pipwise.streaming.snapshots import current_snapshots, start_snapshot_stream
+from pipwise.sources.sinks import append_bars, monthly_archive, read_archive
+from pipwise.streaming.snapshots import current_snapshots, latest_view, start_snapshot_stream
 
 
 def test_archive_verifies_and_overwrites_only_written_months(spark, data_dir, tmp_path):
     sf = os.path.join(data_dir, "sf0.01")
     d = jobs.deduped_bars(spark, sf).select("resolution", "symbol", "ts", "open", "high", "low", "close")
     root = str(tmp_path / "archive")
-    first = monthly_archive(spark, d, root).toPandas()
+    first = monthly_archive(spark, d, root, run=1).toPandas()
     assert first.verified.all() and first.rows.sum() == d.count()
     months = sorted(first.month.unique())
     one = d.filter(d.ts >= str(months[-1]))
-    again = monthly_archive(spark, one, root).toPandas()
-    assert again.verified.all()
-    total = spark.read.parquet(root).count()
-    assert total == d.count()
+    again = monthly_archive(spark, one, root, run=2).toPandas()
+    assert again.verified.all() and again.rows.sum() == one.count()
+    assert read_archive(spark, root).count() == d.count()
 
 
 def test_csv_export_holds_each_symbol_in_time_order(spark, data_dir):
@@ -64,8 +63,8 @@ def test_snapshot_stream_restart(spark, data_dir, tmp_path):
     ref = duck(sf).execute(f"SELECT con_id, date_trunc('hour', ts) AS bucket, ts, seq, bid, bid_size, ask, "
                            f"ask_size FROM ({QUOTES})").df()
     assert_same(got, ref, ["con_id", "seq"])
-    assert spark.read.parquet(f"{out}/latest_orders").count() == jobs.current_orders(spark, sf).count()
-    assert spark.read.parquet(f"{out}/latest_positions").count() == jobs.positions_now(spark, sf).count()
+    assert latest_view(spark, out, "latest_orders").count() == jobs.current_orders(spark, sf).count()
+    assert latest_view(spark, out, "latest_positions").count() == jobs.positions_now(spark, sf).count()
 
 
 @pytest.mark.parametrize("strict", [False, True])
