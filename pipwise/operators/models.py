@@ -365,8 +365,12 @@ def leaderboard(rows: DataFrame, spec: FeatureSpec, reg_params: Sequence[float]
     split = d.select("symbol", "ts", (F.col("pos") < F.floor(F.col("n_rows") * tts)).alias("_train"))
     r = rows.join(split, ["symbol", "ts"])
     out = []
+    train = r.filter("_train")
+    fits = train.filter(F.col("y_scaled").isNotNull()).limit(2).count() >= 2
     for run, reg in enumerate(reg_params):
-        m = fit_robust(r.filter("_train"), reg)
+        if not fits:
+            break
+        m = fit_robust(train, reg)
         pred = m.transform(design(r.filter(~F.col("_train"))))
         met = pred.agg(*evaluate(pred, spec.decision_threshold)).first()
         coefs = np.abs(m.coefficients.toArray())
