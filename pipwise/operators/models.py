@@ -22,6 +22,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from pipwise.operators import bars, features, indicators
 
 DEFAULT_HIDDEN = 512
+# Calendar flags appended to the features of the robust fits.
+CALENDAR_INPUTS = ["month_start", "month_end", "quarter_start", "quarter_end"]
 
 
 @dataclasses.dataclass
@@ -290,7 +292,7 @@ def design(rows: DataFrame) -> DataFrame:
     """MLlib design matrix: features plus calendar flags as one vector, label y_scaled."""
     from pyspark.ml.functions import array_to_vector
 
-    extra = F.array(*[F.col(c).cast("double") for c in ("month_start", "month_end", "quarter_start", "quarter_end")])
+    extra = F.array(*[F.col(c).cast("double") for c in CALENDAR_INPUTS])
     return rows.withColumn("fvec", array_to_vector(F.concat("features", extra))).withColumn("label", F.col("y_scaled"))
 
 
@@ -355,9 +357,10 @@ def walk_forward_evaluation(rows: DataFrame, spec: FeatureSpec, n_folds: int = 4
 
 
 def leaderboard(rows: DataFrame, spec: FeatureSpec, reg_params: Sequence[float] = (0.001, 0.01, 0.1),
-                top_k: int = 5, tts: float = 0.8) -> DataFrame:
+                top_k: int = 5, tts: float = 0.8, order: Sequence[str] | None = None) -> DataFrame:
     """Repeated fits (one per regularisation), ranked by test loss, with R squared, profit
-    and the largest absolute weights as feature importance."""
+    and the largest absolute weights as feature importance (named when ``order``, the
+    training column order, is given)."""
     spark = rows.sparkSession
     from pipwise.functions.sequence import ordered
 
@@ -375,10 +378,11 @@ def leaderboard(rows: DataFrame, spec: FeatureSpec, reg_params: Sequence[float]
         met = pred.agg(*evaluate(pred, spec.decision_threshold)).first()
         coefs = np.abs(m.coefficients.toArray())
         top = [int(i) for i in np.argsort(-coefs)[:top_k]]
-        out.append((run, float(reg), met.mae, met.r2, met.profit, int(met.trades or 0), top,
-                    [float(coefs[i]) for i in top]))
+        names = list(order or []) + CALENDAR_INPUTS
+        out.append((run, float(reg), met.mae, met.r2, met.profit, int(met.trades or 0),
+                    [names[i] if order and i < len(names) else str(i) for i in top], [float(coefs[i]) for i in top]))
     lb = spark.createDataFrame(out, "run int, reg_param double, mae double, r2 double, profit double, trades bigint, "
-                                    "top_feature_idx array<int>, top_abs_weight array<double>")
+                                    "top_features array<string>, top_abs_weight array<double>")
     from pyspark.sql import Window
 
     return lb.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mae").asc_nulls_last(), "run")))

@@ -567,7 +567,7 @@ def fold_evaluation(spark, folder):
 
 def fit_leaderboard(spark, folder):
     ts = _training(spark, folder)
-    return models.leaderboard(materialize(ts.rows), ts.spec)
+    return models.leaderboard(materialize(ts.rows), ts.spec, order=ts.order)
 
 
 def state_roundtrip(spark, folder):

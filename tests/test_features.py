@@ -142,3 +142,17 @@ def test_exact_quantile_matches_percentile(spark):
         ref = {r.g: r.p for r in df.groupBy("g").agg(F.percentile(F.abs("v"), q).alias("p")).collect()}
         for k, want in ref.items():
             assert abs(got[k] - want) <= 1e-12 * max(1.0, abs(want)), (q, k)
+
+
+def test_fx_session_edges(spark):
+    from pipwise.operators import bars
+
+    # Made-up bars around the Sunday re-open and the Friday close (New York winter time).
+    times = [dt.datetime(2024, 1, 7, 19, tzinfo=UTC), dt.datetime(2024, 1, 7, 20, tzinfo=UTC),
+             dt.datetime(2024, 1, 5, 22, tzinfo=UTC), dt.datetime(2024, 1, 5, 23, tzinfo=UTC),
+             dt.datetime(2024, 7, 5, 21, tzinfo=UTC), dt.datetime(2024, 7, 5, 22, tzinfo=UTC)]
+    df = spark.createDataFrame(pd.DataFrame({"symbol": "S", "ts": times, "open": 1.0, "high": 1.0, "low": 1.0,
+                                             "close": 1.0}))
+    kept = sorted(r.ts for r in bars.fx_session_filter(df).collect())
+    assert kept == sorted([pd.Timestamp("2024-01-07 20:00"), pd.Timestamp("2024-01-05 22:00"),
+                           pd.Timestamp("2024-07-05 21:00")])
