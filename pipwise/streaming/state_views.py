@@ -111,3 +111,55 @@ def start_order_stream(spark: SparkSession, source_dir: str, file_glob: str, out
     cur = e.groupBy("order_id").applyInPandasWithState(_order_state, ORDER_OUT, state_schema, "update",
                                                        GroupStateTimeout.NoTimeout)
     return _versioned_sink(cur, out)
+
+
+TIMELINE_OUT = ("order_id long, size long, status_times map<string,timestamp>, sent_ts timestamp, "
+                "filled_ts timestamp, late boolean")
+TIMELINE_STATE = "statuses array<string>, times array<timestamp>, size long, first_ts timestamp, first_seq long"
+
+
+def _timeline_state(timeout_seconds: int):
+    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            statuses, times, size, first_ts, first_seq = state.get
+            first = dict(zip(statuses, [pd.Timestamp(t) for t in times]))
+        else:
+            first, size, first_ts, first_seq = {}, None, None, None
+        timed_out = state.hasTimedOut
+        if not timed_out:
+            for b in batches:
+                for r in b.itertuples(index=False):
+                    st = str(r.status).strip().upper()
+                    ts = pd.Timestamp(r.ts)
+                    if st not in first or ts < first[st]:
+                        first[st] = ts
+                    if first_ts is None or (ts, r.seq) < (pd.Timestamp(first_ts), first_seq):
+                        first_ts, first_seq = ts, r.seq
+                        act = str(r.action).strip().upper()
+                        size = -int(r.total_qty) if act == "SELL" else int(r.total_qty)
+        sent = first.get("SENT", pd.Timestamp(first_ts) if first_ts is not None else None)
+        filled = first.get("FILLED")
+        deadline = sent + pd.Timedelta(seconds=timeout_seconds) if sent is not None else None
+        late = filled is None or (filled - sent).total_seconds() > timeout_seconds
+        state.update((list(first.keys()), [t.to_pydatetime() for t in first.values()], size,
+                      pd.Timestamp(first_ts).to_pydatetime(), int(first_seq)))
+        if filled is None and deadline is not None and not timed_out:
+            ms = int(deadline.timestamp() * 1000)
+            if ms > state.getCurrentWatermarkMs():
+                state.setTimeoutTimestamp(ms)
+        yield pd.DataFrame([{"order_id": key[0], "size": size,
+                             "status_times": {k: v.to_pydatetime() for k, v in first.items()},
+                             "sent_ts": sent, "filled_ts": filled, "late": bool(late)}])
+
+    return run
+
+
+def start_timeline_stream(spark: SparkSession, source_dir: str, file_glob: str, out: str,
+                          timeout_seconds: int = 90, lateness: str = "10 minutes"):
+    """Status times per order as keyed state. An unfilled order is re-emitted as late when
+    the event-time watermark passes its deadline (sent time plus ``timeout_seconds``),
+    without waiting for more of its messages."""
+    e = _stream(spark, "order_events", source_dir, file_glob).withWatermark("ts", lateness)
+    cur = e.groupBy("order_id").applyInPandasWithState(
+        _timeline_state(timeout_seconds), TIMELINE_OUT, TIMELINE_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    return _versioned_sink(cur, out)

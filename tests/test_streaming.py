@@ -75,3 +75,18 @@ def test_state_views_reach_batch_state(spark, data_dir, tmp_path):
         .select("con_id", *[F.col(f"s.{c}").alias(c) for c in cols])
     got = sv.latest_versions(spark, out, ["con_id"]).select("con_id", *cols).toPandas()
     assert_same(got, final.toPandas(), ["con_id"])
+
+
+def test_timeline_stream_with_event_time_timeout(spark, data_dir, tmp_path):
+    from pipwise.streaming import state_views as sv
+
+    sf = os.path.join(data_dir, "sf0.01")
+    _split_table(data_dir, "order_events", 3, str(tmp_path / "order_events"))
+    out = str(tmp_path / "timeline")
+    sv.start_timeline_stream(spark, str(tmp_path / "order_events"), "part*.parquet", out).awaitTermination()
+    cols = ["order_id", "size", "status_times", "sent_ts", "filled_ts", "late"]
+    got = sv.latest_versions(spark, out, ["order_id"]).select(*cols).toPandas()
+    ref = jobs.order_times(spark, sf).toPandas()
+    for df in (got, ref):
+        df["status_times"] = df.status_times.map(lambda m: sorted(m.items()) if m is not None else None)
+    assert_same(got, ref, ["order_id"])
