@@ -170,3 +170,24 @@ def start_bar_stream(spark: SparkSession, source_dir: str, file_glob: str, sec_t
 def bars_in_one_batch(ticks: DataFrame, sec_types: DataFrame) -> DataFrame:
     """The same bars computed in one batch over the whole log (the stream's target)."""
     return midpoint_bars(quote_observations(dedupe_messages(ticks), sec_types))
+
+
+def start_print_bar_stream(spark: SparkSession, source_dir: str, file_glob: str, out: str,
+                           lateness: str = "10 minutes", size: str = "1 hour", files_per_batch: int = 1):
+    """Hour bars of trade prints closed by the watermark: a tumbling-window aggregation in
+    append mode into a checkpointed Parquet sink. Re-sent messages are dropped within the
+    watermark; a bar is written once the watermark passes its end, and prints later than
+    ``lateness`` are left to the batch repair (:func:`pipwise.operators.bars.gap_backfill`)."""
+    from pipwise.operators.market import trade_tape
+
+    ticks = spark.readStream.schema(SCHEMAS["tick_messages"]).option("pathGlobFilter", file_glob) \
+        .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    ticks = ticks.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["con_id", "ts", "field", "text"])
+    tape = trade_tape(ticks)
+    order = F.struct("ts", "seq")
+    g = tape.groupBy("con_id", F.window("ts", size).alias("w")).agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"), F.count(F.lit(1)).alias("prints"))
+    bars = g.select("con_id", F.col("w.start").alias("ts"), "open", "high", "low", "close", "prints")
+    return bars.writeStream.outputMode("append").format("parquet").option("path", f"{out}/bars") \
+        .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()

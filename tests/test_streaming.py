@@ -90,3 +90,22 @@ def test_timeline_stream_with_event_time_timeout(spark, data_dir, tmp_path):
     for df in (got, ref):
         df["status_times"] = df.status_times.map(lambda m: sorted(m.items()) if m is not None else None)
     assert_same(got, ref, ["order_id"])
+
+
+def test_print_bars_close_on_the_watermark(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pipwise.operators import market
+    from pipwise.streaming.bars import start_print_bar_stream
+
+    sf = os.path.join(data_dir, "sf0.01")
+    _split_table(data_dir, "tick_messages", 5, str(tmp_path / "ticks"))
+    out = str(tmp_path / "prints")
+    start_print_bar_stream(spark, str(tmp_path / "ticks"), "part*.parquet", out).awaitTermination()
+    got = spark.read.parquet(f"{out}/bars")
+    tape = market.trade_tape(jobs._ticks(spark, sf).dropDuplicates(["con_id", "ts", "field", "text"]))
+    counts = tape.groupBy("con_id", F.date_trunc("hour", "ts").alias("ts")).agg(F.count(F.lit(1)).alias("prints"))
+    ref = market.hourly_print_bars(tape).join(counts, ["con_id", "ts"])
+    closed = ref.join(got.select("con_id", "ts"), ["con_id", "ts"]).select(*got.columns)
+    assert got.count() > 0 and got.count() <= ref.count()
+    assert_same(got.toPandas(), closed.toPandas(), ["con_id", "ts"])
