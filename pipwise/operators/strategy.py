@@ -93,20 +93,26 @@ def threshold_sweep(bt: DataFrame, lower: float = 1.0, upper: float = 5.0, n_che
 
     # Correct the estimate by the exact test used in the definition.
     j0 = F.greatest(F.lit(-1), guess)
+
     def clears(j: Column) -> Column:
         return (j >= 0) & (j < n_checks) & ~(F.abs(e) < t_of(j) * F.lit(PIP))
 
     j1 = F.when(clears(j0 + 1), j0 + 1).when(clears(j0), j0).otherwise(j0 - 1)
     gain = a * F.signum(e)
-    aggs = [F.count(F.lit(1)).alias("_cnt"), F.sum(gain).alias("_gain")]
+    trades = F.col("_j") >= 0
+    aggs = [F.count_if(trades).alias("_cnt"), F.sum(F.when(trades, gain)).alias("_gain"),
+            F.count(F.lit(1)).alias("_rows"), F.sum(e).alias("_s1"), F.sum(e * e).alias("_s2")]
     for k, s in enumerate(slips):
         cost = F.lit(PIP) * (F.lit(BASE_COST_PIPS) + F.lit(float(s)))
-        aggs.append(F.count_if(gain - cost == 0).alias(f"_zero{k}"))
-    per = bt.withColumn("_j", j1).filter(F.col("_j") >= 0).groupBy("symbol", "_j").agg(*aggs)
-    sd = bt.groupBy("symbol").agg(F.stddev_samp("expected").alias("expected_sd"))
-    grid = bt.select("symbol").distinct().crossJoin(
+        aggs.append(F.count_if(trades & (gain - cost == 0)).alias(f"_zero{k}"))
+    # One pass over the rows: a few sums per (symbol, largest threshold index cleared).
+    per = bt.withColumn("_j", j1).groupBy("symbol", "_j").agg(*aggs)
+    n, s1, s2 = F.sum("_rows"), F.sum("_s1"), F.sum("_s2")
+    sd = per.groupBy("symbol").agg(F.sqrt(F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1))).alias("expected_sd"))
+    grid = per.select("symbol").distinct().crossJoin(
         F.broadcast(bt.sparkSession.range(n_checks).select(F.col("id").cast("int").alias("_j"))))
-    full = grid.join(per, ["symbol", "_j"], "left").na.fill(0, ["_cnt", "_gain"] + [f"_zero{k}" for k in range(len(slips))])
+    full = grid.join(per.filter(F.col("_j") >= 0), ["symbol", "_j"], "left") \
+        .na.fill(0, ["_cnt", "_gain"] + [f"_zero{k}" for k in range(len(slips))])
     w = Window.partitionBy("symbol").orderBy(F.col("_j").desc()).rowsBetween(Window.unboundedPreceding, 0)
     full = full.select("symbol", "_j", F.sum("_cnt").over(w).alias("_n"), F.sum("_gain").over(w).alias("_g"),
                        *[F.sum(f"_zero{k}").over(w).alias(f"_z{k}") for k in range(len(slips))])
