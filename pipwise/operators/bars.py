@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipwise.functions.exprs import OVERFLOW, parse_price
-from pipwise.functions.sequence import carry_last, month_bucket, ordered, windowed
+from pipwise.functions.sequence import ordered, windowed
 
 PRICES = ["open", "high", "low", "close"]
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -183,29 +183,39 @@ def hour_grid(spans: DataFrame, keys: tuple[str, ...] = ("symbol",), first: str
     return hours
 
 
+def _gap_hours(hb: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Each bar with the hours since the previous bar of its symbol (the previous bar's
+    hour excluded, its own included), carrying both bars' times and prices.
+
+    One lag pass over the sequenced bars and an explode per gap; every hour of a
+    symbol's span from first to last bar appears exactly once.
+    """
+    d = ordered(hb.select(*keys, "ts", *PRICES), keys)
+    lags = {"_pts": F.lag("ts", 1)} | {f"_p_{p}": F.lag(p, 1) for p in PRICES}
+    d = windowed(d, keys, lambda w: {k: v.over(w) for k, v in lags.items()}, halo=1)
+    start = F.coalesce(F.col("_pts") + F.expr("INTERVAL 1 HOUR"), F.col("ts"))
+    return d.select(*keys, "ts", *PRICES, *lags.keys(),
+                    F.explode(F.sequence(start, F.col("ts"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+
+
 def grid_asfreq(hb: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Each symbol's bars on a complete hourly grid from its first to its last bar; gaps hold nulls."""
-    spans = hb.groupBy(*keys).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    grid = hour_grid(spans, keys)
-    bars = hb.select(*keys, "ts", *PRICES, F.lit(True).alias("filled"))
-    out = grid.join(bars, [*keys, "ts"], "left")
-    return out.select(*keys, "ts", *PRICES, F.coalesce("filled", F.lit(False)).alias("filled"))
+    g = _gap_hours(hb, keys)
+    filled = F.col("hour") == F.col("ts")
+    return g.select(*keys, F.col("hour").alias("ts"),
+                    *[F.when(filled, F.col(p)).alias(p) for p in PRICES], filled.alias("filled"))
 
 
 def grid_nearest(hb: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Complete hourly grid per symbol, each hour copying the nearest stored bar
     (the later one on a tie, future bars included); ``source_ts`` names it."""
-    g = grid_asfreq(hb, keys)
-    src = F.when(F.col("filled"), F.col("ts"))
-    g = carry_last(g, keys, ["ts"], month_bucket("ts"), {"_prev": src})
-    g = carry_last(g, keys, ["ts"], month_bucket("ts"), {"_next": src}, descending=True)
-    dprev = F.unix_micros("ts") - F.unix_micros("_prev")
-    dnext = F.unix_micros("_next") - F.unix_micros("ts")
-    pick = F.when(F.col("_prev").isNull(), F.col("_next")).when(F.col("_next").isNull(), F.col("_prev")) \
-        .when(dnext <= dprev, F.col("_next")).otherwise(F.col("_prev"))
-    g = g.select(*keys, "ts", pick.alias("source_ts"))
-    src_bars = hb.select(*keys, F.col("ts").alias("source_ts"), *PRICES)
-    return g.join(src_bars, [*keys, "source_ts"], "left").select(*keys, "ts", *PRICES, "source_ts")
+    g = _gap_hours(hb, keys)
+    to_next = F.unix_micros("ts") - F.unix_micros("hour")
+    to_prev = F.unix_micros("hour") - F.unix_micros("_pts")
+    later = F.col("_pts").isNull() | (to_next <= to_prev)
+    return g.select(*keys, F.col("hour").alias("ts"),
+                    *[F.when(later, F.col(p)).otherwise(F.col(f"_p_{p}")).alias(p) for p in PRICES],
+                    F.when(later, F.col("ts")).otherwise(F.col("_pts")).alias("source_ts"))
 
 
 def intrabar_stats(mb: DataFrame) -> DataFrame:
