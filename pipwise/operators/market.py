@@ -52,8 +52,9 @@ def trade_tape(ticks: DataFrame) -> DataFrame:
 
 
 def _sec_types(instruments: DataFrame) -> DataFrame:
-    """con_id -> upper-cased security type. A dimension table of fixed size, broadcast."""
-    return F.broadcast(instruments.select("con_id", F.upper(F.trim("sec_type")).alias("_sec")))
+    """con_id -> upper-cased security type. Joins to it are left to adaptive execution,
+    which broadcasts it after measuring its size and falls back to a sort-merge join."""
+    return instruments.select("con_id", F.upper(F.trim("sec_type")).alias("_sec"))
 
 
 def _quote_updates(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def _latest(value: Column, cond: Column) -> Column:
 
 def option_stats(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Latest implied volatility, open interest and option volume per option contract."""
-    opts = F.broadcast(instruments.filter(F.upper(F.trim("sec_type")) == "OPT")
+    opts = (instruments.filter(F.upper(F.trim("sec_type")) == "OPT")
                        .select("con_id", F.upper(F.trim("option_right")).alias("_right")))
     t = ticks.filter(F.col("field").isin(24, 22, 27, 28, 29, 30, VOLUME)).join(opts, "con_id")
     ok = F.col("value").isNotNull() & (F.col("value") >= 0)

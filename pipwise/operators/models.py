@@ -142,7 +142,7 @@ def frozen_rows(spark: SparkSession, hb: DataFrame, mb: DataFrame, spec: Feature
     complete hour's features in training column order, with calendar codes."""
     recent = bars.latest_bars(_restrict(hb, spec.symbols), lookback).drop("rank")
     lo = recent.groupBy("symbol").agg(F.min("ts").alias("_lo"))
-    mb_recent = mb.join(F.broadcast(lo), "symbol").filter(F.col("ts") >= F.col("_lo")).drop("_lo")
+    mb_recent = mb.join(lo, "symbol").filter(F.col("ts") >= F.col("_lo")).drop("_lo")
     eh, feats = signed_log_features(recent, mb_recent, spec, stage)
     vec = assemble(spark, scale_features(stage(feats), scales, spec), order).filter("complete")
     return vec.join(time_codes(eh), "ts")

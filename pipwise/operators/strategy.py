@@ -169,7 +169,7 @@ def signal_to_trades(signals: DataFrame, sizes: DataFrame) -> DataFrame:
                    {"_state": F.when(F.col("signal").isin("BUY", "SELL"), F.col("signal"))})
     d = ordered(s)
     d = windowed(d, ["symbol"], lambda w: {"_prev": F.lag("_state", 1).over(w)}, halo=1)
-    size_tab = F.broadcast(sizes.select("symbol", F.col("position_size").alias("_size")))
+    size_tab = sizes.select("symbol", F.col("position_size").alias("_size"))
     d = d.join(size_tab, "symbol", "left").withColumn("_size", F.coalesce("_size", F.lit(DEFAULT_POSITION)))
     sig, prev, size = F.col("signal"), F.col("_prev"), F.col("_size")
     sgn = F.when(sig == "BUY", F.lit(1)).otherwise(F.lit(-1))

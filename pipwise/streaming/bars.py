@@ -34,7 +34,7 @@ def quote_observations(msgs: DataFrame, sec_types: DataFrame, carry_in: DataFram
     ``carry_in`` optionally gives each instrument's bid and ask in force before ``msgs``
     (columns ``con_id, in_bid, in_ask``).
     """
-    m = msgs.join(F.broadcast(sec_types), "con_id", "left")
+    m = msgs.join(sec_types, "con_id", "left")
     side_ok = F.coalesce(F.col("can_auto_execute"), F.lit(False)) | (F.col("_sec") == "OPT")
     ok = F.col("value").isNotNull() & (F.col("value") > 0) & side_ok
     m = m.withColumn("_b", F.when((F.col("field") == BID) & ok, F.col("value"))) \
@@ -80,11 +80,11 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
         return
     lo = touched.agg(F.min("h0")).first()[0]
     hist = stored_messages(spark, store, lo)
-    recent = hist.join(F.broadcast(touched), "con_id").filter(F.col("ts") >= F.col("h0"))
+    recent = hist.join(touched, "con_id").filter(F.col("ts") >= F.col("h0"))
     recent = dedupe_messages(recent.drop("h0"))
     carry = None
     if path_exists(spark, states):
-        st = spark.read.parquet(states).join(F.broadcast(touched), "con_id").filter(F.col("hour") < F.col("h0"))
+        st = spark.read.parquet(states).join(touched, "con_id").filter(F.col("hour") < F.col("h0"))
         latest = st.groupBy("con_id", "hour").agg(F.max_by(F.struct("last_bid", "last_ask"), "version").alias("_s"))
         carry = latest.groupBy("con_id").agg(
             F.max_by(F.col("_s.last_bid"), F.when(F.col("_s.last_bid").isNotNull(), F.col("hour"))).alias("in_bid"),
@@ -93,7 +93,7 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
     bars = midpoint_bars(obs).withColumn("version", F.lit(batch_id))
     write_once(bars, f"{bar_table}/version={batch_id}")
     side_ok = F.coalesce(F.col("can_auto_execute"), F.lit(False)) | (F.col("_sec") == "OPT")
-    acc = recent.join(F.broadcast(sec_types), "con_id", "left") \
+    acc = recent.join(sec_types, "con_id", "left") \
         .filter(F.col("value").isNotNull() & (F.col("value") > 0) & side_ok & F.col("field").isin(BID, ASK))
     order = F.struct("ts", "seq")
     hour_state = acc.groupBy("con_id", F.date_trunc("hour", "ts").alias("hour")).agg(

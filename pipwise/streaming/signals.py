@@ -33,7 +33,7 @@ class SignalModel:
 
 def live_symbol_bars(spark: SparkSession, live: DataFrame, con_symbols: DataFrame, resolution: str) -> DataFrame:
     """Live midpoint bars of one resolution, keyed by symbol instead of instrument."""
-    b = live.filter(F.col("resolution") == resolution).join(F.broadcast(con_symbols), "con_id")
+    b = live.filter(F.col("resolution") == resolution).join(con_symbols, "con_id")
     return b.select("symbol", "ts", "open", "high", "low", "close")
 
 

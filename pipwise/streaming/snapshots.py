@@ -27,7 +27,7 @@ CODES = {"bid": BID, "bid_size": BID_SIZE, "ask": ASK, "ask_size": ASK_SIZE}
 
 
 def _accepted(msgs: DataFrame, sec_types: DataFrame) -> DataFrame:
-    m = msgs.join(F.broadcast(sec_types), "con_id", "left")
+    m = msgs.join(sec_types, "con_id", "left")
     v, f = F.col("value"), F.col("field")
     ok = v.isNotNull() & (v >= 0)
     side_ok = F.coalesce(F.col("can_auto_execute"), F.lit(False)) | (F.col("_sec") == "OPT")
@@ -76,11 +76,11 @@ def _batch(batch_id: int, batch: DataFrame, out: str, sec_types: DataFrame, orde
     if not touched.isEmpty():
         lo = touched.agg(F.min("h0")).first()[0]
         hist = stored_messages(spark, store, lo)
-        recent = hist.filter(F.col("field").isin(QUOTE_FIELDS)).join(F.broadcast(touched), "con_id") \
+        recent = hist.filter(F.col("field").isin(QUOTE_FIELDS)).join(touched, "con_id") \
             .filter(F.col("ts") >= F.col("h0")).drop("h0")
         carry = None
         if path_exists(spark, states):
-            st = spark.read.parquet(states).join(F.broadcast(touched), "con_id").filter(F.col("hour") < F.col("h0"))
+            st = spark.read.parquet(states).join(touched, "con_id").filter(F.col("hour") < F.col("h0"))
             latest = st.groupBy("con_id", "hour").agg(F.max_by(F.struct(*QUOTE), "version").alias("_s"))
             carry = latest.groupBy("con_id").agg(
                 *[F.max_by(F.col(f"_s.{q}"), F.when(F.col(f"_s.{q}").isNotNull(), F.col("hour"))).alias(f"in_{q}")

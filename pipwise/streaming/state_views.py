@@ -51,7 +51,7 @@ def start_depth_stream(spark: SparkSession, source_dir: str, file_glob: str, out
 
 def start_book_stream(spark: SparkSession, source_dir: str, file_glob: str, sec_types: DataFrame, out: str):
     """Latest accepted bid, ask, last, sizes, volume and last-trade time per instrument."""
-    t = _stream(spark, "tick_messages", source_dir, file_glob).join(F.broadcast(sec_types), "con_id", "left")
+    t = _stream(spark, "tick_messages", source_dir, file_glob).join(sec_types, "con_id", "left")
     v, f = F.col("value"), F.col("field")
     ok = v.isNotNull() & (v >= 0)
     side_ok = F.coalesce(F.col("can_auto_execute"), F.lit(False)) | (F.col("_sec") == "OPT")
