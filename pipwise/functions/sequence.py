@@ -198,9 +198,10 @@ def _chain_blocks(summ: DataFrame, keys: list[str], chained: list[tuple[int, flo
 
 
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-               cols: dict[str, Column], descending: bool = False) -> DataFrame:
+               cols: dict[str, Column], descending: bool = False, previous: bool = False) -> DataFrame:
     """For each ``out -> value`` in ``cols``, add ``out``: the last non-null ``value``
     up to and including this row along ``order`` (the next one when ``descending``).
+    With ``previous``, also add ``prev_{out}``: the same fill as of the previous row.
 
     Rows are filled inside (key, bucket) partitions; a bucket's starting value
     is the last non-null value of earlier buckets, read from a one-row-per-bucket
@@ -221,6 +222,11 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     d = d.join(summ.select(*keys, "_cb", *[f"_cp_{o}" for o in cols]), [*keys, "_cb"])
     d = d.withColumns({out: F.coalesce(F.last(f"_cv_{out}", ignorenulls=True).over(w), F.col(f"_cp_{out}"))
                        for out in cols})
+    if previous:
+        wo = Window.partitionBy(*keys, "_cb").orderBy(*ocols)
+        first = F.row_number().over(wo) == 1
+        d = d.withColumns({f"prev_{out}": F.when(first, F.col(f"_cp_{out}")).otherwise(F.lag(out, 1).over(wo))
+                           for out in cols})
     return d.drop("_cb", *[f"_cv_{o}" for o in cols], *[f"_cp_{o}" for o in cols])
 
 

@@ -2,8 +2,9 @@
 
 Tick tables are the largest and most skewed (one instrument can carry a large
 share of all messages). Every "latest value so far" is a bucketed carried fill
-(:func:`carry_last`), and every "previous row" comparison goes through the
-sequenced layout, so no instrument's message history is processed by one task.
+(:func:`carry_last`); comparisons with the previous message read the same fill as
+of that message, so no instrument's message history is processed by one task and
+the messages are shuffled once.
 Final-state views are aggregates with map-side partial results.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipwise.functions.sequence import carry_last, micros_bucket, ordered, windowed
+from pipwise.functions.sequence import carry_last, micros_bucket
 
 # Tick fields by code.
 BID_SIZE, BID, ASK, ASK_SIZE, LAST, LAST_SIZE, VOLUME = 0, 1, 2, 3, 4, 5, 8
@@ -81,11 +82,14 @@ def _quote_updates(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 BOOK_COLS = ["bid", "ask", "last", "bid_size", "ask_size", "last_size", "volume", "last_trade_ts"]
 
 
-def book_state(ticks: DataFrame, instruments: DataFrame, fields: list[int] | None = None) -> DataFrame:
-    """Every message of ``fields`` with each book column's latest accepted value up to it."""
+def book_state(ticks: DataFrame, instruments: DataFrame, fields: list[int] | None = None,
+               previous: bool = False) -> DataFrame:
+    """Every message of ``fields`` with each book column's latest accepted value up to it
+    (and, with ``previous``, as of the message before it: ``prev_<column>``)."""
     fields = QUOTE_FIELDS if fields is None else fields
     u = _quote_updates(ticks.filter(F.col("field").isin(fields)), instruments)
-    filled = carry_last(u, ["con_id"], ["ts", "seq"], tick_bucket(), {c: F.col(f"_{c}") for c in BOOK_COLS})
+    filled = carry_last(u, ["con_id"], ["ts", "seq"], tick_bucket(), {c: F.col(f"_{c}") for c in BOOK_COLS},
+                        previous=previous)
     return filled.drop(*[f"_{c}" for c in BOOK_COLS])
 
 
@@ -97,41 +101,36 @@ def top_of_book(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 QUOTE = ["bid", "bid_size", "ask", "ask_size"]
 
 
-def _differs(cols: list[str], w: Window) -> Column:
+def _changed(cols: list[str]) -> Column:
     cond = F.lit(False)
     for c in cols:
-        cond = cond | ~F.col(c).eqNullSafe(F.lag(c, 1).over(w))
+        cond = cond | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
     return cond
 
 
-def quote_changes(book: DataFrame) -> DataFrame:
-    """Book rows where bid, ask or either size changed (null-safely) from the previous row."""
-    d = ordered(book.select("con_id", "ts", "seq", *QUOTE), ["con_id"], ["ts", "seq"], tick_bucket())
-
-    def emit(w):
-        any_val = F.lit(False)
-        for c in QUOTE:
-            any_val = any_val | F.col(c).isNotNull()
-        return {"_emit": F.when(F.col("pos") == 0, any_val).otherwise(_differs(QUOTE, w))}
-
-    out = windowed(d, ["con_id"], emit, halo=1)
-    return out.filter("_emit").select("con_id", "ts", "seq", "bid", "bid_size", "ask", "ask_size")
-
-
-def side_ticks(changes: DataFrame) -> DataFrame:
-    """One row per changed side of each quote change; the first change of an instrument gives both."""
-    d = ordered(changes, ["con_id"], ["ts", "seq"], tick_bucket())
-
-    def sides(w):
-        first = F.col("pos") == 0
-        return {"_b": first | _differs(["bid", "bid_size"], w), "_a": first | _differs(["ask", "ask_size"], w)}
-
-    d = windowed(d, ["con_id"], sides, halo=1)
-    legs = F.array(F.when(F.col("_b"), F.struct(F.lit("Bid").alias("side"), F.col("bid").alias("price"),
-                                                F.col("bid_size").alias("size"))),
-                   F.when(F.col("_a"), F.struct(F.lit("Ask").alias("side"), F.col("ask").alias("price"),
-                                                F.col("ask_size").alias("size"))))
-    out = d.select("con_id", "ts", "seq", F.explode(F.filter(legs, lambda x: x.isNotNull())).alias("_s"))
+def quote_changes(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Book messages after which bid, ask or either size differs (null-safely) from the book
+    after the previous message; the first message of an instrument counts when any of the
+    four is set. The previous book comes from the same carried fill, so no second pass
+    over the messages is needed."""
+    b = book_state(ticks, instruments, previous=True)
+    return b.filter(_changed(QUOTE)).select("con_id", "ts", "seq", *QUOTE)
+
+
+def side_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One row per changed side of each quote change; the first change of an instrument gives
+    both. The quote only changes at quote-change rows, so the previous quote change holds
+    the book as of the previous message."""
+    b = book_state(ticks, instruments, previous=True).filter(_changed(QUOTE))
+    none_before = F.lit(True)
+    for c in QUOTE:
+        none_before = none_before & F.col(f"prev_{c}").isNull()
+    bid, ask = none_before | _changed(["bid", "bid_size"]), none_before | _changed(["ask", "ask_size"])
+    legs = F.array(F.when(bid, F.struct(F.lit("Bid").alias("side"), F.col("bid").alias("price"),
+                                        F.col("bid_size").alias("size"))),
+                   F.when(ask, F.struct(F.lit("Ask").alias("side"), F.col("ask").alias("price"),
+                                        F.col("ask_size").alias("size"))))
+    out = b.select("con_id", "ts", "seq", F.explode(F.filter(legs, lambda x: x.isNotNull())).alias("_s"))
     return out.select("con_id", "ts", "seq", "_s.side", "_s.price", "_s.size")
 
 

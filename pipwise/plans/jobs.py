@@ -378,11 +378,11 @@ def book_after_each_message(spark, folder):
 
 
 def quote_snapshots(spark, folder):
-    return market.quote_changes(market.top_of_book(_ticks(spark, folder), _instruments(spark, folder)))
+    return market.quote_changes(_ticks(spark, folder), _instruments(spark, folder))
 
 
 def quote_sides(spark, folder):
-    return market.side_ticks(quote_snapshots(spark, folder))
+    return market.side_ticks(_ticks(spark, folder), _instruments(spark, folder))
 
 
 def hourly_spreads(spark, folder):

@@ -26,7 +26,7 @@ def test_positions_scans_fills_and_halo(spark):
     a = 1 - 2 / 13
     d = sq.linear_scan(d, ["k"], [("num", F.col("x"), a), ("den", F.when(F.col("x").isNotNull(), 1.0), a),
                                   ("cs", F.col("x"), 1.0), ("slow", F.col("x"), 0.9999)])
-    d = sq.carry_last(d, ["k"], ["t"], F.floor(F.col("t") / 50), {"ff": F.col("x")})
+    d = sq.carry_last(d, ["k"], ["t"], F.floor(F.col("t") / 50), {"ff": F.col("x")}, previous=True)
     d = sq.carry_last(d, ["k"], ["t"], F.floor(F.col("t") / 50), {"bf": F.col("x")}, descending=True)
     d = sq.windowed(d, ["k"], lambda w: {"m10": F.avg("x").over(w.rowsBetween(-9, 0))}, halo=20, block_rows=256)
     got = d.toPandas()
@@ -44,6 +44,8 @@ def test_positions_scans_fills_and_halo(spark):
             slow.append(s)
         assert np.allclose(g.slow.to_numpy(), slow)
         assert np.allclose(g.ff.to_numpy(), src.x.ffill().to_numpy(), equal_nan=True)
+        assert np.allclose(g.prev_ff.to_numpy(dtype=float), src.x.ffill().shift(1).to_numpy(dtype=float),
+                           equal_nan=True)
         assert np.allclose(g.bf.to_numpy(), src.x.bfill().to_numpy(), equal_nan=True)
         assert np.allclose(g.m10.to_numpy(), src.x.rolling(10, min_periods=1).mean().to_numpy(), equal_nan=True)
 
