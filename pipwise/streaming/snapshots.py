@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.functions.sequence import carry_last, ordered, windowed
+from pipwise.functions.sequence import carry_last
 from pipwise.operators import orders
 from pipwise.operators.market import ASK, ASK_SIZE, BID, BID_SIZE, QUOTE_FIELDS, tick_bucket
 from pipwise.sources.tables import SCHEMAS
@@ -41,29 +41,19 @@ def _accepted(msgs: DataFrame, sec_types: DataFrame) -> DataFrame:
 
 
 def snapshots_from(msgs: DataFrame, sec_types: DataFrame, carry_in: DataFrame | None) -> DataFrame:
-    """Quote changes over ``msgs`` (book-field messages), given the quote in force before them."""
+    """Quote changes over ``msgs`` (book-field messages), given the quote in force before them
+    (``con_id, in_bid, in_bid_size, in_ask, in_ask_size``). The carried fill also yields the
+    quote as of the previous message, so one pass over the messages suffices."""
     u = _accepted(msgs, sec_types)
-    u = carry_last(u, ["con_id"], ["ts", "seq"], tick_bucket(), {q: F.col(f"_{q}") for q in QUOTE})
+    u = carry_last(u, ["con_id"], ["ts", "seq"], tick_bucket(), {q: F.col(f"_{q}") for q in QUOTE}, previous=True)
     if carry_in is not None:
         u = u.join(carry_in, "con_id", "left")
-        for q in QUOTE:
-            u = u.withColumn(q, F.coalesce(q, f"in_{q}"))
-    else:
-        for q in QUOTE:
-            u = u.withColumn(f"in_{q}", F.lit(None).cast("double"))
-    d = ordered(u.select("con_id", "ts", "seq", *QUOTE, *[f"in_{q}" for q in QUOTE]), ["con_id"], ["ts", "seq"],
-                tick_bucket())
-
-    def emit(w):
-        prev = {q: F.when(F.col("pos") == 0, F.col(f"in_{q}")).otherwise(F.lag(q, 1).over(w)) for q in QUOTE}
-        cond = F.lit(False)
-        for q in QUOTE:
-            cond = cond | ~F.col(q).eqNullSafe(prev[q])
-        return {"_emit": cond}
-
-    out = windowed(d, ["con_id"], emit, halo=1).filter("_emit")
-    return out.select("con_id", F.date_trunc("hour", "ts").alias("bucket"), "ts", "seq", "bid", "bid_size", "ask",
-                      "ask_size")
+        u = u.withColumns({**{q: F.coalesce(q, f"in_{q}") for q in QUOTE},
+                           **{f"prev_{q}": F.coalesce(f"prev_{q}", f"in_{q}") for q in QUOTE}})
+    changed = F.lit(False)
+    for q in QUOTE:
+        changed = changed | ~F.col(q).eqNullSafe(F.col(f"prev_{q}"))
+    return u.filter(changed).select("con_id", F.date_trunc("hour", "ts").alias("bucket"), "ts", "seq", *QUOTE)
 
 
 def _batch(batch_id: int, batch: DataFrame, out: str, sec_types: DataFrame, order_events: DataFrame | None,
