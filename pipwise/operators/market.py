@@ -33,15 +33,15 @@ def _num(c: Column) -> Column:
     return F.trim(c).try_cast("double")
 
 
-def trade_tape(ticks: DataFrame) -> DataFrame:
-    """Decode field-48 prints ``price;size;epoch_ms;volume;wap;single`` into typed rows.
-
-    Rows without six parts, or whose first five parts are not all numbers, are dropped.
-    """
+def decode_prints(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Decode field-48 ``text`` (``price;size;epoch_ms;volume;wap;single``) of ``rows`` into
+    typed columns; rows without six parts, or whose first five parts are not all
+    numbers, are dropped. ``keep`` lists extra columns carried along."""
+    keep = keep or []
     parts = F.split(F.col("text"), ";")
-    p = ticks.filter(F.col("field") == TRADE_PRINT).select("seq", "con_id", "ts", parts.alias("_p"))
+    p = rows.filter(F.col("field") == TRADE_PRINT).select("seq", "con_id", "ts", *keep, parts.alias("_p"))
     vals = {name: _num(F.col("_p")[i]) for i, name in enumerate(["price", "size", "_ms", "volume", "wap"])}
-    p = p.select("seq", "con_id", "ts", "_p", *[v.alias(k) for k, v in vals.items()])
+    p = p.select("seq", "con_id", "ts", *keep, "_p", *[v.alias(k) for k, v in vals.items()])
     ok = (F.size("_p") == 6)
     for k in vals:
         ok = ok & F.col(k).isNotNull()
@@ -49,7 +49,12 @@ def trade_tape(ticks: DataFrame) -> DataFrame:
     print_ts = F.timestamp_micros(F.round(F.col("_ms") * 1000).cast("long"))
     single = F.lower(F.trim(F.col("_p")[5])) == "true"
     return p.select("seq", "con_id", "ts", print_ts.alias("print_ts"), "price", "size", "volume", "wap",
-                    single.alias("single"))
+                    single.alias("single"), *keep)
+
+
+def trade_tape(ticks: DataFrame) -> DataFrame:
+    """Decode field-48 prints into typed rows, dropping the unparsable ones."""
+    return decode_prints(ticks)
 
 
 def _sec_types(instruments: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def _quote_updates(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
         return F.when(cond, v)
 
     last_time = F.when(f == LAST_TIME, F.timestamp_micros(F.round(_num(F.col("text")) * 1_000_000).cast("long")))
-    return t.select("con_id", "ts", "seq", "field",
+    return t.select("con_id", "ts", "seq", "field", "text",
                     take(BID, True).alias("_bid"), take(ASK, True).alias("_ask"), take(LAST).alias("_last"),
                     take(BID_SIZE).alias("_bid_size"), take(ASK_SIZE).alias("_ask_size"),
                     take(LAST_SIZE).alias("_last_size"), take(VOLUME).alias("_volume"),
@@ -135,12 +140,13 @@ def side_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def trade_quote_asof(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Each decoded print with the bid, ask and sizes in force after its own message."""
+    """Each decoded print with the bid, ask and sizes in force after its own message.
+
+    Prints are part of the message sequence the book is carried along, so each print
+    reads the book at its own position and is decoded in the same pass (no join back)."""
     state = book_state(ticks, instruments, [BID, ASK, BID_SIZE, ASK_SIZE, TRADE_PRINT])
-    at_print = state.filter(F.col("field") == TRADE_PRINT).select("seq", "bid", "ask", "bid_size", "ask_size")
-    tape = trade_tape(ticks)
-    return tape.join(at_print, "seq", "left").select("seq", "con_id", "ts", "price", "size", "bid", "ask",
-                                                     "bid_size", "ask_size")
+    tape = decode_prints(state, ["bid", "ask", "bid_size", "ask_size"])
+    return tape.select("seq", "con_id", "ts", "price", "size", "bid", "ask", "bid_size", "ask_size")
 
 
 def depth_book(depth: DataFrame) -> DataFrame:
