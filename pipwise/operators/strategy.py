@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pipwise.functions.exprs import is_jpy
 from pipwise.functions.sequence import carry_last, linear_scan, month_bucket, ordered, windowed
 
+# One pip in price units, the fixed cost per trade in pips (spread and commission, before
+# slippage), and the position size used when the symbol configuration gives none.
 PIP = 1e-4
 BASE_COST_PIPS = 0.4
 DEFAULT_POSITION = 100000

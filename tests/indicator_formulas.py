@@ -7,7 +7,8 @@ import pandas as pd
 
 
 def _fill(s: pd.Series, k: float) -> pd.Series:
-    return s.replace([np.inf, -np.inf], np.nan).fillna(k)
+    v = s.to_numpy(dtype=float)
+    return pd.Series(np.where(np.isfinite(v), v, k), index=s.index)
 
 
 def _ema(s: pd.Series, n: float) -> pd.Series:
@@ -25,7 +26,7 @@ def _db(s: pd.Series) -> pd.Series:
 def _div(a, b):
     with np.errstate(divide="ignore", invalid="ignore"):
         r = a / b
-    return r.replace([np.inf, -np.inf], np.nan)
+    return r.where(np.isfinite(r))
 
 
 def price_set(h: pd.Series, l: pd.Series, c: pd.Series) -> dict[str, pd.Series]:
@@ -107,8 +108,11 @@ def price_set(h: pd.Series, l: pd.Series, c: pd.Series) -> dict[str, pd.Series]:
     spb = 0.5 * (h.rolling(52).max() + l.rolling(52).min())
     o["trend_ichimoku_a"], o["trend_ichimoku_b"] = _db(spa), _db(spb)
     o["trend_visual_ichimoku_a"], o["trend_visual_ichimoku_b"] = _db(spa.shift(26)), _db(spb.shift(26))
-    up = c.rolling(25).apply(lambda x: float(np.argmax(x) + 1) / 25 * 100, raw=True)
-    dn = c.rolling(25).apply(lambda x: float(np.argmin(x) + 1) / 25 * 100, raw=True)
+    up, dn = pd.Series(np.nan, index=c.index), pd.Series(np.nan, index=c.index)
+    if n >= 25:
+        windows = np.lib.stride_tricks.sliding_window_view(c.to_numpy(dtype=float), 25)
+        up.iloc[24:] = 4.0 * (windows.argmax(axis=1) + 1)
+        dn.iloc[24:] = 4.0 * (windows.argmin(axis=1) + 1)
     o["trend_aroon_up"], o["trend_aroon_down"] = _fill(up, 0), _fill(dn, 0)
     o["trend_aroon_ind"] = _fill(up, 0) - _fill(dn, 0)
     o["others_dr"] = _fill(100 * (_div(c, pc) - 1), 0)
