@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipwise.operators import models, strategy
+from pipwise.session import materialize
 from pipwise.streaming.bars import batch_bars, current_bars, path_exists, write_once
 from pipwise.sources.tables import SCHEMAS
 
@@ -39,7 +40,7 @@ def live_symbol_bars(spark: SparkSession, live: DataFrame, con_symbols: DataFram
 
 def signals_for(spark: SparkSession, hb: DataFrame, mb: DataFrame, model: SignalModel, hours: DataFrame) -> DataFrame:
     """Scored signals per symbol for the given closed ``hours`` (column ``ts``)."""
-    rows = models.frozen_rows(spark, hb, mb, model.spec, model.scales, model.order)
+    rows = materialize(models.frozen_rows(spark, hb, mb, model.spec, model.scales, model.order, stage=materialize))
     rows = rows.join(F.broadcast(hours), "ts")
     symbols = hb.select("symbol").distinct()
     rows = rows.crossJoin(symbols).join(model.target_scales, "symbol", "left")
