@@ -276,3 +276,15 @@ def running_extreme(df: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         fn, pick = (F.max, F.greatest) if kind == "max" else (F.min, F.least)
         d = d.withColumn(out, pick(fn(f"_rv_{out}").over(w), F.col(f"_rp_{out}")))
     return d.drop("_rb", *[f"_rv_{o}" for o in cols], *outs)
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                 cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``{prefix}{c}``: the value of ``c`` on the previous row of the key along
+    ``order`` (null on the first row), nulls included.
+
+    Every row carries a non-null struct of its values, so the struct carried as of the
+    previous row is that row's; this needs no row numbering.
+    """
+    d = carry_last(df, keys, order, bucket, {"_row": F.struct(*[F.col(c) for c in cols])}, previous=True)
+    return d.withColumns({f"{prefix}{c}": F.col(f"prev__row.{c}") for c in cols}).drop("_row", "prev__row")

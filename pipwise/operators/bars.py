@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipwise.functions.exprs import OVERFLOW, parse_price
-from pipwise.functions.sequence import ordered, windowed
+from pipwise.functions.sequence import month_bucket, previous_row
 
 PRICES = ["open", "high", "low", "close"]
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -132,18 +132,12 @@ def vendor_dates_to_utc(vendor_bars: DataFrame, zone: str = "America/New_York")
 
 def stale_bar_mask(hb: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Null open and close of a bar that repeats the previous stored bar's open and close."""
-    seq = ordered(hb, keys)
-
-    def cols(w: Window) -> dict[str, Column]:
-        po, pc = F.lag("open", 1).over(w), F.lag("close", 1).over(w)
-        return {"_stale": F.col("open").isNotNull() & F.col("close").isNotNull()
-                & (F.col("open") == po) & (F.col("close") == pc) & (F.col("pos") > 0)}
-
-    out = windowed(seq, keys, cols, halo=1)
-    stale = F.coalesce(F.col("_stale"), F.lit(False))
-    return out.select(*keys, "ts", F.when(stale, F.lit(None)).otherwise(F.col("open")).cast("double").alias("open"),
-                      "high", "low",
-                      F.when(stale, F.lit(None)).otherwise(F.col("close")).cast("double").alias("close"))
+    d = previous_row(hb, keys, ["ts"], month_bucket("ts"), ["open", "close"])
+    stale = F.coalesce(F.col("open").isNotNull() & F.col("close").isNotNull()
+                       & (F.col("open") == F.col("prev_open")) & (F.col("close") == F.col("prev_close")), F.lit(False))
+    return d.select(*keys, "ts", F.when(stale, F.lit(None)).otherwise(F.col("open")).cast("double").alias("open"),
+                    "high", "low",
+                    F.when(stale, F.lit(None)).otherwise(F.col("close")).cast("double").alias("close"))
 
 
 def completeness_check(hb: DataFrame, strict: bool = False) -> DataFrame:
@@ -187,14 +181,13 @@ def _gap_hours(hb: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Each bar with the hours since the previous bar of its symbol (the previous bar's
     hour excluded, its own included), carrying both bars' times and prices.
 
-    One lag pass over the sequenced bars and an explode per gap; every hour of a
-    symbol's span from first to last bar appears exactly once.
+    One previous-row pass and an explode per gap; every hour of a symbol's span from
+    first to last bar appears exactly once.
     """
-    d = ordered(hb.select(*keys, "ts", *PRICES), keys)
-    lags = {"_pts": F.lag("ts", 1)} | {f"_p_{p}": F.lag(p, 1) for p in PRICES}
-    d = windowed(d, keys, lambda w: {k: v.over(w) for k, v in lags.items()}, halo=1)
+    d = previous_row(hb.select(*keys, "ts", *PRICES), keys, ["ts"], month_bucket("ts"), ["ts", *PRICES],
+                     prefix="_p_").withColumnRenamed("_p_ts", "_pts")
     start = F.coalesce(F.col("_pts") + F.expr("INTERVAL 1 HOUR"), F.col("ts"))
-    return d.select(*keys, "ts", *PRICES, *lags.keys(),
+    return d.select(*keys, "ts", *PRICES, "_pts", *[f"_p_{p}" for p in PRICES],
                     F.explode(F.sequence(start, F.col("ts"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipwise.functions.exprs import symlog
-from pipwise.functions.sequence import linear_scan, ordered, windowed
+from pipwise.functions.sequence import linear_scan, month_bucket, ordered, previous_row, windowed
 from pipwise.operators.indicators import ema_specs, ema_value, span_factor
 
 ENRICHED = ["open", "high", "low", "close", "mid", "avg", "spread"]
@@ -35,9 +35,8 @@ def to_long(df: DataFrame, ids: Sequence[str], columns: Sequence[str], feature:
 def first_difference(eh: DataFrame, dropped: Sequence[str] = (), columns: Sequence[str] = ENRICHED) -> DataFrame:
     """Row-to-row change of each remaining column per symbol, long form."""
     cols = [c for c in columns if c not in dropped]
-    d = ordered(eh.select("symbol", "ts", *cols))
-    d = windowed(d, ["symbol"], lambda w: {f"_d_{c}": F.col(c) - F.lag(c, 1).over(w) for c in cols}, halo=1)
-    d = d.select("symbol", "ts", *[F.col(f"_d_{c}").cast("double").alias(c) for c in cols])
+    d = previous_row(eh.select("symbol", "ts", *cols), ["symbol"], ["ts"], month_bucket("ts"), cols)
+    d = d.select("symbol", "ts", *[(F.col(c) - F.col(f"prev_{c}")).cast("double").alias(c) for c in cols])
     return to_long(d, ["symbol", "ts"], cols)
 
 
