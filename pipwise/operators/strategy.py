@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipwise.functions.exprs import is_jpy
-from pipwise.functions.sequence import carry_last, linear_scan, month_bucket, ordered, windowed
+from pipwise.functions.sequence import carry_last, linear_scan, month_bucket, ordered, previous_row
 
 # One pip in price units, the fixed cost per trade in pips (spread and commission, before
 # slippage), and the position size used when the symbol configuration gives none.
@@ -30,13 +30,14 @@ def backtest_frame(masked: DataFrame, predictions: DataFrame, base: str = "close
     previous bar's ``base + prediction * scale`` minus this bar's open, and the actual
     change is close minus open. Nulls become 0; JPY pairs are divided by 100 (pips)."""
     p = predictions.select("symbol", "ts", "prediction", "scale")
-    d = ordered(masked.select("symbol", "ts", "open", "close").join(p, ["symbol", "ts"], "left"))
-    level = F.col(base) + F.col("prediction") * F.col("scale")
-    d = windowed(d, ["symbol"], lambda w: {"_lvl": F.lag(level, 1).over(w)}, halo=1)
+    d = masked.select("symbol", "ts", "open", "close").join(p, ["symbol", "ts"], "left") \
+        .withColumn("_lvl", F.col(base) + F.col("prediction") * F.col("scale"))
+    d = previous_row(d, ["symbol"], ["ts"], month_bucket("ts"), ["_lvl"], prefix="prev")
+    d = d.withColumn("_lvl", F.col("prev_lvl"))
     pip_scale = F.when(is_jpy("symbol"), F.lit(100.0)).otherwise(F.lit(1.0))
     exp = F.coalesce(F.col("_lvl") - F.col("open"), F.lit(0.0)) / pip_scale
     act = F.coalesce(F.col("close") - F.col("open"), F.lit(0.0)) / pip_scale
-    return d.select("symbol", "ts", "pos", exp.alias("expected"), act.alias("actual"))
+    return d.select("symbol", "ts", exp.alias("expected"), act.alias("actual"))
 
 
 def pnl(expected: Column, actual: Column, thresh, slip) -> Column:
@@ -64,7 +65,8 @@ def equity_curves(bt: DataFrame, thresholds: Sequence[float] = (1.5, 2.0, 2.5),
     """Running profit per symbol for each threshold and slippage, in ts order."""
     grid = F.array(*[F.struct(F.lit(float(t)).alias("thresh"), F.lit(float(s)).alias("slip"))
                      for t in thresholds for s in slips])
-    d = bt.select("symbol", "ts", "pos", "expected", "actual", F.explode(grid).alias("_g"))
+    d = ordered(bt.select("symbol", "ts", "expected", "actual")).select(
+        "symbol", "ts", "pos", "expected", "actual", F.explode(grid).alias("_g"))
     d = d.select("symbol", "ts", "pos", F.col("_g.thresh").alias("thresh"), F.col("_g.slip").alias("slip"),
                  pnl(F.col("expected"), F.col("actual"), F.col("_g.thresh"), F.col("_g.slip")).alias("pnl"))
     d = linear_scan(d, ["symbol", "thresh", "slip"], [("equity", F.col("pnl"), 1.0)])
@@ -167,10 +169,9 @@ def signal_to_trades(signals: DataFrame, sizes: DataFrame) -> DataFrame:
     carried fill; a row's legs depend only on the previous position and its signal.
     """
     s = signals.select("symbol", "ts", "signal")
-    s = carry_last(s, ["symbol"], ["ts"], month_bucket("ts"),
-                   {"_state": F.when(F.col("signal").isin("BUY", "SELL"), F.col("signal"))})
-    d = ordered(s)
-    d = windowed(d, ["symbol"], lambda w: {"_prev": F.lag("_state", 1).over(w)}, halo=1)
+    d = carry_last(s, ["symbol"], ["ts"], month_bucket("ts"),
+                   {"_state": F.when(F.col("signal").isin("BUY", "SELL"), F.col("signal"))}, previous=True)
+    d = d.withColumnRenamed("prev__state", "_prev")
     size_tab = sizes.select("symbol", F.col("position_size").alias("_size"))
     d = d.join(size_tab, "symbol", "left").withColumn("_size", F.coalesce("_size", F.lit(DEFAULT_POSITION)))
     sig, prev, size = F.col("signal"), F.col("_prev"), F.col("_size")
