@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from indicator_formulas import price_set, volume_set
 from pipwise.operators import indicators as ind
@@ -59,3 +60,35 @@ def test_long_form_set(bars):
     out = ind.indicator_set(df, df, ["momentum_rsi", "volume_obv"]).toPandas()
     assert set(out.indicator) == {"momentum_rsi", "volume_obv"}
     assert len(out) == 2 * 481
+
+
+CAUSAL = [n for n in ind.FX_INDICATORS if n not in ("volatility_atr",)]
+# Backfilled differences read the first full window, so they are causal only after it.
+WARMUP_FILLED = {"volatility_bbm", "volatility_bbh", "volatility_bbl", "volatility_kcc", "volatility_kch",
+                 "volatility_kcl", "volatility_dch", "volatility_dcl", "trend_ichimoku_a", "trend_ichimoku_b",
+                 "trend_visual_ichimoku_a", "trend_visual_ichimoku_b"}
+
+
+def test_order_and_partitioning_do_not_matter(bars):
+    df, _ = bars
+    a = ind.price_indicators(df, ind.FX_INDICATORS).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    shuffled = df.orderBy(F.rand(7)).repartition(5)
+    b = ind.price_indicators(shuffled, ind.FX_INDICATORS).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    for c in ind.FX_INDICATORS:
+        assert np.allclose(a[c].to_numpy(dtype=float), b[c].to_numpy(dtype=float), equal_nan=True, rtol=1e-12), c
+
+
+def test_appending_bars_keeps_past_values(bars):
+    df, pdf = bars
+    cut = pdf.ts.sort_values().iloc[300]
+    head = df.filter(F.col("ts") <= F.lit(cut.to_pydatetime()))
+    a = ind.price_indicators(head, CAUSAL).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    b = ind.price_indicators(df, CAUSAL).toPandas()
+    b = b[b.ts <= cut.tz_convert("UTC").tz_localize(None)].sort_values(["symbol", "ts"]).reset_index(drop=True)
+    assert len(a) == len(b)
+    for c in CAUSAL:
+        x, y = a[c].to_numpy(dtype=float), b[c].to_numpy(dtype=float)
+        if c in WARMUP_FILLED:
+            ok = ~np.isnan(x) & ~np.isnan(y)
+            x, y = x[ok], y[ok]
+        assert np.allclose(x, y, equal_nan=True, rtol=1e-9, atol=1e-12), c
