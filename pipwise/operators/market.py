@@ -185,10 +185,11 @@ GREEKS = ["imp_vol", "pv_dividend", "delta", "gamma", "vega", "theta", "opt_pric
 
 def option_greeks(option_updates: DataFrame) -> DataFrame:
     """Blend the latest bid, ask and last model values: the larger of last and the bid-ask
-    mean when both sides are non-zero, else last. ``und_price`` is the latest row's."""
+    mean when both sides are non-zero, else last. ``und_price`` is the latest row's.
+    Values of 1e9 or more mean "not computed" and count as null, the underlying price too."""
     f = F.col("field")
-    cleaned = option_updates.select("con_id", "ts", "seq", "field", "und_price",
-                                    *[F.when(F.col(m) < NOT_COMPUTED, F.col(m)).alias(m) for m in GREEKS])
+    cleaned = option_updates.select("con_id", "ts", "seq", "field",
+                                    *[F.when(F.col(m) < NOT_COMPUTED, F.col(m)).alias(m) for m in [*GREEKS, "und_price"]])
     row = F.struct(*GREEKS)
     g = cleaned.groupBy("con_id").agg(
         _latest(row, f == 10).alias("_bid"), _latest(row, f == 11).alias("_ask"), _latest(row, f == 12).alias("_last"),

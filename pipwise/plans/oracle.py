@@ -200,13 +200,13 @@ ORACLE_SQL: dict[str, str] = {
     "trade_quote_asof": (f"WITH s AS ({_tob('0, 1, 2, 3, 48')}) SELECT t.seq, t.con_id, t.ts, t.price, t.size, "
                          f"s.bid, s.ask, s.bid_size, s.ask_size FROM ({TAPE}) t LEFT JOIN s USING (seq)"),
     "option_greeks": (
-        "WITH c AS (SELECT con_id, ts, seq, field, und_price, "
+        "WITH c AS (SELECT con_id, ts, seq, field, CASE WHEN und_price < 1e9 THEN und_price END AS und_price, "
         + ", ".join(f"CASE WHEN {m} < 1e9 THEN {m} END AS {m}"
                     for m in ["imp_vol", "pv_dividend", "delta", "gamma", "vega", "theta", "opt_price"])
         + " FROM option_updates), l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY con_id, field "
         "ORDER BY ts DESC, seq DESC) AS rn FROM c) WHERE rn = 1), u AS (SELECT con_id, und_price FROM ("
         "SELECT con_id, und_price, row_number() OVER (PARTITION BY con_id ORDER BY ts DESC, seq DESC) AS rn "
-        "FROM option_updates) WHERE rn = 1) SELECT u.con_id, "
+        "FROM c) WHERE rn = 1) SELECT u.con_id, "
         + ", ".join(f"CASE WHEN b.{m} IS NOT NULL AND a.{m} IS NOT NULL AND b.{m} <> 0 AND a.{m} <> 0 THEN "
                     f"CASE WHEN t.{m} IS NULL OR (b.{m} + a.{m}) / 2 > t.{m} THEN (b.{m} + a.{m}) / 2 ELSE t.{m} END "
                     f"ELSE t.{m} END AS {m}"
