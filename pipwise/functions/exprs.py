@@ -49,10 +49,5 @@ def symlog(c) -> Column:
     return F.signum(c) * F.log1p(F.abs(c))
 
 
-def changed(a: Column, b: Column) -> Column:
-    """True when two values differ, null-safely (null equals null)."""
-    return ~a.eqNullSafe(b)
-
-
 def is_jpy(symbol) -> Column:
     return F.upper(F.trim(col(symbol))).endswith("JPY")
