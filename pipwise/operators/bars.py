@@ -324,3 +324,16 @@ def bar_gap_report(hb: DataFrame, vendor_hours: DataFrame) -> DataFrame:
     fetched = vendor_hours.select("symbol", "ts").distinct().withColumn("fillable", F.lit(True))
     out = open_hours.join(fetched, ["symbol", "ts"], "left")
     return out.select("symbol", "ts", F.coalesce("fillable", F.lit(False)).alias("fillable"))
+
+
+def bar_reconciliation(hb: DataFrame, mb: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Stored hour bars against hour bars rebuilt from the stored minute bars, for every
+    symbol and hour holding both: the differences (stored minus rebuilt) and whether all
+    four prices agree within ``tolerance`` relative to the rebuilt price."""
+    rebuilt = ohlc_bars(mb).select("symbol", "ts", *[F.col(p).alias(f"_m_{p}") for p in PRICES], "minutes")
+    j = hb.join(rebuilt, ["symbol", "ts"])
+    diffs = {f"d_{p}": F.col(p) - F.col(f"_m_{p}") for p in PRICES}
+    agree = F.lit(True)
+    for p in PRICES:
+        agree = agree & F.coalesce(F.abs(diffs[f"d_{p}"]) <= F.lit(tolerance) * F.abs(F.col(f"_m_{p}")), F.lit(False))
+    return j.select("symbol", "ts", "minutes", *[v.alias(k) for k, v in diffs.items()], agree.alias("agrees"))

@@ -153,6 +153,11 @@ def hour_bar_gaps(spark, folder):
     return bars.bar_gap_report(hb(spark, folder), bars.vendor_hour_bars(_read(spark, folder, "vendor_bars")))
 
 
+def reconciled_hours(spark, folder):
+    """Stored hour bars checked against hours rebuilt from the stored minute bars."""
+    return bars.bar_reconciliation(hb(spark, folder), mb(spark, folder))
+
+
 # ---- indicators ----------------------------------------------------------------
 
 def _wide(spark, folder, names):

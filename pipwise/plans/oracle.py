@@ -334,3 +334,13 @@ ORACLE_SQL.update({
                            "max(ask - bid) AS max_spread, min(ask - bid) AS min_spread, avg((ask + bid) / 2) AS mean_mid "
                            f"FROM ({QUOTES}) WHERE bid IS NOT NULL AND ask IS NOT NULL GROUP BY 1, 2"),
 })
+
+_REBUILT = (f"SELECT symbol, date_trunc('hour', ts) AS ts, arg_min(open, ts) AS mo, max(high) AS mh, min(low) AS ml, "
+            f"arg_max(close, ts) AS mc, count(*) AS minutes FROM ({MB}) WHERE open IS NOT NULL AND high IS NOT NULL "
+            "AND low IS NOT NULL AND close IS NOT NULL GROUP BY 1, 2")
+
+ORACLE_SQL["bar_reconciliation"] = (
+    f"SELECT h.symbol, h.ts, m.minutes, h.open - m.mo AS d_open, h.high - m.mh AS d_high, h.low - m.ml AS d_low, "
+    "h.close - m.mc AS d_close, coalesce(abs(h.open - m.mo) <= 1e-9 * abs(m.mo) AND abs(h.high - m.mh) <= 1e-9 * "
+    "abs(m.mh) AND abs(h.low - m.ml) <= 1e-9 * abs(m.ml) AND abs(h.close - m.mc) <= 1e-9 * abs(m.mc), false) AS agrees "
+    f"FROM ({HB}) h JOIN ({_REBUILT}) m USING (symbol, ts)")

@@ -64,6 +64,7 @@ CASES = {
     "band_breakout_hours": (jobs.print_band_breakouts, ["con_id", "ts"]),
     "bar_gap_report": (jobs.hour_bar_gaps, ["symbol", "ts"]),
     "quote_spread_stats": (jobs.hourly_spreads, ["con_id", "ts"]),
+    "bar_reconciliation": (jobs.reconciled_hours, ["symbol", "ts"]),
 }
 
 
