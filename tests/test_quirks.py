@@ -39,3 +39,14 @@ def test_archive_months_are_half_open(spark, tmp_path):
     rep = monthly_archive(spark, df, str(tmp_path / "a"), run=1).orderBy("month").toPandas()
     assert [str(m) for m in rep.month] == ["2020-09-01", "2020-10-01"] and rep.rows.tolist() == [1, 1]
     assert read_archive(spark, str(tmp_path / "a")).count() == 2
+
+
+def test_command_line_lists_and_runs(data_dir, tmp_path):
+    import os
+
+    from pipwise.__main__ import available, main
+
+    assert "enriched_hours" in available() and "rsi" in available()
+    out = str(tmp_path / "rsi")
+    assert main(["rsi", os.path.join(data_dir, "sf0.001"), out]) == 0
+    assert any(f.endswith(".parquet") for f in os.listdir(out))
