@@ -55,3 +55,20 @@ def test_halo_must_fit_block():
 
     with pytest.raises(ValueError):
         sq.with_halo(None, "pos", block_rows=4, halo=8)
+
+
+def test_linear_scan_across_decay_factors(spark):
+    rng = np.random.default_rng(11)
+    n = 5000
+    x = np.where(rng.random(n) < 0.05, np.nan, rng.normal(size=n) * 10)
+    pdf = pd.DataFrame({"k": "A", "t": np.arange(n), "x": x})
+    df = sq.positions(spark.createDataFrame(pdf), ["k"], ["t"], F.floor(F.col("t") / 97))
+    factors = [0.0, 0.3, 0.8, 0.97, 0.99999, 1.0]
+    out = sq.linear_scan(df, ["k"], [(f"y{i}", F.col("x"), a) for i, a in enumerate(factors)]).toPandas()
+    out = out.sort_values("t")
+    for i, a in enumerate(factors):
+        s, ref = 0.0, []
+        for v in np.nan_to_num(x):
+            s = a * s + v
+            ref.append(s)
+        assert np.allclose(out[f"y{i}"].to_numpy(), ref, rtol=1e-9, atol=1e-9), a
