@@ -72,3 +72,21 @@ def test_linear_scan_across_decay_factors(spark):
             s = a * s + v
             ref.append(s)
         assert np.allclose(out[f"y{i}"].to_numpy(), ref, rtol=1e-9, atol=1e-9), a
+
+
+def test_running_extreme_and_previous_row(spark):
+    rng = np.random.default_rng(4)
+    n = 3000
+    pdf = pd.DataFrame({"k": np.where(np.arange(n) % 3 == 0, "B", "A"), "t": np.arange(n),
+                        "x": np.where(rng.random(n) < 0.1, np.nan, rng.normal(size=n))})
+    df = spark.createDataFrame(pdf)
+    bucket = F.floor(F.col("t") / 113)
+    d = sq.running_extreme(df, ["k"], ["t"], bucket, {"hi": ("max", F.col("x")), "lo": ("min", F.col("x"))})
+    d = sq.previous_row(d, ["k"], ["t"], bucket, ["x"])
+    got = d.toPandas()
+    for k, g in got.groupby("k"):
+        g = g.sort_values("t")
+        src = pdf[pdf.k == k].sort_values("t").x
+        assert np.allclose(g.hi.to_numpy(dtype=float), src.cummax().ffill().to_numpy(), equal_nan=True)
+        assert np.allclose(g.lo.to_numpy(dtype=float), src.cummin().ffill().to_numpy(), equal_nan=True)
+        assert np.allclose(g.prev_x.to_numpy(dtype=float), src.shift(1).to_numpy(dtype=float), equal_nan=True)
