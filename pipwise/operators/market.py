@@ -88,19 +88,22 @@ BOOK_COLS = ["bid", "ask", "last", "bid_size", "ask_size", "last_size", "volume"
 
 
 def book_state(ticks: DataFrame, instruments: DataFrame, fields: list[int] | None = None,
-               previous: bool = False) -> DataFrame:
+               previous: bool = False, bucket_seconds: int = TICK_BUCKET_SECONDS) -> DataFrame:
     """Every message of ``fields`` with each book column's latest accepted value up to it
-    (and, with ``previous``, as of the message before it: ``prev_<column>``)."""
+    (and, with ``previous``, as of the message before it: ``prev_<column>``).
+
+    ``bucket_seconds`` bounds the work of one task to that much time of one instrument;
+    lower it when a single instrument is very busy."""
     fields = QUOTE_FIELDS if fields is None else fields
     u = _quote_updates(ticks.filter(F.col("field").isin(fields)), instruments)
-    filled = carry_last(u, ["con_id"], ["ts", "seq"], tick_bucket(), {c: F.col(f"_{c}") for c in BOOK_COLS},
-                        previous=previous)
+    filled = carry_last(u, ["con_id"], ["ts", "seq"], tick_bucket("ts", bucket_seconds),
+                        {c: F.col(f"_{c}") for c in BOOK_COLS}, previous=previous)
     return filled.drop(*[f"_{c}" for c in BOOK_COLS])
 
 
-def top_of_book(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+def top_of_book(ticks: DataFrame, instruments: DataFrame, bucket_seconds: int = TICK_BUCKET_SECONDS) -> DataFrame:
     """One row per quote, size, volume or last-time message with the book as it stands after it."""
-    return book_state(ticks, instruments).select("con_id", "ts", "seq", *BOOK_COLS)
+    return book_state(ticks, instruments, bucket_seconds=bucket_seconds).select("con_id", "ts", "seq", *BOOK_COLS)
 
 
 QUOTE = ["bid", "bid_size", "ask", "ask_size"]
@@ -113,20 +116,20 @@ def _changed(cols: list[str]) -> Column:
     return cond
 
 
-def quote_changes(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+def quote_changes(ticks: DataFrame, instruments: DataFrame, bucket_seconds: int = TICK_BUCKET_SECONDS) -> DataFrame:
     """Book messages after which bid, ask or either size differs (null-safely) from the book
     after the previous message; the first message of an instrument counts when any of the
     four is set. The previous book comes from the same carried fill, so no second pass
     over the messages is needed."""
-    b = book_state(ticks, instruments, previous=True)
+    b = book_state(ticks, instruments, previous=True, bucket_seconds=bucket_seconds)
     return b.filter(_changed(QUOTE)).select("con_id", "ts", "seq", *QUOTE)
 
 
-def side_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+def side_ticks(ticks: DataFrame, instruments: DataFrame, bucket_seconds: int = TICK_BUCKET_SECONDS) -> DataFrame:
     """One row per changed side of each quote change; the first change of an instrument gives
     both. The quote only changes at quote-change rows, so the previous quote change holds
     the book as of the previous message."""
-    b = book_state(ticks, instruments, previous=True).filter(_changed(QUOTE))
+    b = book_state(ticks, instruments, previous=True, bucket_seconds=bucket_seconds).filter(_changed(QUOTE))
     none_before = F.lit(True)
     for c in QUOTE:
         none_before = none_before & F.col(f"prev_{c}").isNull()
@@ -139,12 +142,13 @@ def side_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     return out.select("con_id", "ts", "seq", "_s.side", "_s.price", "_s.size")
 
 
-def trade_quote_asof(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+def trade_quote_asof(ticks: DataFrame, instruments: DataFrame,
+                     bucket_seconds: int = TICK_BUCKET_SECONDS) -> DataFrame:
     """Each decoded print with the bid, ask and sizes in force after its own message.
 
     Prints are part of the message sequence the book is carried along, so each print
     reads the book at its own position and is decoded in the same pass (no join back)."""
-    state = book_state(ticks, instruments, [BID, ASK, BID_SIZE, ASK_SIZE, TRADE_PRINT])
+    state = book_state(ticks, instruments, [BID, ASK, BID_SIZE, ASK_SIZE, TRADE_PRINT], bucket_seconds=bucket_seconds)
     tape = decode_prints(state, ["bid", "ask", "bid_size", "ask_size"])
     return tape.select("seq", "con_id", "ts", "price", "size", "bid", "ask", "bid_size", "ask_size")
 

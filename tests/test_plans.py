@@ -50,3 +50,13 @@ def test_backtest_windows_use_the_sequenced_layout(spark, data_dir):
         plan = _plan(df)
         for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan):
             assert any(c in spec for c in LAYOUT_COLUMNS), spec
+
+
+def test_tick_bucket_width_does_not_change_results(spark, data_dir):
+    from pipwise.operators import market
+
+    sf = os.path.join(data_dir, "sf0.01")
+    ticks, inst = jobs._ticks(spark, sf), jobs._instruments(spark, sf)
+    a = market.quote_changes(ticks, inst)
+    b = market.quote_changes(ticks, inst, bucket_seconds=5)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
