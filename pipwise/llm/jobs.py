@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.llm import outlier_rules, set_join, site_quality
+from pipwise.llm import (license_scan, mixing, outlier_rules, packing, page_text, set_join, site_quality, toxicity, transcripts,
+                         vector_dedup)
 from pipwise.llm.storage import read, stored
 
 
@@ -31,3 +32,60 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the size of its shingle set and the component of similar texts it is in."""
     return set_join.similar_texts(read(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector how many others of its label are almost parallel, and the component they form."""
+    return vector_dedup.similar_vectors(read(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(read(spark, folder, "pages"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens."""
+    return packing.pack(read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out for measuring it."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    index, ids = toxicity.fit_index(docs, labels.filter(toxicity.remainder(F.col("doc_id")) != 1))
+    scored = toxicity.score_texts(docs, index, ids)
+    return scored.select("doc_id", (toxicity.remainder(F.col("doc_id")) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the licence that its text is, and the licences its lines state."""
+    return license_scan.scan(read(spark, folder, "documents"))
+
+
+#: Shares of the tokens that each language should have.
+LANGUAGE_SHARES = {"en": 0.55, "fr": 0.17, "de": 0.15, "es": 0.13}
+
+
+def language_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents of known language among the labelled ones, as examples of domains."""
+    known = labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(mixing.LABELLED)
+    # No more ids than the limit.
+    return docs.join(F.broadcast(known), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how often to use it so that languages reach their shares."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    mixed = mixing.mix(docs, language_labelled(docs, read(spark, folder, "labels")), LANGUAGE_SHARES)
+    return mixed.select("doc_id", "rate", "copies", "domains")
+
+
+def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn of every conversation with the role read from its text, in canonical form.
+
+    Roles are learnt from one half of the conversations at most and never used for the others.
+    """
+    turns = read(spark, folder, "conversations")
+    known = turns.filter(F.pmod(F.xxhash64("conv_id"), F.lit(2)) == 0)
+    return transcripts.recover_roles(turns.select("conv_id", "turn", "text"), transcripts.fit_speakers(known))
