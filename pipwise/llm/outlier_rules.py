@@ -92,10 +92,11 @@ def fit_scatter(rows: DataFrame, p: int, least_sd: tuple[float, ...], share: flo
 
 
 def judge(measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), stats: str = "_stats",
-          limit: float = 45.0, min_rows: int = 200, into: str = "_verdict") -> DataFrame:
+          limit: float = 45.0, min_rows: int = 200, into: str = "_verdict", fit_on: DataFrame | None = None) -> DataFrame:
     """Add struct ``into``: ``base_failed``, ``distance`` (null if not judged) and ``kept``.
 
-    ``measured`` should be a stored table: it is read several times. Groups with fewer than
+    The estimates come from ``fit_on`` (by default ``measured``), which is read several times and
+    should be a stored table of the groups and counts of the same rows. Groups with fewer than
     ``min_rows`` usable rows are pooled per first group column, then all together; if even that
     pool is too small, its rows pass. Null group values form groups of their own. Rows that
     fail the fixed limits take no part in the estimates.
@@ -103,7 +104,7 @@ def judge(measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), sta
     s = F.col(stats)
     p = len(LEAST_SD)
     vector = F.array(*style_vector(s))
-    usable = measured.select(_group_key(*groups).alias("own"), _group_key(groups[0]).alias("wide"),
+    usable = (measured if fit_on is None else fit_on).select(_group_key(*groups).alias("own"), _group_key(groups[0]).alias("wide"),
                              vector.alias("x"), base_failed(s).alias("bad")).filter(~F.col("bad"))
     sizes = usable.groupBy("own", "wide").count()
     small = sizes.filter(F.col("count") < min_rows)
@@ -130,5 +131,6 @@ def apply_rules(docs: DataFrame, text: str = "text", groups: tuple[str, str] = (
 
     Null and empty texts have no words and are rejected. Repeated rows are judged alike.
     """
-    judged = judge(stored(measure(docs, text), "measured"), groups)
+    measured = measure(docs, text)
+    judged = judge(measured, groups, fit_on=stored(measured.select(*groups, "_stats"), "counts"))
     return judged.filter(F.col("_verdict")["kept"]).select(*docs.columns)

@@ -63,6 +63,9 @@ def visible_lines(page: str | None) -> tuple[list[str], bool]:
             break
         at = tag.end()
         name = (tag[2] or "").lower()
+        if name == "br":
+            parts.append(" " if not hidden else "")
+            continue
         if not name or name in INLINE and not NAMED.search(tag[3]) and not any(o[0] == name for o in open_[-1:]):
             continue
         end_block() if name not in INLINE else None

@@ -10,7 +10,7 @@ _RANDOM = np.random.default_rng(7)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -61,18 +61,22 @@ def _within(p: Column) -> Column:
 
 
 def score(measured: DataFrame, weights: list[float], site: str = "source", section: str = "lang",
-          stats: str = "_stats", strength: float = 50.0, cut: float = 0.25, into: str = "_quality") -> DataFrame:
+          stats: str = "_stats", strength: float = 50.0, cut: float = 0.25, into: str = "_quality",
+          fit_on: DataFrame | None = None) -> DataFrame:
     """Add struct ``into``: ``p_text``, ``p_site``, ``p_section``, ``p_good`` and ``kept``.
 
     ``strength`` is the number of documents that a site or section needs to weigh as much as
-    the level above it. Rows with a null site or section share one group each. A text without
+    the level above it. The means are taken over ``fit_on`` (by default ``measured``), a table with the
+    counts and sites of the same rows. Rows with a null site or section share one group each. A text without
     words is never kept.
     """
     x = _features(F.col(stats))
     p = _within(1.0 / (1.0 + F.exp(-sum((F.lit(w) * v for w, v in zip(weights, x)), F.lit(weights[-1])))))
-    out = measured.withColumns({"_p": p, "_site": F.to_json(F.array(F.col(site).cast("string"))),
-                                "_section": F.to_json(F.array(F.col(site).cast("string"), F.col(section).cast("string")))})
-    sections = stored(out.groupBy("_site", "_section").agg(F.sum("_p").alias("good"), F.count("*").alias("n")), "sections")
+    named = {"_p": p, "_site": F.to_json(F.array(F.col(site).cast("string"))),
+             "_section": F.to_json(F.array(F.col(site).cast("string"), F.col(section).cast("string")))}
+    out = measured.withColumns(named)
+    seen = out if fit_on is None else fit_on.withColumns(named)
+    sections = stored(seen.groupBy("_site", "_section").agg(F.sum("_p").alias("good"), F.count("*").alias("n")), "sections")
     prior = sections.agg(F.sum("good") / F.sum("n")).first()[0]
     prior = min(max(0.5 if prior is None else prior, 1e-3), 1 - 1e-3)
     sites = sections.groupBy("_site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
@@ -93,6 +97,7 @@ def score(measured: DataFrame, weights: list[float], site: str = "source", secti
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier keeps, with the same columns."""
-    measured = stored(measure(docs), "measured")
-    scored = score(measured, fit_text_classifier(measured, labels))
+    measured = measure(docs)
+    counts = stored(measured.select("doc_id", "source", "lang", "_stats"), "counts")
+    scored = score(measured, fit_text_classifier(counts, labels), fit_on=counts)
     return scored.filter(F.col("_quality")["kept"]).select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pipwise.session import work_dir
 
@@ -21,3 +22,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few numbers each that every task can hold at once.
+FEW_ROWS = 300_000
+
+
+def few(keys: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it is counted to be short; longer ones are left to a shuffle join."""
+    return F.broadcast(keys) if keys.count() <= FEW_ROWS else keys

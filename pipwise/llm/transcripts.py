@@ -29,7 +29,7 @@ MARKERS = {
 TURNS = 500
 LENGTHS = (20, 40, 80, 160, 320, 640, 1280, 2560)
 #: A marker is nearly proof, also where the examples held none.
-MARKER_TRUST = 0.97
+MARKER_TRUST = 0.9999
 
 
 def _marked(role: str) -> str:
