@@ -38,17 +38,17 @@ def encoder(ranks: str):
     return _encoders[ranks]
 
 
-def complement(counts: np.ndarray, room: int) -> list[int] | None:
-    """One, two or three lengths that add up to ``room`` and are available (``counts`` by length), the longest first."""
-    if room < len(counts) and counts[room]:
+def complement(counts: np.ndarray, room: int, most: int = 3) -> list[int] | None:
+    """At most ``most`` (up to three) lengths that add up to ``room`` and are available (``counts`` by length), the longest first."""
+    if most and room < len(counts) and counts[room]:
         return [room]
     held = np.flatnonzero(counts[: room + 1])
     held = held[held > 0][::-1]
     other = room - held
     two = held[(held >= other) & (other > 0) & (counts[other] > (held == other))]
-    if len(two):
+    if most >= 2 and len(two):
         return [int(two[0]), int(room - two[0])]
-    for a in held[held * 3 >= room]:
+    for a in held[held * 3 >= room] if most >= 3 else ():
         rest = room - a
         b = held[(held <= a) & (held * 2 >= rest) & (held < rest)]
         c = rest - b
@@ -60,7 +60,15 @@ def complement(counts: np.ndarray, room: int) -> list[int] | None:
 
 
 def plan(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
-    """``(lengths, how often)`` for sequences of ``size`` that use up ``counts`` (how many pieces have each length)."""
+    """``(lengths, how often)`` for sequences of ``size`` that use up ``counts`` (how many pieces have each length).
+
+    With few pieces, exact triples can use up what longer pieces would need, so the best of the
+    plans with up to three, two, one and no exact complement is taken.
+    """
+    return min((_plan(counts, size, most) for most in (3, 2, 1, 0)), key=lambda p: sum(times for _, times in p))
+
+
+def _plan(counts: np.ndarray, size: int, most: int) -> list[tuple[list[int], int]]:
     counts, out = counts.astype(np.int64).copy(), []
 
     def use(lengths: list[int]) -> None:
@@ -75,7 +83,7 @@ def plan(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
     for longest in range(size - 1, 0, -1):
         while counts[longest]:
             counts[longest] -= 1
-            rest = complement(counts, size - longest)
+            rest = complement(counts, size - longest, most)
             counts[longest] += 1
             if rest is None:
                 stuck[longest], counts[longest] = counts[longest], 0
