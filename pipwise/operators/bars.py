@@ -154,8 +154,8 @@ def completeness_check(hb: DataFrame, strict: bool = False) -> DataFrame:
                                                    F.count_if(any_null).alias("null_rows"))
     rep = rep.withColumn("ok", F.col("null_rows") == 0)
     if strict:
-        rep = rep.withColumn("ok", F.when(F.assert_true(F.col("ok"), F.lit("incomplete last day")).isNull(),
-                                          F.col("ok")))
+        # In a filter, so that it runs even when nobody reads the column.
+        rep = rep.filter(F.assert_true(F.col("ok"), F.lit("incomplete last day")).isNull())
     return rep
 
 

@@ -30,7 +30,9 @@ def tick_bucket(ts: str = "ts", seconds: int = TICK_BUCKET_SECONDS) -> Column:
 
 
 def _num(c: Column) -> Column:
-    return F.trim(c).try_cast("double")
+    """The number that a text holds; null for other texts and for nan and infinities."""
+    v = F.trim(c).try_cast("double")
+    return F.when(F.abs(v) < float("inf"), v)
 
 
 def decode_prints(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:

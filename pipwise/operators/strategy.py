@@ -112,7 +112,8 @@ def threshold_sweep(bt: DataFrame, lower: float = 1.0, upper: float = 5.0, n_che
     # One pass over the rows: a few sums per (symbol, largest threshold index cleared).
     per = bt.withColumn("_j", j1).groupBy("symbol", "_j").agg(*aggs)
     n, s1, s2 = F.sum("_rows"), F.sum("_s1"), F.sum("_s2")
-    sd = per.groupBy("symbol").agg(F.sqrt(F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1))).alias("expected_sd"))
+    sd = per.groupBy("symbol").agg(F.when(
+        n > 1, F.sqrt(F.greatest(F.lit(0.0), F.try_divide(s2 - s1 * s1 / n, n - 1)))).alias("expected_sd"))
     grid = per.select("symbol").distinct().crossJoin(
         F.broadcast(bt.sparkSession.range(n_checks).select(F.col("id").cast("int").alias("_j"))))
     full = grid.join(per.filter(F.col("_j") >= 0), ["symbol", "_j"], "left") \

@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 
 from pipwise.operators import indicators as ind
-from pipwise.operators import strategy
+from pipwise.operators import bars, market, strategy
 from pipwise.sources.sinks import monthly_archive, read_archive
 
 UTC = dt.timezone.utc
@@ -50,3 +50,21 @@ def test_command_line_lists_and_runs(data_dir, tmp_path):
     out = str(tmp_path / "rsi")
     assert main(["rsi", os.path.join(data_dir, "sf0.001"), out]) == 0
     assert any(f.endswith(".parquet") for f in os.listdir(out))
+
+
+def test_strict_completeness_fails_even_when_only_counted(spark):
+    import pytest
+
+    hb = spark.createDataFrame([("EURUSD", 0, 1.0), ("EURUSD", 3600, None)], "symbol string, s long, close double")
+    hb = hb.selectExpr("symbol", "timestamp_seconds(s) ts", "close open", "close high", "close low", "close")
+    assert bars.completeness_check(hb).count() == 1
+    with pytest.raises(Exception, match="incomplete last day"):
+        bars.completeness_check(hb, strict=True).count()
+
+
+def test_prints_with_nan_are_dropped(spark):
+    """Invented prints, one with a price and one with a time that is no number."""
+    texts = ["1.5;100;1600000000000;10;1.5;true", "nan;100;1600000000000;10;1.5;true", "1.5;100;nan;10;1.5;true"]
+    rows = spark.createDataFrame([(i, 1, 48, t) for i, t in enumerate(texts)], "seq long, con_id long, field int, text string")
+    got = market.decode_prints(rows.selectExpr("*", "timestamp_seconds(1600000000) ts")).collect()
+    assert [r.seq for r in got] == [0]
