@@ -24,7 +24,7 @@ summaries; nothing is collected to the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -197,6 +197,55 @@ def _chain_blocks(summ: DataFrame, keys: list[str], chained: list[tuple[int, flo
     return summ.join(folded, [*keys, "_sb"])
 
 
+def varying_scan(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, Column, Column]], pos: str = "pos",
+                 block_rows: int = 4096, stage: Callable[[DataFrame], DataFrame] = lambda d: d) -> DataFrame:
+    """Add, for each ``(out, m, b)``, ``out[t] = m[t]*out[t-1] + b[t]`` along ``pos``; ``m = 0`` starts anew.
+
+    A null ``b`` leaves the result null until the next start. Each block of rows is composed
+    into one step ``m*x + b`` of the value ``x`` that enters it, and the entering values follow
+    from a table of one row per key and block. ``df`` passes through pandas, so keep it narrow.
+    """
+    import numpy as np
+    import pandas as pd
+
+    keys, n = list(keys), len(specs)
+    d = df.withColumn("_vb", F.floor(F.col(pos) / F.lit(block_rows)).cast("long"))
+    d = d.withColumns({f"_vm{k}": m.cast("double") for k, (_, m, _) in enumerate(specs)}) \
+        .withColumns({f"_va{k}": b.cast("double") for k, (_, _, b) in enumerate(specs)})
+
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(pos)
+        for k in range(n):
+            m, a = pdf[f"_vm{k}"].to_numpy(float, copy=True), pdf[f"_va{k}"].to_numpy(float, copy=True)
+            for i in range(1, len(m)):
+                if m[i] != 0:
+                    a[i] += m[i] * a[i - 1]
+                    m[i] *= m[i - 1]
+            pdf[f"_vm{k}"], pdf[f"_va{k}"] = m, a
+        return pdf
+
+    within = stage(d.groupBy(*keys, "_vb").applyInPandas(compose, schema=d.schema))
+    steps = [f"_v{c}{k}" for k in range(n) for c in "ma"]
+    ends = within.groupBy(*keys, "_vb").agg(F.max_by(F.struct(*steps), pos).alias("_l")).select(*keys, "_vb", "_l.*")
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_vb")
+        for k in range(n):
+            m, a = pdf[f"_vm{k}"].to_numpy(float), pdf[f"_va{k}"].to_numpy(float)
+            enters = np.zeros(len(m))
+            for i in range(1, len(m)):
+                enters[i] = a[i - 1] if m[i - 1] == 0 else m[i - 1] * enters[i - 1] + a[i - 1]
+            pdf[f"_ve{k}"] = enters
+        return pdf[[*keys, "_vb", *[f"_ve{k}" for k in range(n)]]]
+
+    key_types = ", ".join(f"`{c}` {t}" for c, t in ends.select(*keys, "_vb").dtypes)
+    enters = ends.groupBy(*keys).applyInPandas(fold, schema=key_types + "".join(f", _ve{k} double" for k in range(n)))
+    out = within.join(enters, [*keys, "_vb"])
+    out = out.withColumns({name: F.when(F.col(f"_vm{k}") == 0, F.col(f"_va{k}"))
+                          .otherwise(F.col(f"_vm{k}") * F.col(f"_ve{k}") + F.col(f"_va{k}")) for k, (name, _, _) in enumerate(specs)})
+    return out.drop("_vb", *steps, *[f"_ve{k}" for k in range(n)])
+
+
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                cols: dict[str, Column], descending: bool = False, previous: bool = False) -> DataFrame:
     """For each ``out -> value`` in ``cols``, add ``out``: the last non-null ``value``

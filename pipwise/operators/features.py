@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pipwise.functions.exprs import symlog
 from pipwise.functions.sequence import linear_scan, month_bucket, ordered, previous_row, windowed
-from pipwise.operators.indicators import ema_specs, ema_value, span_factor
+from pipwise.operators.indicators import ema_specs, ema_value, hold_over_gaps, span_factor
 
 ENRICHED = ["open", "high", "low", "close", "mid", "avg", "spread"]
 SHIFTS = list(range(6))
@@ -75,6 +75,7 @@ def series_expand(long_df: DataFrame, keys: Sequence[str] = ("symbol", "feature"
         d = linear_scan(d, keys, specs)
         for n in windows:
             d = d.withColumn(f"_ewm_{n}", ema_value(f"_e{n}"))
+        d = hold_over_gaps(d, keys, F.col("value"), [f"_ewm_{n}" for n in windows])
     items = []
     for kind in kinds:
         ns = shifts if kind == "shift" else windows

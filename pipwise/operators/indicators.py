@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipwise.functions.exprs import div, fill, flag
-from pipwise.functions.sequence import linear_scan, ordered, windowed
+from pipwise.functions.sequence import carry_last, linear_scan, ordered, windowed
 
 # Registry of indicator names, in the library's canonical order (58 entries).
 REGISTRY = [
@@ -132,7 +132,15 @@ def adjusted_ema(df: DataFrame, keys: Sequence[str], x: Column, span: float, out
                  pos: str = "pos") -> DataFrame:
     """Adjusted EMA ``sum r^k x[-k] / sum r^k`` over non-null x, r = 1 - 2/(span+1)."""
     d = linear_scan(df, keys, ema_specs(out, x, span_factor(span)), pos)
-    return d.withColumn(out, ema_value(out)).drop(f"{out}__n", f"{out}__d")
+    return hold_over_gaps(d.withColumn(out, ema_value(out)).drop(f"{out}__n", f"{out}__d"), keys, x, [out], pos)
+
+
+def hold_over_gaps(df: DataFrame, keys: Sequence[str], x: Column, averages: Sequence[str], pos: str = "pos") -> DataFrame:
+    """``averages`` of ``x`` where ``x`` is null: as on the last row that has one.
+
+    A gap ages the sum and the weights alike, so the average stands still, but both fade to
+    zero in a long one."""
+    return carry_last(df, keys, [pos], F.floor(F.col(pos) / 4096), {a: F.when(x.isNotNull(), F.col(a)) for a in averages})
 
 
 def _same(df: DataFrame) -> DataFrame:

@@ -29,6 +29,17 @@ def test_ema_example(spark):
     assert np.allclose(out.ema.to_numpy(dtype=float), ref, atol=1e-6, equal_nan=True)
 
 
+@pytest.mark.parametrize("span", [12, 72])
+def test_ema_stands_still_over_a_long_gap(spark, span):
+    vals = [1.0, 4.0, *[None] * 40_000, 2.0, 8.0, None]
+    df = spark.range(len(vals)).select(F.lit("S").alias("symbol"), F.col("id").alias("pos"), F.when(F.col("id") == 0, 1.0).when(
+        F.col("id") == 1, 4.0).when(F.col("id") == len(vals) - 3, 2.0).when(F.col("id") == len(vals) - 2, 8.0).alias("close"))
+    got = indicators.adjusted_ema(df, ["symbol"], F.col("close"), span).orderBy("pos").toPandas().ema.to_numpy(float)
+    r = 1 - 2 / (span + 1)
+    before, after = (4 + r) / (1 + r), (8 + 2 * r) / (1 + r)
+    assert np.allclose(got, [1.0, *[before] * 40_001, 2.0, after, after], rtol=1e-9)
+
+
 def test_close_ema_matches_pandas(spark, data_dir):
     sf = os.path.join(data_dir, "sf0.01")
     got = jobs.close_ema(spark, sf).toPandas()

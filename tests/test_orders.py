@@ -63,6 +63,8 @@ def _ledger_brute(fills: pd.DataFrame) -> pd.DataFrame:
                     wsum, wqty = abs(pos) * r.price, abs(pos)
                 elif abs(pos) > abs(prev):
                     wsum, wqty = wsum + abs(r.qty) * r.price, wqty + abs(r.qty)
+                else:
+                    wsum, wqty = wsum * abs(pos) / wqty, abs(pos)
             flat = pos == 0
             out.append((r.order_id, pos, None if flat else pw, None if flat else wsum / wqty))
     return pd.DataFrame(out, columns=["order_id", "position", "avg_pairwise", "avg_weighted"])
@@ -79,6 +81,17 @@ def test_position_ledger_matches_brute_force(spark, data_dir):
         assert np.allclose(got[c].to_numpy(dtype=float), ref[c].to_numpy(dtype=float), equal_nan=True)
 
 
+def test_weighted_price_forgets_what_was_closed(spark):
+    # Made-up fills: buy 10 at 5, sell 6 at 9, buy 6 at 10, then sell 15 at 7 (crosses zero) and buy 5 back.
+    rows = [("BUY", 10, 5.0), ("SELL", 6, 9.0), ("BUY", 6, 10.0), ("SELL", 15, 7.0), ("BUY", 5, 6.0)]
+    ev = _events(spark, [dict(seq=i, order_id=i, account="A", con_id=7, symbol="X", ts=T0 + dt.timedelta(seconds=i), status="Filled",
+                              action=a, order_type="MKT", total_qty=q, avg_fill_price=p) for i, (a, q, p) in enumerate(rows)])
+    got = orders.position_ledger(ev).orderBy("ts").toPandas()
+    assert got.position.tolist() == [10, 4, 10, -5, 0]
+    assert np.allclose(got.avg_weighted.to_numpy(float), [5, 5, 8, 7, np.nan], equal_nan=True)
+    assert np.allclose(got.avg_pairwise.to_numpy(float), [5, 7, 8.5, 7.75, np.nan], equal_nan=True)
+
+
 def test_order_timeline(spark, data_dir):
     sf = os.path.join(data_dir, "odd")
     got = jobs.order_times(spark, sf).toPandas().set_index("order_id")
