@@ -1,9 +1,9 @@
 """Training matrix, frozen-parameter inference, network scoring, robust fits,
 walk-forward evaluation and saved model state.
 
-Features stay long until the last step, where each hour's values are gathered
-into one array in a frozen column order (one group per hour, bounded by the
-feature count). Fitted parameters (scales, column order, weights) are the only
+Features stay long until the last step, where the values of each symbol and hour
+are gathered into one array in a frozen column order. A feature has the same
+place for every symbol, so the width does not grow with the symbols. Fitted parameters (scales, column order, weights) are the only
 things brought to the driver; their size follows the feature spec, not the data.
 """
 
@@ -62,38 +62,39 @@ def _restrict(df: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
 
 def signed_log_features(hb: DataFrame, mb: DataFrame, spec: FeatureSpec,
                         stage: Callable[[DataFrame], DataFrame] = _same) -> tuple[DataFrame, DataFrame]:
-    """Enriched hours and their ``-lin``/``-log`` features for the spec's symbols."""
+    """Enriched hours and their ``-lin``/``-log`` features for the spec's symbols, named without the symbol."""
     hb, mb = _restrict(hb, spec.symbols), _restrict(mb, spec.symbols)
     names = indicators.resolve(spec.indicators)
     names = [n for n in names if n not in indicators.VOLUME_INDICATORS]
     eh = stage(bars.enriched_hours(hb, mb))
     wide = stage(indicators.price_indicators(bars.drop_invalid(hb), names, stage=stage))
     ex = stage(features.feature_expansion(eh, wide, names, spec.shifts, spec.windows, stage=stage))
-    return eh, features.symlog_features(ex, spec.lin_exceptions, spec.log_exceptions)
+    feats = features.symlog_features(ex, spec.lin_exceptions, spec.log_exceptions)
+    return eh, feats.withColumn("feature", F.substring("feature", F.length("symbol") + 2, F.length("feature")))
 
 
 def fit_feature_scales(feats: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return features.fit_abs_quantile(feats, ["feature"], "value", spec.feature_quantile)
+    return features.fit_abs_quantile(feats, ["symbol", "feature"], "value", spec.feature_quantile)
 
 
 def scale_features(feats: DataFrame, scales: DataFrame, spec: FeatureSpec) -> DataFrame:
-    out = features.apply_scale(feats, scales, ["feature"], "value", spec.feature_clip)
+    out = features.apply_scale(feats, scales, ["symbol", "feature"], "value", spec.feature_clip)
     return out.select("symbol", "ts", "feature", F.col("value_scaled").alias("value"))
 
 
 def column_order(scales: DataFrame) -> list[str]:
     """Frozen feature order: the fitted feature names, sorted (parameter-sized)."""
-    return sorted(r.feature for r in scales.select("feature").collect())
+    return sorted(r.feature for r in scales.select("feature").distinct().collect())
 
 
 def assemble(spark: SparkSession, long_df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One array per hour in ``order``; ``complete`` when every feature is present and non-null."""
+    """One array per symbol and hour in ``order``; ``complete`` when every feature is present and non-null."""
     idx = spark.createDataFrame([(n, i) for i, n in enumerate(order)], "feature string, idx int")
     j = long_df.join(F.broadcast(idx), "feature")
-    g = j.groupBy("ts").agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("_v"))
+    g = j.groupBy("symbol", "ts").agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("_v"))
     vec = F.transform("_v", lambda x: x["value"])
     complete = (F.size("_v") == len(order)) & F.forall(vec, lambda x: x.isNotNull())
-    return g.select("ts", vec.alias("features"), complete.alias("complete"))
+    return g.select("symbol", "ts", vec.alias("features"), complete.alias("complete"))
 
 
 def time_codes(eh: DataFrame) -> DataFrame:
@@ -124,37 +125,39 @@ class TrainingSet:
 
 def training_set(spark: SparkSession, hb: DataFrame, mb: DataFrame, spec: FeatureSpec,
                  stage: Callable[[DataFrame], DataFrame] = _same) -> TrainingSet:
-    """Normalised features of all spec symbols per hour, joined to each symbol's scaled
-    next-hour target and the hour's calendar codes; incomplete hours are dropped."""
+    """Each spec symbol's normalised features per hour with its scaled next-hour target and the
+    hour's calendar codes; hours in which that symbol lacks a feature are dropped."""
     eh, feats = signed_log_features(hb, mb, spec, stage)
     feats = stage(feats)
     scales = stage(fit_feature_scales(feats, spec))
     order = column_order(scales)
     vec = stage(assemble(spark, scale_features(feats, scales, spec), order))
-    rows = targets(eh, spec).join(vec.filter("complete").drop("complete"), "ts").join(time_codes(eh), "ts")
+    rows = targets(eh, spec).join(vec.filter("complete").drop("complete"), ["symbol", "ts"]).join(time_codes(eh), "ts")
     return TrainingSet(rows, scales, order, spec)
 
 
 def frozen_rows(spark: SparkSession, hb: DataFrame, mb: DataFrame, spec: FeatureSpec, scales: DataFrame,
                 order: Sequence[str], lookback: int = 600,
                 stage: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
-    """Frozen scales and order applied to each symbol's last ``lookback`` hours: every
-    complete hour's features in training column order, with calendar codes."""
+    """Frozen scales and order applied to each symbol's last ``lookback`` hours: features in
+    training column order with calendar codes and current prices (``close`` and the target's base).
+    ``complete`` tells whether every feature has a value."""
     recent = bars.latest_bars(_restrict(hb, spec.symbols), lookback).drop("rank")
     lo = recent.groupBy("symbol").agg(F.min("ts").alias("_lo"))
     mb_recent = mb.join(lo, "symbol").filter(F.col("ts") >= F.col("_lo")).drop("_lo")
     eh, feats = signed_log_features(recent, mb_recent, spec, stage)
-    vec = assemble(spark, scale_features(stage(feats), scales, spec), order).filter("complete")
-    return vec.join(time_codes(eh), "ts")
+    vec = assemble(spark, scale_features(stage(feats), scales, spec), order)
+    prices = eh.select("symbol", "ts", *dict.fromkeys(["close", spec.target_base]))
+    return vec.join(prices, ["symbol", "ts"]).join(time_codes(eh), "ts")
 
 
 def inference_rows(spark: SparkSession, hb: DataFrame, mb: DataFrame, spec: FeatureSpec, scales: DataFrame,
                    order: Sequence[str], lookback: int = 600,
                    stage: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
-    """The newest complete hour of :func:`frozen_rows`."""
+    """The newest hour of each symbol in :func:`frozen_rows`; see its ``complete`` before scoring it."""
     rows = stage(frozen_rows(spark, hb, mb, spec, scales, order, lookback, stage))
-    newest = rows.agg(F.max("ts").alias("ts"))
-    return rows.join(newest, "ts")
+    newest = rows.groupBy("symbol").agg(F.max("ts").alias("ts"))
+    return rows.join(newest, ["symbol", "ts"])
 
 
 # ---- network scoring -------------------------------------------------------------
@@ -279,7 +282,7 @@ def score(rows: DataFrame, weights: dict[str, np.ndarray], out: str = "predictio
     return rows.mapInPandas(run, schema=schema)
 
 
-def network_for(ts: TrainingSet, n_hidden: int = 64, seed: int = 7) -> dict[str, np.ndarray]:
+def network_for(ts: TrainingSet, n_hidden: int = DEFAULT_HIDDEN, seed: int = 7) -> dict[str, np.ndarray]:
     codes = ts.rows.agg(F.max("weekday_code").alias("w"), F.max("hour_code").alias("h")).first()
     nw, nh = int(codes.w or 0) + 1, int(codes.h or 0) + 1
     return init_network(len(ts.order), nw, nh, min(30, max(1, round(nw / 2))), min(30, max(1, round(nh / 2))),
@@ -357,9 +360,9 @@ def walk_forward_evaluation(rows: DataFrame, spec: FeatureSpec, n_folds: int = 4
 
 
 def leaderboard(rows: DataFrame, spec: FeatureSpec, reg_params: Sequence[float] = (0.001, 0.01, 0.1),
-                top_k: int = 5, tts: float = 0.8, order: Sequence[str] | None = None) -> DataFrame:
+                top_k: int | None = None, tts: float = 0.8, order: Sequence[str] | None = None) -> DataFrame:
     """Repeated fits (one per regularisation), ranked by test loss, with R squared, profit
-    and the largest absolute weights as feature importance (named when ``order``, the
+    and the absolute weights, largest first, as feature importance (``top_k`` of them or all; named when ``order``, the
     training column order, is given)."""
     spark = rows.sparkSession
     from pipwise.functions.sequence import ordered
@@ -403,7 +406,7 @@ def save_state(spark: SparkSession, path: str, spec: FeatureSpec, scales: DataFr
     if path_exists(spark, path):
         raise StateExists(f"model state already saved at {path}")
     spark.createDataFrame([(spec.to_json(),)], "spec string").write.mode("errorifexists").json(f"{path}/spec")
-    scales.select("feature", "scale").write.mode("errorifexists").parquet(f"{path}/scales")
+    scales.select("symbol", "feature", "scale").write.mode("errorifexists").parquet(f"{path}/scales")
     spark.createDataFrame([(i, n) for i, n in enumerate(order)], "idx int, feature string") \
         .write.mode("errorifexists").parquet(f"{path}/order")
     wrows = [(k, list(v.shape), [float(x) for x in v.reshape(-1)]) for k, v in weights.items()]

@@ -533,7 +533,7 @@ def training_rows(spark, folder):
 
 def newest_inference_row(spark, folder):
     """Fit the feature parameters on the full history, then apply them, frozen, to the last
-    600 hours of every symbol and return the newest complete row."""
+    600 hours of every symbol and return the newest row of each, with whether it is complete."""
     ts = _training(spark, folder)
     return models.inference_rows(spark, hb(spark, folder), mb(spark, folder), ts.spec, ts.feature_scales, ts.order,
                                  stage=materialize)
@@ -589,7 +589,7 @@ def state_roundtrip(spark, folder):
     except models.StateExists:
         refused = True
     spec, scales, order, w2 = models.load_state(spark, path)
-    left = ts.feature_scales.select("feature", "scale")
+    left = ts.feature_scales.select("symbol", "feature", "scale")
     same_scales = left.exceptAll(scales).count() == 0 and scales.exceptAll(left).count() == 0
     rows = [("spec", spec == ts.spec), ("scales", same_scales), ("order", order == ts.order),
             ("weights", set(w) == set(w2) and all(np.array_equal(w[k], w2[k]) for k in w)),

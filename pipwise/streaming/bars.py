@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from pipwise.functions.sequence import carry_last
 from pipwise.operators.market import BID, ASK, tick_bucket
@@ -28,6 +28,27 @@ from pipwise.sources.tables import SCHEMAS
 RESOLUTIONS = ("minute", "hour")
 
 
+def tick_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """The tick log as a stream: the files in ``source_dir`` that match ``name``, or, where that
+    names a folder, the part files in it."""
+    reader = spark.readStream.schema(SCHEMAS["tick_messages"]).option("maxFilesPerTrigger", files_per_batch)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(path):
+        return reader.parquet(f"{source_dir}/{name}")
+    return reader.option("pathGlobFilter", name).parquet(source_dir)
+
+
+def earlier_states(spark: SparkSession, states: str, quote: list[str], batch_id: int) -> DataFrame | None:
+    """Quotes in force at each hour's end as the batches before ``batch_id`` left them, whether or
+    not one of them was cut short while writing; None before the first."""
+    if not path_exists(spark, states):
+        return None
+    con_id = SCHEMAS["tick_messages"]["con_id"]
+    schema = StructType([con_id, StructField("hour", TimestampType()), *[StructField(q, DoubleType()) for q in quote],
+                         StructField("version", LongType())])
+    return spark.read.schema(schema).parquet(states).filter(F.col("version") < batch_id)
+
+
 def quote_observations(msgs: DataFrame, sec_types: DataFrame, carry_in: DataFrame | None = None) -> DataFrame:
     """Midpoint observations: after each accepted bid or ask message, when both sides exist.
 
@@ -83,8 +104,9 @@ def batch_bars(batch_id: int, batch: DataFrame, store: str, states: str, bar_tab
     recent = hist.join(touched, "con_id").filter(F.col("ts") >= F.col("h0"))
     recent = dedupe_messages(recent.drop("h0"))
     carry = None
-    if path_exists(spark, states):
-        st = spark.read.parquet(states).join(touched, "con_id").filter(F.col("hour") < F.col("h0"))
+    held = earlier_states(spark, states, ["last_bid", "last_ask"], batch_id)
+    if held is not None:
+        st = held.join(touched, "con_id").filter(F.col("hour") < F.col("h0"))
         latest = st.groupBy("con_id", "hour").agg(F.max_by(F.struct("last_bid", "last_ask"), "version").alias("_s"))
         carry = latest.groupBy("con_id").agg(
             F.max_by(F.col("_s.last_bid"), F.when(F.col("_s.last_bid").isNotNull(), F.col("hour"))).alias("in_bid"),
@@ -155,8 +177,7 @@ def start_bar_stream(spark: SparkSession, source_dir: str, file_glob: str, sec_t
     states and the versioned bar table. Starting again with the same ``out_dir``
     resumes from the checkpoint.
     """
-    stream = spark.readStream.schema(SCHEMAS["tick_messages"]).option("pathGlobFilter", file_glob) \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = tick_stream(spark, source_dir, file_glob, files_per_batch)
     sec = sec_types.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else sec_types
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -180,8 +201,7 @@ def start_print_bar_stream(spark: SparkSession, source_dir: str, file_glob: str,
     ``lateness`` are left to the batch repair (:func:`pipwise.operators.bars.gap_backfill`)."""
     from pipwise.operators.market import trade_tape
 
-    ticks = spark.readStream.schema(SCHEMAS["tick_messages"]).option("pathGlobFilter", file_glob) \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    ticks = tick_stream(spark, source_dir, file_glob, files_per_batch)
     ticks = ticks.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["con_id", "ts", "field", "text"])
     tape = trade_tape(ticks)
     order = F.struct("ts", "seq")

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipwise.operators import models, strategy
+from pipwise.operators.bars import gap_backfill
 from pipwise.session import materialize
-from pipwise.streaming.bars import batch_bars, current_bars, path_exists, write_once
-from pipwise.sources.tables import SCHEMAS
+from pipwise.streaming.bars import batch_bars, current_bars, path_exists, tick_stream, write_once
 
 
 @dataclass
@@ -40,20 +40,17 @@ def live_symbol_bars(spark: SparkSession, live: DataFrame, con_symbols: DataFram
 
 def signals_for(spark: SparkSession, hb: DataFrame, mb: DataFrame, model: SignalModel, hours: DataFrame) -> DataFrame:
     """Scored signals per symbol for the given closed ``hours`` (column ``ts``)."""
-    rows = materialize(models.frozen_rows(spark, hb, mb, model.spec, model.scales, model.order, stage=materialize))
-    rows = rows.join(F.broadcast(hours), "ts")
-    symbols = hb.select("symbol").distinct()
-    rows = rows.crossJoin(symbols).join(model.target_scales, "symbol", "left")
+    rows = materialize(models.frozen_rows(spark, hb, mb, model.spec, model.scales, model.order, stage=materialize).filter("complete"))
+    rows = rows.join(hours, "ts").join(model.target_scales, "symbol", "left")
     scored = models.score(rows.select("symbol", "ts", "features", "weekday_code", "hour_code", "scale"),
                           model.weights)
-    changes = scored.select("symbol", "ts", (F.col("prediction") * F.col("scale")).alias("expected"))
+    changes = strategy.expected_change(rows, scored, model.spec.target_base)
     return strategy.trade_signal(changes, model.spec.decision_threshold)
 
 
 def start_signal_stream(spark: SparkSession, source_dir: str, file_glob: str, sec_types: DataFrame,
                         con_symbols: DataFrame, hb: DataFrame, mb: DataFrame, model: SignalModel, out: str):
-    stream = spark.readStream.schema(SCHEMAS["tick_messages"]).option("pathGlobFilter", file_glob) \
-        .option("maxFilesPerTrigger", 1).parquet(source_dir)
+    stream = tick_stream(spark, source_dir, file_glob)
     sec = sec_types.checkpoint(eager=True)
     maps = con_symbols.checkpoint(eager=True)
 
@@ -68,13 +65,15 @@ def start_signal_stream(spark: SparkSession, source_dir: str, file_glob: str, se
         hours = live.filter((F.col("resolution") == "hour")
                             & (F.col("ts") + F.expr("INTERVAL 1 HOUR") <= F.lit(seen))).select("ts").distinct()
         if path_exists(spark, f"{out}/signals"):
-            done = spark.read.parquet(f"{out}/signals").select("ts").distinct()
+            done = spark.read.schema("ts timestamp, version long").parquet(f"{out}/signals") \
+                .filter(F.col("version") < batch_id).select("ts").distinct()
             hours = hours.join(done, "ts", "left_anti")
         hours = hours.checkpoint(eager=True)
         if hours.isEmpty():
             return
-        all_hb = hb.unionByName(live_symbol_bars(spark, live, maps, "hour"))
-        all_mb = mb.unionByName(live_symbol_bars(spark, live, maps, "minute"))
+        # Where a stored bar exists, the live one is left out.
+        all_hb = hb.unionByName(gap_backfill(live_symbol_bars(spark, live, maps, "hour"), hb))
+        all_mb = mb.unionByName(gap_backfill(live_symbol_bars(spark, live, maps, "minute"), mb))
         sig = signals_for(spark, all_hb, all_mb, model, hours)
         write_once(sig.withColumn("version", F.lit(batch_id)), f"{out}/signals/version={batch_id}")
 

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pipwise.functions.sequence import carry_last
 from pipwise.operators import orders
 from pipwise.operators.market import ASK, ASK_SIZE, BID, BID_SIZE, QUOTE_FIELDS, tick_bucket
-from pipwise.sources.tables import SCHEMAS
-from pipwise.streaming.bars import path_exists, store_messages, stored_messages, write_once
+from pipwise.streaming.bars import earlier_states, store_messages, stored_messages, tick_stream, write_once
 
 QUOTE = ["bid", "bid_size", "ask", "ask_size"]
 CODES = {"bid": BID, "bid_size": BID_SIZE, "ask": ASK, "ask_size": ASK_SIZE}
@@ -69,8 +68,9 @@ def _batch(batch_id: int, batch: DataFrame, out: str, sec_types: DataFrame, orde
         recent = hist.filter(F.col("field").isin(QUOTE_FIELDS)).join(touched, "con_id") \
             .filter(F.col("ts") >= F.col("h0")).drop("h0")
         carry = None
-        if path_exists(spark, states):
-            st = spark.read.parquet(states).join(touched, "con_id").filter(F.col("hour") < F.col("h0"))
+        held = earlier_states(spark, states, QUOTE, batch_id)
+        if held is not None:
+            st = held.join(touched, "con_id").filter(F.col("hour") < F.col("h0"))
             latest = st.groupBy("con_id", "hour").agg(F.max_by(F.struct(*QUOTE), "version").alias("_s"))
             carry = latest.groupBy("con_id").agg(
                 *[F.max_by(F.col(f"_s.{q}"), F.when(F.col(f"_s.{q}").isNotNull(), F.col("hour"))).alias(f"in_{q}")
@@ -114,8 +114,7 @@ def current_snapshots(spark: SparkSession, out: str) -> DataFrame:
 def start_snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str, sec_types: DataFrame, out: str,
                           order_events: DataFrame | None = None, portfolio: DataFrame | None = None,
                           files_per_batch: int = 1):
-    stream = spark.readStream.schema(SCHEMAS["tick_messages"]).option("pathGlobFilter", file_glob) \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = tick_stream(spark, source_dir, file_glob, files_per_batch)
     sec = sec_types.checkpoint(eager=True)
 
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -29,17 +29,21 @@ def test_training_rows_are_complete(trained):
     assert all(len(v) == len(ts.order) for v in rows.features)
     assert all(np.all(np.abs(np.array(v, dtype=float)) <= 2.5) for v in rows.features)
     assert rows.y_scaled.abs().max() <= 1.1
-    # 2 symbols x (7 differences + 3 indicators) x (2 shifts + 2 smoothers) x (lin + log) copies
-    assert len(ts.order) == 2 * 10 * 4 * 2
+    # (7 differences + 3 indicators) x (2 shifts + 2 smoothers) x (lin + log) copies, however many symbols
+    assert len(ts.order) == 10 * 4 * 2
+    hours = rows[rows.duplicated("ts", keep=False)].groupby("ts").features
+    assert len(hours) and all(len({tuple(v) for v in f}) == len(f) for _, f in hours)
 
 
 def test_inference_row_equals_training_features(spark, trained):
     hb, mb, ts = trained
     inf = models.inference_rows(spark, hb, mb, ts.spec, ts.feature_scales, ts.order).toPandas()
-    assert len(inf) == 1
+    assert sorted(inf.symbol) == ["EURUSD", "TBR"]
     full = models.frozen_rows(spark, hb, mb, ts.spec, ts.feature_scales, ts.order, lookback=10**6).toPandas()
-    same = full[full.ts == inf.ts.iloc[0]]
-    assert np.allclose(np.array(same.features.iloc[0], dtype=float), np.array(inf.features.iloc[0], dtype=float))
+    both = inf.merge(full, on=["symbol", "ts"])
+    assert len(both) == 2 and (full.groupby("symbol").ts.max().loc[inf.symbol].to_numpy() == inf.ts.to_numpy()).all()
+    for a, b in zip(both.features_x, both.features_y):
+        assert np.allclose(np.array(a, dtype=float), np.array(b, dtype=float), equal_nan=True)
 
 
 def test_score_matches_numpy(trained):
@@ -60,7 +64,7 @@ def test_state_roundtrip_refuses_overwrite(spark, trained, tmp_path):
         models.save_state(spark, path, ts.spec, ts.feature_scales, ts.order, w)
     spec, scales, order, w2 = models.load_state(spark, path)
     assert spec == ts.spec and order == ts.order
-    assert scales.exceptAll(ts.feature_scales.select("feature", "scale")).count() == 0
+    assert scales.exceptAll(ts.feature_scales.select("symbol", "feature", "scale")).count() == 0
     assert all(np.array_equal(w[k], w2[k]) for k in w)
 
 

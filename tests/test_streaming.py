@@ -21,17 +21,19 @@ def test_stream_restart_matches_batch(spark, data_dir, tmp_path):
     sf = os.path.join(data_dir, "sf0.01")
     ticks = jobs._ticks(spark, sf)
     pdf = ticks.toPandas().sort_values("seq")
-    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    # The log is a folder of part files, and an earlier run was lost while it wrote its first state.
+    src, out = str(tmp_path / "src" / "ticks.parquet"), str(tmp_path / "out")
+    os.makedirs(f"{out}/hour_states/version=0/_temporary")
     parts = np.array_split(np.arange(len(pdf)), 4)
     sec = jobs.sec_types(spark, sf)
     for i in range(2):
         _write_part(pdf.iloc[parts[i]], src, i)
-    start_bar_stream(spark, src, "part*.parquet", sec, out).awaitTermination()
+    start_bar_stream(spark, str(tmp_path / "src"), "ticks.parquet", sec, out).awaitTermination()
     first = current_bars(spark, f"{out}/bars").count()
     assert first > 0
     for i in range(2, 4):
         _write_part(pdf.iloc[parts[i]], src, i)
-    start_bar_stream(spark, src, "part*.parquet", sec, out).awaitTermination()
+    start_bar_stream(spark, str(tmp_path / "src"), "ticks.parquet", sec, out).awaitTermination()
     got = current_bars(spark, f"{out}/bars").toPandas()
     ref = bars_in_one_batch(ticks, sec).toPandas()
     assert_same(got, ref, ["con_id", "resolution", "ts"])
