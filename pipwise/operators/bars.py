@@ -318,9 +318,12 @@ def daily_vendor_bars(vendor_bars: DataFrame) -> DataFrame:
 
 def bar_gap_report(hb: DataFrame, vendor_hours: DataFrame) -> DataFrame:
     """Hours of the trading week missing from each symbol's stored hour bars (between
-    its first and last bar), and whether a fetched vendor hour bar could fill them."""
+    its first and last bar), and whether a fetched vendor hour bar could fill them.
+
+    An hour without a stored or fetched bar of any symbol had no trading and is no gap."""
     grid = grid_asfreq(hb).filter(~F.col("filled")).select("symbol", "ts")
-    open_hours = market_open_filter(grid)
+    traded = hb.select("ts").union(vendor_hours.select("ts")).distinct()
+    open_hours = market_open_filter(grid).join(traded, "ts", "left_semi")
     fetched = vendor_hours.select("symbol", "ts").distinct().withColumn("fillable", F.lit(True))
     out = open_hours.join(fetched, ["symbol", "ts"], "left")
     return out.select("symbol", "ts", F.coalesce("fillable", F.lit(False)).alias("fillable"))

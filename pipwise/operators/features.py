@@ -112,6 +112,23 @@ def feature_expansion(eh: DataFrame, indicators_wide: DataFrame, indicator_names
     return ex.select("symbol", "ts", name.alias("feature"), "value")
 
 
+def currency_strength(bars: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per hour and currency, the mean percentage move (in logs) against all others, and of how many pairs.
+
+    ``pairs`` names ``base`` and ``currency`` of each symbol. A move needs the close exactly one hour
+    earlier, so the first hour after a gap has none. It counts negated for the quoted currency.
+    """
+    code = {c: F.upper(F.trim(c)) for c in ("base", "currency")}
+    cash = pairs.filter(F.upper(F.trim("sec_type")) == "CASH").select("symbol", *[v.alias(c) for c, v in code.items()])
+    cash = cash.filter(~F.col("base").eqNullSafe(F.col("currency"))).distinct()
+    rows = bars.filter(F.col("close") > 0).select("symbol", "ts", F.log("close").alias("x"))
+    before = rows.select("symbol", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("ts"), F.col("x").alias("_x"))
+    moves = rows.join(before, ["symbol", "ts"]).join(cash, "symbol").withColumn("move", 100 * (F.col("x") - F.col("_x")))
+    legs = F.array(F.struct(F.col("base").alias("currency"), F.col("move")), F.struct("currency", (-F.col("move")).alias("move")))
+    each = moves.select("ts", F.explode(legs).alias("_l")).select("ts", "_l.*").filter(F.col("currency").isNotNull())
+    return each.groupBy("ts", "currency").agg(F.avg("move").alias("strength"), F.count("*").alias("pairs"))
+
+
 def symlog_features(features: DataFrame, lin_exceptions: Sequence[str] = (), log_exceptions: Sequence[str] = (),
                     flags: Sequence[str] = FLAG_INDICATORS) -> DataFrame:
     """``{feature}-lin`` and ``{feature}-log`` (sign(x) ln(1+|x|)) copies; flag indicators get no log copy."""

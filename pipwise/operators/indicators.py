@@ -20,6 +20,7 @@ range of the whole series.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -510,3 +511,35 @@ def indicator_set(x: DataFrame, vd: DataFrame | None, names: str | Iterable[str]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+class CustomIndicators:
+    """Indicators of the user's own, computed together with the built-in ones.
+
+    A function gets the columns ``high``, ``low`` and ``close`` and the window ``w`` of one
+    series in time order, for use with ``lag`` and window functions; ``history`` is how many rows
+    back it looks at most.
+    """
+
+    def __init__(self) -> None:
+        self._own: dict[str, tuple[Callable[[Column, Column, Column, Window], Column], int]] = {}
+
+    def register(self, name: str, function: Callable[[Column, Column, Column, Window], Column], history: int = 1) -> None:
+        if name in self._own or name in resolve("all"):
+            raise ValueError(f"indicator name already taken: {name}")
+        self._own[name] = function, history
+
+    def compute(self, x: DataFrame, names: Iterable[str], keys: Sequence[str] = ("symbol",), vd: DataFrame | None = None) -> DataFrame:
+        """Long ``keys, ts, indicator, value`` of own and built-in ``names``; an unknown name is an error."""
+        names = list(dict.fromkeys(names))
+        own = [n for n in names if n in self._own]
+        builtin = [n for n in names if n not in self._own]
+        parts = [indicator_set(x, vd, builtin, keys)] if builtin else []
+        if own:
+            def values(w):
+                return {f"_own_{i}": self._own[n][0](F.col("high"), F.col("low"), F.col("close"), w).cast("double") for i, n in enumerate(own)}
+
+            d = windowed(ordered(x.select(*keys, "ts", "high", "low", "close"), keys), keys, values, halo=max(self._own[n][1] for n in own))
+            wide = d.select(*keys, "ts", *[F.col(f"_own_{i}").alias(n) for i, n in enumerate(own)])
+            parts.append(wide.unpivot([*keys, "ts"], own, "indicator", "value"))
+        return reduce(DataFrame.unionByName, parts)

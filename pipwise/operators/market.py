@@ -170,7 +170,8 @@ def option_stats(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Latest implied volatility, open interest and option volume per option contract."""
     opts = (instruments.filter(F.upper(F.trim("sec_type")) == "OPT")
                        .select("con_id", F.upper(F.trim("option_right")).alias("_right")))
-    t = ticks.filter(F.col("field").isin(24, 22, 27, 28, 29, 30, VOLUME)).join(opts, "con_id")
+    # Every option with a message of any field gets a row.
+    t = ticks.join(opts, "con_id")
     ok = F.col("value").isNotNull() & (F.col("value") >= 0)
     f = F.col("field")
     g = t.groupBy("con_id", "_right").agg(
@@ -179,11 +180,7 @@ def option_stats(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     put = F.col("_right").isin("P", "PUT")
     oi = F.coalesce(F.when(call, F.col("_f27")).when(put, F.col("_f28")), F.col("_f22"))
     vol = F.coalesce(F.when(call, F.col("_f29")).when(put, F.col("_f30")), F.col(f"_f{VOLUME}"))
-    # Every option con_id with a message of any field gets a row.
-    seen = ticks.join(opts, "con_id").select("con_id").distinct()
-    out = seen.join(g.select("con_id", F.bround("_f24", 2).alias("implied_vol"), oi.alias("open_interest"),
-                             vol.alias("volume")), "con_id", "left")
-    return out
+    return g.select("con_id", F.bround("_f24", 2).alias("implied_vol"), oi.alias("open_interest"), vol.alias("volume"))
 
 
 GREEKS = ["imp_vol", "pv_dividend", "delta", "gamma", "vega", "theta", "opt_price"]
@@ -208,6 +205,27 @@ def option_greeks(option_updates: DataFrame) -> DataFrame:
     return g.select("con_id", *cols, "und_price")
 
 
+def option_board(instruments: DataFrame, ticks: DataFrame, option_updates: DataFrame) -> DataFrame:
+    """Calls and puts side by side per exchange, underlying, currency, expiry and strike.
+
+    Each side holds the final quote and the blended implied volatility and delta of its contract;
+    of several contracts for one side the lowest id counts. A side that is not listed is null.
+    """
+    right = F.upper(F.trim("option_right"))
+    side = F.when(right.isin("C", "CALL"), "call").when(right.isin("P", "PUT"), "put")
+    opts = instruments.filter(F.upper(F.trim("sec_type")) == "OPT").select(
+        "con_id", "exchange", F.upper(F.trim("symbol")).alias("underlying"), "currency", "expiry", "strike", side.alias("side"))
+    opts = opts.filter(F.col("side").isNotNull() & F.col("expiry").isNotNull() & F.col("strike").isNotNull())
+    quoted = _quote_updates(ticks.filter(F.col("field").isin(BID, ASK)).join(opts.select("con_id").distinct(), "con_id", "left_semi"), instruments)
+    quotes = quoted.groupBy("con_id").agg(_latest(F.col("_bid"), F.col("_bid").isNotNull()).alias("bid"),
+                                          _latest(F.col("_ask"), F.col("_ask").isNotNull()).alias("ask"))
+    values = ["con_id", "bid", "ask", "imp_vol", "delta"]
+    rows = opts.join(quotes, "con_id", "left").join(option_greeks(option_updates).select("con_id", "imp_vol", "delta"), "con_id", "left")
+    keys = ["exchange", "underlying", "currency", "expiry", "strike"]
+    g = rows.groupBy(*keys).agg(*[F.min_by(F.struct(*values), F.when(F.col("side") == s, F.col("con_id"))).alias(s) for s in ("call", "put")])
+    return g.select(*keys, *[F.col(f"{s}.{v}").alias(f"{s}_{v}") for s in ("call", "put") for v in values])
+
+
 def hourly_print_bars(tape: DataFrame) -> DataFrame:
     """Hour bars per instrument from decoded prints: first and last by (ts, seq), max, min."""
     order = F.struct("ts", "seq")

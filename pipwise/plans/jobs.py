@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pipwise.operators import bars, features, indicators, instruments, market, models, orders, strategy
 from pipwise.session import ensure_utc, materialize, work_dir
+from pipwise.sources.sinks import append_new
 from pipwise.sources.tables import read_table
 
 TRAINING_START = dt.datetime(2014, 1, 1)
@@ -143,9 +144,11 @@ def vendor_bars_typed(spark, folder):
     return bars.vendor_bar_ingest(_read(spark, folder, "vendor_bars"))
 
 
-def missing_vendor_hours(spark, folder):
+def missing_vendor_hours(spark, folder, store: str | None = None):
+    """Append fetched hour bars that are neither stored in ``folder`` nor yet in ``store`` to
+    ``store`` (by default a new folder); returns the rows added."""
     inc = bars.vendor_hour_bars(_read(spark, folder, "vendor_bars"))
-    return bars.gap_backfill(inc, hb(spark, folder))
+    return append_new(spark, bars.gap_backfill(inc, hb(spark, folder)), store or work_dir(spark, "backfill"))
 
 
 def hour_bar_gaps(spark, folder):
@@ -267,6 +270,14 @@ def returns(spark, folder):
     return _wide(spark, folder, ["others_dr", "others_dlr"])
 
 
+def range_and_breakouts(spark, folder):
+    """Two indicators registered here, the bar's relative range and closes above the previous high, beside the RSI."""
+    own = indicators.CustomIndicators()
+    own.register("user_range", lambda high, low, close, w: (high - low) / close, history=0)
+    own.register("user_breakout", lambda high, low, close, w: F.when(close > F.lag(high).over(w), 1.0).otherwise(0.0))
+    return own.compute(x_bars(spark, folder), ["user_range", "user_breakout", "momentum_rsi"])
+
+
 def print_band_breakouts(spark, folder):
     """Hour bars from trade prints with their upper Bollinger breakout flag and return."""
     tape = market.trade_tape(_read(spark, folder, "tick_messages", ["seq", "con_id", "ts", "field", "text"]))
@@ -315,6 +326,10 @@ def expanded_features(spark, folder):
     return features.feature_expansion(eh, wide, names, stage=materialize)
 
 
+def hourly_currency_strength(spark, folder):
+    return features.currency_strength(x_bars(spark, folder), _read(spark, folder, "symbol_config"))
+
+
 def next_hour_target(spark, folder, base: str = "mid", start: dt.datetime | None = None):
     return features.forward_target(enriched(spark, folder), base, start)
 
@@ -324,12 +339,16 @@ def scaled_target(spark, folder):
 
 
 def signed_log_features(spark, folder):
-    return features.symlog_features(materialize(expanded_features(spark, folder)))
+    return features.symlog_features(expanded_features(spark, folder))
 
 
-def quantile_scaled_features(spark, folder):
+def quantile_scaled_features(spark, folder, scales_to: str | None = None):
+    """Features divided by their fitted scales, which are written to ``scales_to`` (by default a new folder) for later runs."""
     f = materialize(signed_log_features(spark, folder))
-    scales = features.fit_abs_quantile(f, ["feature"], "value", 0.999)
+    fitted = features.fit_abs_quantile(f, ["feature"], "value", 0.999)
+    path = scales_to or work_dir(spark, "feature-scales")
+    fitted.write.parquet(path)
+    scales = spark.read.schema(fitted.schema).parquet(path)
     out = features.apply_scale(f, scales, ["feature"], "value", 2.5)
     return out.select("symbol", "ts", "feature", "scale", "value_scaled")
 
@@ -411,6 +430,10 @@ def option_model_values(spark, folder):
     return market.option_greeks(_read(spark, folder, "option_updates"))
 
 
+def option_quotes_by_strike(spark, folder):
+    return market.option_board(_instruments(spark, folder), _ticks(spark, folder), _read(spark, folder, "option_updates"))
+
+
 def rounded_prints(spark, folder):
     return instruments.tick_rounding(market.trade_tape(_ticks(spark, folder)), _instruments(spark, folder))
 
@@ -446,6 +469,14 @@ def fill_ledger(spark, folder):
     return orders.position_ledger(_read(spark, folder, "order_events"), stage=materialize)
 
 
+def closed_trades(spark, folder):
+    return orders.trade_results(_read(spark, folder, "order_events"), stage=materialize)
+
+
+def slippage_of_market_orders(spark, folder):
+    return orders.market_order_slippage(_read(spark, folder, "order_events"), _ticks(spark, folder), _instruments(spark, folder))
+
+
 # ---- instruments ---------------------------------------------------------------
 
 def instrument_keys(spark, folder):

@@ -329,7 +329,8 @@ ORACLE_SQL.update({
                        "* 1000000) AS ts FROM vendor_bars WHERE regexp_full_match(date, '[0-9]+') AND length(date) > 8) "
                        "SELECT g.symbol, g.ts, v.symbol IS NOT NULL AS fillable FROM g LEFT JOIN v USING (symbol, ts) "
                        "WHERE NOT g.filled AND (isodow(g.ts) BETWEEN 1 AND 4 OR (isodow(g.ts) = 5 AND hour(g.ts) < 21) "
-                       "OR (isodow(g.ts) = 7 AND hour(g.ts) >= 9))"),
+                       "OR (isodow(g.ts) = 7 AND hour(g.ts) >= 9)) "
+                       f"AND (g.ts IN (SELECT ts FROM ({HB})) OR g.ts IN (SELECT ts FROM v))"),
     "quote_spread_stats": ("SELECT con_id, date_trunc('hour', ts) AS ts, count(*) AS quotes, avg(ask - bid) AS mean_spread, "
                            "max(ask - bid) AS max_spread, min(ask - bid) AS min_spread, avg((ask + bid) / 2) AS mean_mid "
                            f"FROM ({QUOTES}) WHERE bid IS NOT NULL AND ask IS NOT NULL GROUP BY 1, 2"),
@@ -344,3 +345,35 @@ ORACLE_SQL["bar_reconciliation"] = (
     "h.close - m.mc AS d_close, coalesce(abs(h.open - m.mo) <= 1e-9 * abs(m.mo) AND abs(h.high - m.mh) <= 1e-9 * "
     "abs(m.mh) AND abs(h.low - m.ml) <= 1e-9 * abs(m.ml) AND abs(h.close - m.mc) <= 1e-9 * abs(m.mc), false) AS agrees "
     f"FROM ({HB}) h JOIN ({_REBUILT}) m USING (symbol, ts)")
+
+ORACLE_SQL["currency_strength"] = (
+    f"WITH x AS (SELECT symbol, ts, CASE WHEN close > 0 THEN ln(close) END AS l FROM ({X})), c AS (SELECT DISTINCT symbol, "
+    "upper(trim(base)) AS b, upper(trim(currency)) AS q FROM symbol_config WHERE upper(trim(sec_type)) = 'CASH'), "
+    "m AS (SELECT x.ts, b, q, 100 * (x.l - p.l) AS move FROM x JOIN x p ON p.symbol = x.symbol AND x.ts = p.ts + INTERVAL 1 HOUR "
+    "JOIN c ON c.symbol = x.symbol WHERE b IS DISTINCT FROM q AND x.l IS NOT NULL AND p.l IS NOT NULL) "
+    "SELECT ts, currency, avg(move) AS strength, count(*) AS pairs FROM (SELECT ts, b AS currency, move FROM m UNION ALL "
+    "SELECT ts, q, -move FROM m) WHERE currency IS NOT NULL GROUP BY 1, 2")
+
+_SIDES = ", ".join(f"{s}.con_id AS {n}_con_id, {s}q.q.bid AS {n}_bid, {s}q.q.ask AS {n}_ask, {s}g.imp_vol AS {n}_imp_vol, {s}g.delta AS {n}_delta"
+                   for s, n in (("c", "call"), ("p", "put")))
+ORACLE_SQL["option_board"] = (
+    "WITH o AS (SELECT con_id, exchange, upper(trim(symbol)) AS underlying, currency, expiry, strike, left(upper(trim(option_right)), 1) AS r "
+    "FROM instruments WHERE upper(trim(sec_type)) = 'OPT' AND upper(trim(option_right)) IN ('C', 'CALL', 'P', 'PUT') AND expiry IS NOT NULL "
+    "AND strike IS NOT NULL), k AS (SELECT exchange, underlying, currency, expiry, strike, min(con_id) FILTER (r = 'C') AS c, "
+    "min(con_id) FILTER (r = 'P') AS p FROM o GROUP BY ALL), "
+    f"q AS (SELECT con_id, arg_max(struct_pack(bid := bid, ask := ask), (ts, seq)) AS q FROM ({TOB}) GROUP BY 1), "
+    f"g AS ({ORACLE_SQL['option_greeks']}), i AS (SELECT DISTINCT con_id FROM o) "
+    f"SELECT k.exchange, underlying, k.currency, k.expiry, k.strike, {_SIDES} FROM k "
+    "LEFT JOIN i c ON c.con_id = k.c LEFT JOIN q cq ON cq.con_id = k.c LEFT JOIN g cg ON cg.con_id = k.c "
+    "LEFT JOIN i p ON p.con_id = k.p LEFT JOIN q pq ON pq.con_id = k.p LEFT JOIN g pg ON pg.con_id = k.p")
+
+ORACLE_SQL["market_order_slippage"] = (
+    "WITH e AS (SELECT *, upper(trim(status)) AS st FROM order_events), f AS (SELECT * FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY order_id ORDER BY ts, seq) AS rn FROM e WHERE st = 'FILLED') WHERE rn = 1 AND upper(trim(order_type)) = 'MKT'), "
+    "s AS (SELECT order_id, min(ts) AS sent_ts FROM e WHERE st = 'SENT' GROUP BY 1), "
+    f"b AS (SELECT con_id, ts, seq, bid, ask FROM ({TOB})), "
+    "q AS (SELECT f.order_id, arg_max(struct_pack(m := (b.bid + b.ask) / 2), (b.ts, b.seq)) AS q FROM f JOIN s USING (order_id) "
+    "JOIN b ON b.con_id = f.con_id AND b.ts <= s.sent_ts GROUP BY 1) "
+    "SELECT order_id, account, con_id, symbol, sent_ts, avg_fill_price AS price, q.q.m AS mid, round(CASE upper(trim(action)) "
+    "WHEN 'BUY' THEN avg_fill_price - q.q.m WHEN 'SELL' THEN q.q.m - avg_fill_price END / CASE WHEN symbol LIKE '%JPY' THEN 1e-2 ELSE 1e-4 END, 4) "
+    "AS slippage_pips, (epoch_us(ts) - epoch_us(sent_ts)) / 1e6 AS seconds FROM f JOIN s USING (order_id) LEFT JOIN q USING (order_id)")

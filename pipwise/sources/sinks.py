@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from pipwise.session import materialize
+
 ARCHIVE_SCHEMA = StructType([
     StructField("ts", TimestampType()), StructField("open", DoubleType()), StructField("high", DoubleType()),
     StructField("low", DoubleType()), StructField("close", DoubleType()), StructField("symbol", StringType()),
@@ -77,8 +79,8 @@ def export_csv(spark: SparkSession, bars: DataFrame, root: str) -> DataFrame:
     return back.select("symbol", "ts", "open", "high", "low", "close")
 
 
-def append_bars(spark: SparkSession, new_bars: DataFrame, store: str) -> int:
-    """Append bars whose (symbol, ts) the store lacks; returns how many were added.
+def append_new(spark: SparkSession, new_bars: DataFrame, store: str) -> DataFrame:
+    """Append bars whose (symbol, ts) the store lacks; returns the rows added.
 
     Run again after the append, the anti-join finds every key stored and adds nothing.
     """
@@ -86,10 +88,13 @@ def append_bars(spark: SparkSession, new_bars: DataFrame, store: str) -> int:
     from pipwise.streaming.bars import path_exists
 
     if path_exists(spark, store):
-        stored = spark.read.parquet(store).select("symbol", "ts")
+        stored = spark.read.schema(new_bars.schema).parquet(store).select("symbol", "ts")
         new_bars = gap_backfill(new_bars, stored)
-    new_bars = new_bars.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else new_bars.cache()
-    n = new_bars.count()
-    if n:
-        new_bars.write.mode("append").parquet(store)
-    return n
+    added = materialize(new_bars)
+    added.write.mode("append").parquet(store)
+    return added
+
+
+def append_bars(spark: SparkSession, new_bars: DataFrame, store: str) -> int:
+    """:func:`append_new`, returning how many rows were added."""
+    return append_new(spark, new_bars, store).count()

@@ -3,6 +3,8 @@ with short histories, flat bars, missing volumes and several symbols."""
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from indicator_formulas import price_set, volume_set
 from pipwise.operators import indicators as ind
+from pipwise.plans import jobs
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +95,24 @@ def test_appending_bars_keeps_past_values(bars):
             ok = ~np.isnan(x) & ~np.isnan(y)
             x, y = x[ok], y[ok]
         assert np.allclose(x, y, equal_nan=True, rtol=1e-9, atol=1e-12), c
+
+
+def test_own_indicators(spark, data_dir):
+    sf = os.path.join(data_dir, "odd")
+    got = jobs.range_and_breakouts(spark, sf).toPandas().set_index(["symbol", "ts", "indicator"])["value"].unstack()
+    x = jobs.x_bars(spark, sf).toPandas().sort_values(["symbol", "ts"]).set_index(["symbol", "ts"])
+    before = x.groupby(level=0).high.shift()
+    np.testing.assert_allclose(got["user_range"], (x.high - x.low) / x.close)
+    np.testing.assert_array_equal(got["user_breakout"], (x.close > before).astype(float))
+    rsi = jobs.rsi(spark, sf).toPandas().set_index(["symbol", "ts"]).sort_index()
+    np.testing.assert_allclose(got["momentum_rsi"], rsi["momentum_rsi"])
+
+
+def test_own_indicator_names(spark, data_dir):
+    own = ind.CustomIndicators()
+    own.register("mine", lambda high, low, close, w: close)
+    for taken in ("mine", "momentum_rsi"):
+        with pytest.raises(ValueError):
+            own.register(taken, lambda high, low, close, w: close)
+    with pytest.raises(ValueError):
+        own.compute(jobs.x_bars(spark, os.path.join(data_dir, "odd")), ["mine", "Mine"])

@@ -64,6 +64,9 @@ CASES = {
     "band_breakout_hours": (jobs.print_band_breakouts, ["con_id", "ts"]),
     "bar_gap_report": (jobs.hour_bar_gaps, ["symbol", "ts"]),
     "quote_spread_stats": (jobs.hourly_spreads, ["con_id", "ts"]),
+    "currency_strength": (jobs.hourly_currency_strength, ["ts", "currency"]),
+    "option_board": (jobs.option_quotes_by_strike, ["exchange", "underlying", "currency", "expiry", "strike"]),
+    "market_order_slippage": (jobs.slippage_of_market_orders, ["order_id"]),
     "bar_reconciliation": (jobs.reconciled_hours, ["symbol", "ts"]),
 }
 

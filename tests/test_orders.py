@@ -107,3 +107,64 @@ def test_order_timeline(spark, data_dir):
         assert bool(row.late) == late
         act = g.sort_values(["ts", "seq"]).iloc[0]
         assert row["size"] == (-act.total_qty if act.action.strip().upper() == "SELL" else act.total_qty)
+
+
+def test_trade_results_example(spark):
+    # Made-up fills: 10 bought at 5, 6 sold at 9, 6 bought at 10, 10 sold at 9.
+    trades = [("BUY", 10, 5.0), ("SELL", 6, 9.0), ("BUY", 6, 10.0), ("SELL", 10, 9.0)]
+    ev = _events(spark, [dict(seq=i, order_id=i, account="A", con_id=7, symbol="X", ts=T0 + dt.timedelta(minutes=i), status="FILLED", action=a,
+                              order_type="MKT", total_qty=q, avg_fill_price=p) for i, (a, q, p) in enumerate(trades)])
+    got = orders.trade_results(ev).orderBy("order_id").toPandas()
+    assert got[["closed_qty", "entry_price", "profit", "total_profit"]].to_numpy().tolist() == [[6, 5, 24, 24], [10, 8, 10, 34]]
+
+
+def test_trade_results_match_brute_force(spark, data_dir):
+    ev = jobs._read(spark, os.path.join(data_dir, "sf0.01"), "order_events")
+    want = {}
+    for _, g in orders.fills(ev).toPandas().sort_values(["ts", "seq"]).groupby(["account", "con_id"]):
+        pos, entry, total = 0, 0.0, 0.0
+        for r in g.itertuples():
+            if pos * r.qty < 0:
+                closed = min(abs(pos), abs(r.qty))
+                profit = closed * (r.price - entry) * np.sign(pos)
+                total += profit
+                want[r.order_id] = (closed, profit, total)
+                if abs(r.qty) > abs(pos):
+                    entry = r.price
+            elif r.qty:
+                entry = (abs(pos) * entry + abs(r.qty) * r.price) / (abs(pos) + abs(r.qty))
+            pos += r.qty
+    got = orders.trade_results(ev, stage=materialize).toPandas()
+    assert len(got) == len(want) > 0
+    for r in got.itertuples():
+        np.testing.assert_allclose((r.closed_qty, r.profit, r.total_profit), want[r.order_id], rtol=1e-7, atol=2e-4)
+
+
+def test_trailing_stops_match_brute_force(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.01")
+    ev, ticks, inst = (jobs._read(spark, sf, t) for t in ("order_events", "tick_messages", "instruments"))
+    px = ticks.filter("field = 4 AND value > 0").toPandas().sort_values(["ts", "seq"])
+    px = dict(list(px.groupby("con_id")))
+    want = {}
+    for s in orders.trailing_stops(ev).toPandas().itertuples():
+        best, sign = None, 1 if s.protects_long else -1
+        for r in px[s.con_id].itertuples() if s.con_id in px else []:
+            if r.ts < s.start:
+                continue
+            best = r.value if best is None else sign * max(sign * best, sign * r.value)
+            stop = None
+            if sign * best >= sign * s.trigger_price:
+                stop = best - sign * s.aux_price if not np.isnan(s.aux_price) else best * (1 - sign * s.trail_percent / 100)
+            want[s.order_id, r.seq] = stop
+            # Surely through the stop, however that is rounded to the tick.
+            if stop is not None and sign * r.value < sign * stop - 0.02:
+                break
+    got = orders.trailing_stop_levels(ev, ticks, inst).toPandas()
+    assert len(got) and set(got.order_id) == {k[0] for k in want}
+    long_ = orders.trailing_stops(ev).toPandas().set_index("order_id").protects_long
+    for order_id, g in got.sort_values(["ts", "seq"]).groupby("order_id"):
+        rows = [(seq, stop) for (order, seq), stop in want.items() if order == order_id]
+        assert g.seq.tolist() == [seq for seq, _ in rows[: len(g)]]
+        np.testing.assert_allclose(g.stop, np.array([stop for _, stop in rows[: len(g)]], float), atol=0.0051)
+        hit = (g.price <= g.stop) if long_[order_id] else (g.price >= g.stop)
+        assert not hit.iloc[:-1].any() and (hit.iloc[-1] or len(g) == len(rows))

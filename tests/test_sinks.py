@@ -77,3 +77,11 @@ def test_completeness_strict_mode(spark, data_dir, strict):
             rep.collect()
     else:
         assert rep.count() > 0
+
+
+def test_backfill_appends_once(spark, data_dir, tmp_path):
+    sf, store = os.path.join(data_dir, "sf0.01"), str(tmp_path / "store")
+    added = jobs.missing_vendor_hours(spark, sf, store).count()
+    assert added > 0 and spark.read.parquet(store).count() == added
+    assert jobs.missing_vendor_hours(spark, sf, store).count() == 0
+    assert spark.read.parquet(store).count() == added
