@@ -1,12 +1,17 @@
 """Licence texts found by their digest, whatever their case, punctuation or spelling.
 
-A text and each of its lines are brought to one canonical form: lower case, copyright lines dropped,
-variant spellings made equal, everything but letters and digits reduced to single spaces. The digest
-of that form is looked up among the digests of known licence texts and notices.
+A text and each of its lines are brought to one canonical form: lower case, copyright statements
+dropped, variant spellings made equal, everything but letters and digits reduced to single spaces. The
+digest of that form is looked up among the digests of known licence texts and notices. Long licences
+lie as published in the folder ``licenses``, each under its SPDX name.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +22,17 @@ EQUIVALENT = {
     "licence": "license", "licenced": "licensed", "sub license": "sublicense", "sub licence": "sublicense", "organisation": "organization",
     "acknowledgement": "acknowledgment", "favour": "favor", "judgement": "judgment", "merchantibility": "merchantability",
     "non infringement": "noninfringement", "per cent": "percent", "copyright holder": "copyright owner", "https": "http",
+    # Where a BSD licence names its holder.
+    "neither the names? of .{1,200}? nor the names of (?:its|their|the|any) contributors": "neither the name of the copyright owner nor the names of its contributors",
+    "this software is provided by .{1,200}? as is and any express": "this software is provided by the copyright owner as is and any express",
+    "in no event shall .{1,200}? be liable for any direct": "in no event shall the copyright owner be liable for any direct",
 }
 
+#: Lines that state who holds the copyright. Running text can have a line that starts with the word too, but other words follow it there.
+STATEMENT = (r"(?im)^\W*(?:copyright\b(?!\W*(?:holders?|owners?|ownership|notices?|statements?|disclaimers?|interests?|laws?|licen[cs]es?|licensed|permission|protection|"
+             r"patents?|treaty|doctrines|line|and|or|on|of|in|is|are|to|for|as|if|also|like|those|resulting|the (?:software|program|library|work))\b)\W*\w"
+             r"|©|\(c\)\W*(?:\d{4}|copyright)\b).*$|^\W*all rights reserved\W*$")
+
 _PERMISSION = ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
                "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY "
                "CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
@@ -27,6 +41,18 @@ _ISC = ('THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIE
         "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES "
         "WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
         "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution.\n")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+              "software without specific prior written permission.\n")
+_BSD_END = ('THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, '
+            "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+            "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+            "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+            "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS "
+            "SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
 
 #: Licence texts and notices by SPDX name.
 KNOWN = [
@@ -40,6 +66,16 @@ KNOWN = [
     ("MIT", "This project is licensed under the MIT License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
             "copyright notice and this permission notice appear in all copies.\n" + _ISC),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+            "copyright notice and this permission notice appear in all copies.\n" + _ISC),
+    ("BSD-2-Clause", _BSD + _BSD_END),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES + _BSD_END),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising "
+             "from the use of this software.\nPermission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions:\n1. The origin of this software must not be misrepresented; you must "
+             "not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be "
+             "appreciated but is not required.\n2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the "
+             "original software.\n3. This notice may not be removed or altered from any source distribution."),
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n" + _ISC),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may '
@@ -56,10 +92,40 @@ KNOWN = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+#: Titles that files put above the short licences.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "Expat License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)", "0BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "BSD-2-Clause", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD-3-Clause", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License", "The BSD License"],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng license"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+}
+
+
+def known_texts() -> Iterator[tuple[str, str]]:
+    """SPDX name and text of every known licence and notice, in each form that files have it in."""
+    for name, text in KNOWN:
+        yield name, text
+        if "\n" in text:
+            for body in (text, re.sub(r"(?m)^\d\. ", "* ", text)):
+                yield name, body
+                yield from ((name, f"{title}\n{body}") for title in TITLES.get(name, ()))
+    for file in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        name, text = file.stem, file.read_text("utf-8").strip()
+        # Many copies end before the advice on how to apply the licence.
+        for body in (text, re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0], re.split(r"\s*END OF TERMS AND CONDITIONS", text)[0]):
+            yield name, body
+            if name in TITLES:
+                yield from ((name, f"{title}\n{body}") for title in TITLES[name])
+            else:
+                yield name, body.split("\n\n", 1)[1]
+
 
 def canonical(text: Column) -> Column:
     """The form in which two spellings of one licence are equal; empty if nothing is left."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|©|\(c\)\s).*$|^\W*all rights reserved\W*$", " ")
+    out = F.regexp_replace(F.lower(text), STATEMENT, " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
     def respelt(x: Column) -> Column:
@@ -76,7 +142,7 @@ def digest(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """``digest, license``: one row for each canonical text, the first name given to it."""
-    rows = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(known or KNOWN)], "i int, license string, text string")
+    rows = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(known or known_texts())], "i int, license string, text string")
     return rows.groupBy(digest(F.col("text")).alias("digest")).agg(F.min_by("license", "i").alias("license"))
 
 
