@@ -2,7 +2,9 @@
 
 Each text becomes a short vector of style ratios. For every (language, source) group the
 minimum-covariance-determinant estimate of centre and scatter is found by concentration
-steps: keep the share of rows nearest to the current estimate, re-estimate from those, repeat.
+steps: keep the half of the rows nearest to the current estimate, re-estimate from those, repeat.
+Of several starts the one with the least determinant wins, so that copies of one odd text cannot
+pull the estimate to themselves while they are fewer than half of the rows.
 A row whose Mahalanobis distance from its group is too large is rejected. Everything is
 grouped sums and approximate quantiles, so a source with most of the rows is no burden.
 """
@@ -19,6 +21,8 @@ from pipwise.llm.text_stats import style_vector, text_stats
 LEAST_SD = (0.08, 0.25, 0.2, 0.15, 0.08, 0.12)
 #: Median of the chi-squared distribution with six degrees of freedom.
 CHI2_MEDIAN = 5.348
+#: Its 97.5% quantile: rows within it take part in the final estimate.
+CHI2_EDGE = 14.449
 
 
 def base_failed(stats: Column, min_words: int = 20, max_repeat_percent: int = 30) -> Column:
@@ -40,7 +44,8 @@ def _distance(x: list[Column], mean: Column, inverse: Column) -> Column:
 
 
 def _inverse(params: DataFrame, p: int) -> DataFrame:
-    """Replace the covariance in ``s`` (``p * p`` values) by its inverse, sweeping one pivot after another."""
+    """Replace the covariance in ``s`` (``p * p`` values) by its inverse, sweeping one pivot after another; ``log_det`` is that of the covariance."""
+    params = params.withColumn("log_det", F.lit(0.0))
     for k in range(p):
         s = F.col("s")
 
@@ -52,43 +57,59 @@ def _inverse(params: DataFrame, p: int) -> DataFrame:
                 return s[i * p + j] / pivot
             return s[i * p + j] - s[i * p + k] * s[k * p + j] / pivot
 
-        params = params.withColumn("s", F.array(*[cell(i, j) for i in range(p) for j in range(p)]))
+        params = params.withColumns({"log_det": F.col("log_det") + F.log(s[k * p + k]), "s": F.array(*[cell(i, j) for i in range(p) for j in range(p)])})
     return params.withColumn("s", F.transform("s", lambda v: -v))
 
 
-def fit_scatter(rows: DataFrame, p: int, least_sd: tuple[float, ...], share: float = 0.75, steps: int = 3) -> DataFrame:
-    """Centre ``mean``, inverse scatter ``s`` and ``spread`` for each ``g`` of ``rows`` (``g``, ``x`` array of ``p``)."""
+def _estimate(kept: DataFrame, keys: list[str], p: int, least_sd: tuple[float, ...]) -> DataFrame:
+    """``mean``, inverse scatter ``s`` and ``log_det`` of the rows of each ``keys``."""
     x = [F.col("x")[i] for i in range(p)]
-    quartiles = rows.groupBy("g").agg(*[F.percentile_approx(x[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(p)])
+    sums = kept.groupBy(*keys).agg(
+        F.count("*").alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(p)],
+        *[F.sum(x[i] * x[j]).alias(f"s{i}_{j}") for i in range(p) for j in range(i, p)])
+    n = F.col("n")
 
-    def start(i: int, j: int) -> Column:
-        if i != j:
-            return F.lit(0.0)
-        return 1.0 / F.pow(F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(least_sd[i])), 2)
+    def cov(i: int, j: int) -> Column:
+        i, j = min(i, j), max(i, j)
+        c = F.col(f"s{i}_{j}") / n - F.col(f"s{i}") * F.col(f"s{j}") / (n * n)
+        return F.greatest(c, F.lit(0.0)) + least_sd[i] ** 2 if i == j else c
 
-    params = quartiles.select("g", F.array(*[F.col(f"q{i}")[1] for i in range(p)]).alias("mean"),
-                              F.array(*[start(i, j) for i in range(p) for j in range(p)]).alias("s"))
+    return _inverse(sums.select(*keys, F.array(*[F.col(f"s{i}") / n for i in range(p)]).alias("mean"),
+                                F.array(*[cov(i, j) for i in range(p) for j in range(p)]).alias("s")), p)
+
+
+def _spread(rows: DataFrame, params: DataFrame, distance: Column) -> DataFrame:
+    """``params`` with ``spread``, by which distances are divided to have the median that they should have."""
+    near = rows.join(params, "g").groupBy("g").agg(F.percentile_approx(distance, 0.5, 1000).alias("d"))
+    return stored(params.join(near, "g").withColumn("spread", F.greatest(F.lit(1.0), F.col("d") / CHI2_MEDIAN)).drop("d"), "scatter")
+
+
+def fit_scatter(rows: DataFrame, p: int, least_sd: tuple[float, ...], share: float = 0.5, steps: int = 3, starts: int = 5) -> DataFrame:
+    """Centre ``mean``, inverse scatter ``s`` and ``spread`` for each ``g`` of ``rows`` (``g``, ``x`` array of ``p``).
+
+    One start is the median, the others are rows drawn by a hash of their values, so copies count once.
+    """
+    x = [F.col("x")[i] for i in range(p)]
+    drawn = [F.min(F.struct(F.xxhash64("x", F.lit(k)).alias("h"), F.col("x"))).alias(f"r{k}") for k in range(1, starts)]
+    quartiles = rows.groupBy("g").agg(*[F.percentile_approx(x[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(p)], *drawn)
+
+    def start(k: int) -> Column:
+        sd = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(least_sd[i])) if k == 0 else F.lit(least_sd[i]) for i in range(p)]
+        mean = F.col(f"r{k}")["x"] if k else F.array(*[F.col(f"q{i}")[1] for i in range(p)])
+        inverse = F.array(*[1.0 / F.pow(sd[i], 2) if i == j else F.lit(0.0) for i in range(p) for j in range(p)])
+        return F.struct(F.lit(k).alias("start"), mean.alias("mean"), inverse.alias("s"))
+
+    params = quartiles.select("g", F.inline(F.array(*[start(k) for k in range(starts)])))
+    distance = _distance(x, F.col("mean"), F.col("s"))
     for _ in range(steps):
         params = stored(params, "scatter")
-        near = rows.join(params, "g").select("g", "x", _distance(x, F.col("mean"), F.col("s")).alias("d"))
-        limit = stored(near.groupBy("g").agg(F.percentile_approx("d", share, 1000).alias("limit")), "limits")
-        kept = near.join(limit, "g").filter("d <= limit")
-        sums = kept.groupBy("g").agg(
-            F.count("*").alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(p)],
-            *[F.sum(x[i] * x[j]).alias(f"s{i}_{j}") for i in range(p) for j in range(i, p)])
-        n = F.col("n")
-
-        def cov(i: int, j: int, n: Column = n) -> Column:
-            i, j = min(i, j), max(i, j)
-            c = F.col(f"s{i}_{j}") / n - F.col(f"s{i}") * F.col(f"s{j}") / (n * n)
-            return F.greatest(c, F.lit(0.0)) + least_sd[i] ** 2 if i == j else c
-
-        params = _inverse(sums.select("g", F.array(*[F.col(f"s{i}") / n for i in range(p)]).alias("mean"),
-                                      F.array(*[cov(i, j) for i in range(p) for j in range(p)]).alias("s")), p)
-    params = stored(params, "scatter")
-    near = rows.join(params, "g").groupBy("g").agg(
-        F.percentile_approx(_distance(x, F.col("mean"), F.col("s")), 0.5, 1000).alias("d"))
-    return stored(params.join(near, "g").withColumn("spread", F.greatest(F.lit(1.0), F.col("d") / CHI2_MEDIAN)).drop("d"), "scatter")
+        near = rows.join(params, "g").select("g", "start", "x", distance.alias("d"))
+        limit = stored(near.groupBy("g", "start").agg(F.percentile_approx("d", share, 1000).alias("limit")), "limits")
+        params = _estimate(near.join(limit, ["g", "start"]).filter("d <= limit"), ["g", "start"], p, least_sd)
+    best = stored(params, "scatter").groupBy("g").agg(F.min(F.struct("log_det", "start", "mean", "s")).alias("b")).select("g", "b.mean", "b.s")
+    # Half of the rows give a rough scatter; all that are no outliers by it give the final one.
+    regular = rows.join(_spread(rows, stored(best, "scatter"), distance), "g").filter(distance <= CHI2_EDGE * F.col("spread")).select("g", "x")
+    return _spread(rows, stored(_estimate(regular, ["g"], p, least_sd).drop("log_det"), "scatter"), distance)
 
 
 def judge(measured: DataFrame, groups: tuple[str, str] = ("lang", "source"), stats: str = "_stats",
