@@ -11,6 +11,7 @@ number among the pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -28,16 +29,28 @@ _encoders: dict[str, object] = {}
 
 
 def encoder(ranks: str):
-    """The byte-level BPE of a ``.tiktoken`` file of merge ranks, loaded once per process."""
+    """The byte-level BPE of a ``.tiktoken`` file of merge ranks, loaded once per process.
+
+    Tokens added to the vocabulary, such as an end mark, are read from the ``.json`` file of the same name if there is one.
+    """
     if ranks not in _encoders:
         import tiktoken
 
         with open(ranks, "rb") as f:
             merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        _encoders[ranks] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        added, described = {}, os.path.splitext(ranks)[0] + ".json"
+        if os.path.exists(described):
+            with open(described, encoding="utf-8") as f:
+                added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+        _encoders[ranks] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=added)
     return _encoders[ranks]
 
 
+def token_ids(text: str, ranks: str) -> list[int]:
+    """Ids of ``text``, in which added tokens written out count as what they are."""
+    return encoder(ranks).encode(text, allowed_special="all")
+
+
 def complement(counts: np.ndarray, room: int, most: int = 3) -> list[int] | None:
     """At most ``most`` (up to three) lengths that add up to ``room`` and are available (``counts`` by length), the longest first."""
     if most and room < len(counts) and counts[room]:
@@ -103,11 +116,10 @@ def _plan(counts: np.ndarray, size: int, most: int) -> list[tuple[list[int], int
 def pieces(docs: DataFrame, ranks: str, size: int = 1024, end: int = 2) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of every piece; the first of a cut document may be shorter."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(ranks).encode_ordinary
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text or ""), end], "<u4")
+                ids = np.array([*token_ids(text or "", ranks), end], "<u4")
                 first = (len(ids) - 1) % size + 1
                 for k, b in enumerate(range(first, len(ids) + 1, size)):
                     a = max(0, b - size)
