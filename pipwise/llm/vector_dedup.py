@@ -74,32 +74,14 @@ class Quantiser:
         return square - own <= 2 * apart * (reach + 1e-9)
 
 
-def similar_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
-                    cosine: float = 0.98) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``rows``.
-
-    Rows with equal labels are linked if their cosine is at least ``cosine``. A null, zero or
-    non-finite vector, or a null label, is linked with nothing, as is a vector of another length than
-    most. ``component_id`` is the smallest id reachable over links and ``kept`` is true for the row
-    with that id. Repeated rows each count as one.
-    """
-    rows = rows.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).cast("string").alias("label"))
-    usable = F.col("v").isNotNull() & F.col("label").isNotNull() & F.forall("v", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))) \
-        & F.exists("v", lambda c: c != 0)
-    usable = F.coalesce(usable, F.lit(False))
-    # Equal vectors are one node from here on.
-    rows = stored(rows.withColumn("node", F.when(usable, F.xxhash64("label", F.transform("v", lambda c: c + F.lit(0.0))))), "vectors")
-    nodes = rows.filter("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("v").alias("v"), F.count("*").alias("copies"))
-    widths = nodes.groupBy(F.size("v").alias("w")).count().orderBy(F.desc("count"), "w").first()
-    if widths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    nodes = stored(nodes.filter(F.size("v") == widths["w"]), "vector-nodes")
+def _links(nodes: DataFrame, cosine: float) -> DataFrame:
+    """``a, n, b``: links found between ``nodes``, whose vectors all have one length. ``n`` adds up to the rows linked with ``a``, ``b`` is connected with it."""
     total = nodes.count()
     sample = nodes.orderBy(F.xxhash64("node")).limit(FIT_ROWS).select("v").toPandas()["v"]
     x = np.stack(sample.to_numpy()).astype(float)
     x /= np.abs(x).max(axis=1, keepdims=True)
     quantiser = Quantiser(x / np.linalg.norm(x, axis=1, keepdims=True), lists=int(np.clip(total // 2000, 8, 4096)))
-    shared = rows.sparkSession.sparkContext.broadcast(quantiser)
+    shared = nodes.sparkSession.sparkContext.broadcast(quantiser)
     reach = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
 
     def unit(v: pd.Series) -> np.ndarray:
@@ -159,7 +141,30 @@ def similar_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embe
         counts = found.set_index("a")["n"]
         return pd.DataFrame([(v, int(counts.get(v, 0)), top(v)) for v in names], columns=["a", "n", "b"])
 
-    links = stored(both.groupBy("label", "list", "part", "ask").applyInPandas(link, "a long, n long, b long"), "links")
+    return stored(both.groupBy("label", "list", "part", "ask").applyInPandas(link, "a long, n long, b long"), "links")
+
+
+def similar_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
+                    cosine: float = 0.98) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``rows``.
+
+    Rows with equal labels are linked if their cosine is at least ``cosine``. A null, zero or
+    non-finite vector, or a null label, is linked with nothing, and vectors of different lengths are
+    not linked with each other. ``component_id`` is the smallest id reachable over links and ``kept``
+    is true for the row with that id. Repeated rows each count as one.
+    """
+    rows = rows.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).cast("string").alias("label"))
+    usable = F.col("v").isNotNull() & F.col("label").isNotNull() & F.forall("v", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))) \
+        & F.exists("v", lambda c: c != 0)
+    usable = F.coalesce(usable, F.lit(False))
+    # Equal vectors are one node from here on.
+    rows = stored(rows.withColumn("node", F.when(usable, F.xxhash64("label", F.transform("v", lambda c: c + F.lit(0.0))))), "vectors")
+    nodes = stored(rows.filter("node is not null").groupBy("node").agg(
+        F.first("label").alias("label"), F.first("v").alias("v"), F.count("*").alias("copies")), "vector-nodes")
+    links = nodes.sparkSession.createDataFrame([], "a long, n long, b long")
+    # A vector without another of its length has no links.
+    for width in nodes.groupBy(F.size("v").alias("w")).count().filter("count > 1").orderBy("w").collect():
+        links = links.union(_links(nodes.filter(F.size("v") == width["w"]), cosine))
     found = nodes.select("node", "copies").join(links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n")), "node", "left") \
         .join(components(links), "node", "left").select("node", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("root", "node").alias("root"))
     named = stored(rows.select("vec_id", "node").join(found, "node", "left"), "named")
