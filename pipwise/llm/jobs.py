@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.llm import (license_scan, mixing, outlier_rules, packing, page_text, set_join, site_quality, toxicity, transcripts,
-                         vector_dedup)
+from pipwise.llm import (license_scan, mixing, outlier_rules, packing, page_text, personal_data, phrases, set_join, site_quality, toxicity,
+                         transcripts, vector_dedup, whitening)
 from pipwise.llm.storage import read, stored
 
 
@@ -89,3 +89,25 @@ def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     turns = read(spark, folder, "conversations")
     known = turns.filter(F.pmod(F.xxhash64("conv_id"), F.lit(2)) == 0)
     return transcripts.recover_roles(turns.select("conv_id", "turn", "text"), transcripts.fit_speakers(known))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates, scaled to variance 1, along the four directions of largest variance."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how many addresses, cards and phone numbers it holds, and where all its personal data lies."""
+    found = personal_data.find_in(read(spark, folder, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.ALWAYS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(of(*personal_data.ALWAYS)), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("findings")).alias("spans"))
