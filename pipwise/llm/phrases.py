@@ -26,9 +26,9 @@ CELL_BITS = 26
 #: Pairs found more often are dealt out by their third word too.
 LARGE = 200_000
 #: Suffixes that one task sorts.
-SORTED = 2_000_000
+SORTED = 1_000_000
 #: Bytes of text cut into words at once. Its arrays take about thirty times as much memory.
-SLICE = 5_000_000
+SLICE = 1_500_000
 
 #: A-Z in lower case, tabs as spaces, and the marks that end a piece as line feeds.
 BYTES = bytes(32 if b == 9 else 10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
