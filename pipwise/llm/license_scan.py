@@ -29,9 +29,11 @@ EQUIVALENT = {
 }
 
 #: Lines that state who holds the copyright. Running text can have a line that starts with the word too, but other words follow it there.
-STATEMENT = (r"(?im)^\W*(?:copyright\b(?!\W*(?:holders?|owners?|ownership|notices?|statements?|disclaimers?|interests?|laws?|licen[cs]es?|licensed|permission|protection|"
-             r"patents?|treaty|doctrines|line|and|or|on|of|in|is|are|to|for|as|if|also|like|those|resulting|the (?:software|program|library|work))\b)\W*\w"
-             r"|©|\(c\)\W*(?:\d{4}|copyright)\b).*$|^\W*all rights reserved\W*$")
+#: A match stays within its line, and letters of every script are letters (U).
+STATEMENT = (r"(?imU)^[^\w\n]*+(?:copyright\b(?![^\w\n]*+(?:holders?|owners?|ownership|notices?|statements?|disclaimers?|interests?|laws?|licen[cs]es?|licensed|permission|"
+             r"protection|patents?|treaty|doctrines|line|and|or|on|of|in|is|are|to|for|as|if|also|like|those|resulting|the (?:software|program|library|work))\b)[^\w\n]*+\w"
+             r"|all rights reserved[^\w\n]*+$).*$"
+             r"|^[^\w\n(©]*+(?:©|\(c\)[^\w\n]*+(?:\d{4}|copyright)\b).*$")
 
 _PERMISSION = ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
                "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY "

@@ -47,8 +47,20 @@ def encoder(ranks: str):
 
 
 def token_ids(text: str, ranks: str) -> list[int]:
-    """Ids of ``text``, in which added tokens written out count as what they are."""
-    return encoder(ranks).encode(text, allowed_special="all")
+    """Ids of ``text``, in which added tokens written out count as what they are.
+
+    White space of about a million characters in a row overflows the faster encoder's pattern
+    matching; such texts go to the slower one, which reads the ``.json`` file.
+    """
+    try:
+        return encoder(ranks).encode(text, allowed_special="all")
+    except ValueError:
+        described = os.path.splitext(ranks)[0] + ".json"
+        if described not in _encoders:
+            from tokenizers import Tokenizer
+
+            _encoders[described] = Tokenizer.from_file(described)
+        return _encoders[described].encode(text, add_special_tokens=False).ids
 
 
 def complement(counts: np.ndarray, room: int, most: int = 3) -> list[int] | None:

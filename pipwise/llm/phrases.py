@@ -26,7 +26,7 @@ CELL_BITS = 26
 #: Pairs found more often are dealt out by their third word too.
 LARGE = 200_000
 #: Suffixes that one task sorts.
-SORTED = 1_000_000
+SORTED = 500_000
 #: Bytes of text cut into words at once. Its arrays take about thirty times as much memory.
 SLICE = 1_500_000
 
