@@ -211,12 +211,12 @@ def grid_nearest(hb: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFram
                     F.when(later, F.col("ts")).otherwise(F.col("_pts")).alias("source_ts"))
 
 
-def intrabar_stats(mb: DataFrame) -> DataFrame:
-    """Per symbol and hour, over minute midpoints ``(open+close)/2``: median, mean, sample deviation, count."""
+def intrabar_stats(mb: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Per series (by default symbol) and hour, over minute midpoints ``(open+close)/2``: median, mean, sample deviation, count."""
     x = (F.col("open") + F.col("close")) / 2
     m = mb.filter(F.col("open").isNotNull() & F.col("close").isNotNull()) \
-        .select("symbol", F.date_trunc("hour", "ts").alias("ts"), x.alias("x"))
-    return m.groupBy("symbol", "ts").agg(F.median("x").alias("mid"), F.avg("x").alias("avg"),
+        .select(*keys, F.date_trunc("hour", "ts").alias("ts"), x.alias("x"))
+    return m.groupBy(*keys, "ts").agg(F.median("x").alias("mid"), F.avg("x").alias("avg"),
                                           F.stddev_samp("x").alias("spread"), F.count("x").alias("minutes"))
 
 

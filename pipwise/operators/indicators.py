@@ -540,6 +540,7 @@ class CustomIndicators:
                 return {f"_own_{i}": self._own[n][0](F.col("high"), F.col("low"), F.col("close"), w).cast("double") for i, n in enumerate(own)}
 
             d = windowed(ordered(x.select(*keys, "ts", "high", "low", "close"), keys), keys, values, halo=max(self._own[n][1] for n in own))
-            wide = d.select(*keys, "ts", *[F.col(f"_own_{i}").alias(n) for i, n in enumerate(own)])
-            parts.append(wide.unpivot([*keys, "ts"], own, "indicator", "value"))
+            # Names are values here, never column names, so any two different names can stand side by side.
+            named = F.array(*[F.struct(F.lit(n).alias("indicator"), F.col(f"_own_{i}").alias("value")) for i, n in enumerate(own)])
+            parts.append(d.select(*keys, "ts", F.inline(named)))
         return reduce(DataFrame.unionByName, parts)

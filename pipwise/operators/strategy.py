@@ -204,6 +204,22 @@ def prediction_outcomes(r: DataFrame, log: DataFrame, cost_pips: float = 0.7, th
     return out.withColumn("pnl", pn)
 
 
+def signal_outcomes(signals: DataFrame, hours: DataFrame, cost_pips: float = 0.7) -> DataFrame:
+    """Profit of following each signal for the hour after it, and each symbol's running total.
+
+    ``hours`` holds the hour bars that the market then gave. A signal is scored by the bar that starts
+    exactly one hour after it and by no later one. Without that bar a BUY or SELL has a null profit, which
+    counts as 0 in the total.
+    """
+    following = hours.select("symbol", (F.col("ts") - F.expr("INTERVAL 1 HOUR")).alias("ts"),
+                             ((F.col("close") - F.col("open")) / F.when(is_jpy("symbol"), 100.0).otherwise(1.0)).alias("actual"))
+    d = signals.select("symbol", "ts", "signal").join(following, ["symbol", "ts"], "left")
+    cost = F.lit(cost_pips * PIP)
+    d = d.withColumn("pnl", F.when(F.col("signal") == "BUY", F.col("actual") - cost).when(F.col("signal") == "SELL", -F.col("actual") - cost).otherwise(0.0))
+    d = linear_scan(ordered(d), ["symbol"], [("total_pnl", F.coalesce("pnl", F.lit(0.0)), 1.0)])
+    return d.select("symbol", "ts", "signal", "actual", "pnl", "total_pnl")
+
+
 def regression_metrics(target: DataFrame, predictions: DataFrame) -> DataFrame:
     """Forecasts (``symbol, ts, prediction``) scored against the target ``y`` per symbol:
     MAE, R squared against the population variance of ``y``, rows used."""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.operators import bars, features, indicators, instruments, market, models, orders, strategy
+from pipwise.operators import bars, features, indicators, instruments, market, models, orders, pair_models, strategy
 from pipwise.session import ensure_utc, materialize, work_dir
 from pipwise.sources.sinks import append_new
 from pipwise.sources.tables import read_table
@@ -383,6 +383,14 @@ def backtest(spark, folder, predictions, thresh: float = 2.5, slip: float = 0.3)
     return strategy.backtest_pnl(frame, thresh, slip)
 
 
+def pair_model_backtest(spark, folder, models_to: str | None = None):
+    """Fit a model of its own for every symbol on the first 80% of its hours, store the models in ``models_to``
+    (by default a new folder), and trade the other hours by their forecasts."""
+    rows = materialize(pair_models.pair_rows(bars.stale_bar_mask(hb(spark, folder))))
+    fitted = pair_models.save_pair_models(pair_models.fit_pair_models(rows), models_to or work_dir(spark, "pair-models"))
+    return pair_models.pair_backtest(pair_models.pair_forecasts(rows.filter("not trains"), fitted))
+
+
 # ---- market messages -----------------------------------------------------------
 
 def _ticks(spark, folder):
@@ -511,6 +519,39 @@ def streamed_hour_bars(spark, folder):
     return current_bars(spark, f"{out}/bars")
 
 
+def con_symbols(spark, folder):
+    """Which symbols each streamed instrument stands for."""
+    return _read(spark, folder, "symbol_config").select("con_id", "symbol").distinct()
+
+
+def live_enriched_hours(spark, folder, files_per_batch: int = 1):
+    """Replay the tick log as a stream and return enriched hours made from its bars alone."""
+    from pipwise.streaming.enriched import current_enriched_hours, start_enriched_stream
+
+    out = work_dir(spark, "live-enriched")
+    start_enriched_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), out, files_per_batch).awaitTermination()
+    return current_enriched_hours(spark, out, con_symbols(spark, folder))
+
+
+def refreshed_bar_store(spark, folder, store: str | None = None):
+    """Add stored bars, fetched hours that are missing, and newly streamed bars to the bar store in ``store``
+    (by default a new folder) in one step; returns the whole store.
+
+    The stream's own state lies in the same folder, so the next refresh reads only new messages.
+    """
+    from pipwise.sources.bar_store import BarStore
+    from pipwise.streaming.bars import current_bars, start_bar_stream
+
+    store = store or work_dir(spark, "bar-store")
+    start_bar_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), f"{store}/stream").awaitTermination()
+    live = current_bars(spark, f"{store}/stream/bars").join(con_symbols(spark, folder), "con_id")
+    held = deduped_bars(spark, folder)
+    fetched = bars.vendor_hour_bars(_read(spark, folder, "vendor_bars")).withColumn("resolution", F.lit("hour"))
+    target = BarStore(spark, store)
+    target.add([("stored", held), ("vendor", fetched), ("stream", live)])
+    return target.read()
+
+
 def streamed_quote_snapshots(spark, folder):
     """Replay the tick log as a stream into hour-bucketed snapshot files with latest
     order and position views; return the snapshots the sink holds."""
@@ -628,10 +669,10 @@ def state_roundtrip(spark, folder):
     return spark.createDataFrame(rows, "item string, unchanged boolean")
 
 
-def streamed_signals(spark, folder):
+def _run_signal_stream(spark, folder) -> str:
     """Fit feature parameters and the network on stored bars, then replay the tick log as a
-    stream and write a signal per symbol for every newly closed hour."""
-    from pipwise.streaming.signals import SignalModel, current_signals, start_signal_stream
+    stream and write a signal per symbol for every newly closed hour; returns the stream's folder."""
+    from pipwise.streaming.signals import SignalModel, start_signal_stream
 
     h, m = materialize(hb(spark, folder)), materialize(mb(spark, folder))
     ts = models.training_set(spark, h, m, models.FeatureSpec(), stage=materialize)
@@ -639,8 +680,24 @@ def streamed_signals(spark, folder):
     rows = materialize(ts.rows)
     model = SignalModel(ts.spec, materialize(ts.feature_scales), ts.order,
                         models.fit_network(rows, models.network_for(ts)), tscales)
-    cfg = _read(spark, folder, "symbol_config").select("con_id", "symbol").dropDuplicates(["con_id"])
     out = work_dir(spark, "signals")
-    q = start_signal_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), cfg, h, m, model, out)
+    q = start_signal_stream(spark, folder, "tick_messages.parquet", sec_types(spark, folder), con_symbols(spark, folder), h, m, model, out)
     q.awaitTermination()
-    return current_signals(spark, out)
+    return out
+
+
+def streamed_signals(spark, folder):
+    """A signal per symbol for every hour that closed while the tick log was replayed as a stream."""
+    from pipwise.streaming.signals import current_signals
+
+    return current_signals(spark, _run_signal_stream(spark, folder))
+
+
+def streamed_signal_outcomes(spark, folder):
+    """What each streamed signal earned in the hour after it, by the same stream's hour bars."""
+    from pipwise.streaming.bars import current_bars
+    from pipwise.streaming.signals import current_signals, live_symbol_bars
+
+    out = _run_signal_stream(spark, folder)
+    hours = live_symbol_bars(spark, current_bars(spark, f"{out}/bars"), con_symbols(spark, folder), "hour")
+    return strategy.signal_outcomes(current_signals(spark, out), hours)

@@ -1,12 +1,14 @@
 """Trading signals for every newly closed hour, driven by the tick stream.
 
 Each micro-batch updates the live bars (see :mod:`pipwise.streaming.bars`),
-then finds hours that have closed since the last batch: hours that end at or
-before the latest message seen. For those hours it combines the stored bars
-with the live bars, builds features with the frozen training parameters, scores
-them with the saved network, turns predictions into expected changes and writes
-BUY, SELL or WAIT per symbol to a signal table (a version per batch, newest
-version wins, so restarts and replays never duplicate a signal).
+then finds each symbol's hours to score: those that end at or before the latest
+message seen and either have no signal yet or lie at or after the symbol's earliest
+message in this batch. For those hours it combines the stored bars with the live
+bars, builds features with the frozen training parameters, scores them with the
+saved network, turns predictions into expected changes and writes BUY, SELL or
+WAIT per symbol to a signal table (a version per batch, newest version wins, so
+restarts and replays never duplicate a signal). However the messages are split
+into files, the same signals result.
 """
 
 from __future__ import annotations
@@ -39,9 +41,9 @@ def live_symbol_bars(spark: SparkSession, live: DataFrame, con_symbols: DataFram
 
 
 def signals_for(spark: SparkSession, hb: DataFrame, mb: DataFrame, model: SignalModel, hours: DataFrame) -> DataFrame:
-    """Scored signals per symbol for the given closed ``hours`` (column ``ts``)."""
+    """Scored signals per symbol for the given closed ``hours`` (``symbol, ts``)."""
     rows = materialize(models.frozen_rows(spark, hb, mb, model.spec, model.scales, model.order, stage=materialize).filter("complete"))
-    rows = rows.join(hours, "ts").join(model.target_scales, "symbol", "left")
+    rows = rows.join(hours, ["symbol", "ts"]).join(model.target_scales, "symbol", "left")
     scored = models.score(rows.select("symbol", "ts", "features", "weekday_code", "hour_code", "scale"),
                           model.weights)
     changes = strategy.expected_change(rows, scored, model.spec.target_base)
@@ -62,12 +64,15 @@ def start_signal_stream(spark: SparkSession, source_dir: str, file_glob: str, se
         seen = live.filter(F.col("resolution") == "minute").agg(F.max("ts").alias("m")).first().m
         if seen is None:
             return
-        hours = live.filter((F.col("resolution") == "hour")
-                            & (F.col("ts") + F.expr("INTERVAL 1 HOUR") <= F.lit(seen))).select("ts").distinct()
+        closed = live.filter((F.col("resolution") == "hour") & (F.col("ts") + F.expr("INTERVAL 1 HOUR") <= F.lit(seen)))
+        # Features look back only, so a message changes no signal of its instrument before its hour.
+        touched = batch.groupBy("con_id").agg(F.date_trunc("hour", F.min("ts")).alias("_from"))
+        hours = closed.join(touched, "con_id", "left").join(maps, "con_id").select("symbol", "ts", (F.col("ts") >= F.col("_from")).alias("_changed"))
         if path_exists(spark, f"{out}/signals"):
-            done = spark.read.schema("ts timestamp, version long").parquet(f"{out}/signals") \
-                .filter(F.col("version") < batch_id).select("ts").distinct()
-            hours = hours.join(done, "ts", "left_anti")
+            done = spark.read.schema("symbol string, ts timestamp, version long").parquet(f"{out}/signals") \
+                .filter(F.col("version") < batch_id).select("symbol", "ts").distinct().withColumn("_done", F.lit(True))
+            hours = hours.join(done, ["symbol", "ts"], "left").filter("_done is null or _changed")
+        hours = hours.select("symbol", "ts").distinct()
         hours = hours.checkpoint(eager=True)
         if hours.isEmpty():
             return

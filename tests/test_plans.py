@@ -16,7 +16,7 @@ LAYOUT_COLUMNS = ("_blk", "_pb", "_sb", "_cb", "_rb")
 ORDERED_JOBS = [jobs.rsi, jobs.adx, jobs.trix, jobs.ichimoku, jobs.kst, jobs.volume_flow, jobs.negative_volume_index,
                 jobs.masked_stale_bars, jobs.nearest_hourly_grid, jobs.enriched_differences, jobs.lagged_prices,
                 jobs.price_emas, jobs.book_after_each_message, jobs.quote_snapshots, jobs.quote_sides,
-                jobs.prints_with_quotes, jobs.current_orders, jobs.stop_levels,
+                jobs.prints_with_quotes, jobs.stop_levels,
                 jobs.train_test_split, jobs.close_ema]
 
 
@@ -33,6 +33,12 @@ def test_windows_use_the_sequenced_layout(spark, data_dir, job):
         assert any(c in spec for c in LAYOUT_COLUMNS), spec
 
 
+def test_order_status_has_one_window_per_order(spark, data_dir):
+    """An order has few status rows, so its window needs no blocks."""
+    plan = _plan(jobs.current_orders(spark, os.path.join(data_dir, "sf0.01")))
+    assert all(spec.startswith("order_id#") for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan))
+
+
 def test_scans_prune_and_push(spark, data_dir):
     plan = _plan(jobs.trade_prints(spark, os.path.join(data_dir, "sf0.01")))
     assert "EqualTo(field,48)" in plan
