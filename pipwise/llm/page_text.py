@@ -2,9 +2,10 @@
 
 Pages of a host are put in order of their URL path, and the visible lines of each are aligned with
 those of the page before it (the first page: the one after it) by their longest common subsequence.
-What both have is the site's frame and is deleted. Markup that names its purpose (navigation, forms,
-adverts, reader comments and so on) is left out from the start, and a page that declares its article
-gives that whole: a sentence that two articles share is not frame.
+What both have is the site's frame and is deleted. Markup supports this: what names its purpose
+(navigation, forms, adverts, reader comments and so on) is left out from the start, and where a page
+declares an article, whole sentences in it stay although the neighbour has them too, since articles
+quote each other. A declared article that is small beside the page's other own lines is a teaser.
 """
 
 from __future__ import annotations
@@ -32,11 +33,11 @@ NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-
                    r"""related|breadcrumbs?|newsletter|subscribe|pop-?up|modal|complementary|contentinfo|search)(?![a-z])""", re.I)
 
 
-def visible_lines(page: str | None) -> tuple[list[str], bool]:
-    """Text of the blocks outside named frames, in page order, and whether they are a declared article."""
+def visible_lines(page: str | None) -> tuple[list[str], list[bool]]:
+    """Text of the blocks outside named frames, in page order, and whether each lies in a declared article."""
     page = page or ""
-    inside: list[str] = []
-    outside: list[str] = []
+    lines: list[str] = []
+    declared: list[bool] = []
     parts: list[str] = []
     open_: list[tuple[str, bool, bool]] = []
     hidden = article = 0
@@ -53,7 +54,8 @@ def visible_lines(page: str | None) -> tuple[list[str], bool]:
         line = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if line:
-            (inside if article else outside).append(line)
+            lines.append(line)
+            declared.append(article > 0)
 
     while True:
         tag = TAG.search(page, at)
@@ -89,7 +91,30 @@ def visible_lines(page: str | None) -> tuple[list[str], bool]:
                 hidden += frame
                 article += holds
     end_block()
-    return (inside, True) if inside else (outside, False)
+    return lines, declared
+
+
+#: A shared line of an article stays if it reads like prose: it ends like a sentence, or is at least so long.
+SENTENCE_CHARS = 40
+#: How many times as long as the declared article a page's other own lines must be to be the main text.
+TEASER = 2
+
+
+def main_lines(lines: list[str], declared: list[bool], shared: set[int]) -> list[str]:
+    """The lines that are main text, given those that the neighbour page has too."""
+    article = [i for i, inside in enumerate(declared) if inside]
+    others = [x for i, x in enumerate(lines) if not declared[i] and i not in shared]
+    length = sum(len(lines[i]) for i in article)
+    if sum(map(len, others)) > TEASER * length:
+        return others
+    if 2 * sum(len(lines[i]) for i in article if i in shared) > length:
+        # The neighbour tells the same story.
+        shared = set()
+
+    def sentence(line: str) -> bool:
+        return len(line) >= SENTENCE_CHARS or line.rstrip("\"'”’»)")[-1:] in tuple(".?…:;。？")
+
+    return [lines[i] for i in article if i not in shared or sentence(lines[i])]
 
 
 def common_lines(a: list[int], b: list[int]) -> list[int]:
@@ -120,24 +145,35 @@ def _line_hashes(lines: list[str]) -> list[int]:
 
 
 def _frames(light: DataFrame) -> DataFrame:
-    """``page, shared``: which lines each page without a declared article shares with its neighbour."""
+    """``page, shared``: which lines each page shares with its neighbour."""
     key = "host string, path string, page long"
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [r for batch in batches for r in batch.itertuples(index=False)]
-        out = []
-        for i, row in enumerate(rows):
-            before = rows[i - 1] if i and rows[i - 1].host == row.host else None
-            after = rows[i + 1] if i + 1 < len(rows) and rows[i + 1].host == row.host else None
+        before = row = None
+        edge = True
+
+        def paired(after, last: bool) -> tuple:
+            one, two = (x if x is not None and x.host == row.host else None for x in (before, after))
+            other = one or two
             # The first row does not know the one before it, nor the last one the one after it.
-            unsure = i == 0 or i == len(rows) - 1
-            other = before or after
-            shared = common_lines(list(row.lines), list(other.lines)) if other is not None and not row.declared and len(row.lines) else []
-            out.append((row.host, row.path, row.page, shared, unsure, row.declared, list(row.lines) if unsure else None, before is not None))
-        yield pd.DataFrame(out, columns=["host", "path", "page", "shared", "unsure", "declared", "lines", "sure"])
+            unsure = edge or last
+            return (row.host, row.path, row.page, common_lines(list(row.lines), list(other.lines)) if other is not None else [], unsure,
+                    list(row.lines) if unsure else None, one is not None)
+
+        columns = ["host", "path", "page", "shared", "unsure", "lines", "sure"]
+        for batch in batches:
+            out = []
+            for after in batch.itertuples(index=False):
+                if row is not None:
+                    out.append(paired(after, False))
+                    edge = False
+                before, row = row, after
+            yield pd.DataFrame(out, columns=columns)
+        if row is not None:
+            yield pd.DataFrame([paired(None, True)], columns=columns)
 
     paired = stored(light.repartitionByRange("host", "path", "page").sortWithinPartitions("host", "path", "page").mapInPandas(
-        pair, f"{key}, shared array<int>, unsure boolean, declared boolean, lines array<long>, sure boolean"), "pairs")
+        pair, f"{key}, shared array<int>, unsure boolean, lines array<long>, sure boolean"), "pairs")
     # Two rows a task are left: the ends of its range.
     order = Window.partitionBy("host").orderBy("path", "page")
     ends = paired.filter("unsure").withColumns({"before": F.lag("lines").over(order), "after": F.lead("lines").over(order)})
@@ -151,8 +187,8 @@ def _frames(light: DataFrame) -> DataFrame:
                               else common_lines(list(row.lines), list(other)))
             yield pd.DataFrame({"page": batch["page"], "shared": shared})
 
-    settled = ends.filter("not declared").select("page", "shared", "lines", "sure", "before", "after").mapInPandas(settle, "page long, shared array<int>")
-    return paired.filter("not unsure and not declared").select("page", "shared").union(settled).filter("size(shared) > 0")
+    settled = ends.select("page", "shared", "lines", "sure", "before", "after").mapInPandas(settle, "page long, shared array<int>")
+    return paired.filter("not unsure").select("page", "shared").union(settled).filter("size(shared) > 0")
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page_html: str = "html") -> DataFrame:
@@ -169,12 +205,12 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page
         for batch in batches:
             found = [visible_lines(h) for h in batch["html"]]
             yield pd.DataFrame({"host": batch["host"], "path": batch["path"], "page": batch["page"],
-                                "lines": [_line_hashes(x) for x, _ in found], "declared": [d for _, d in found]})
+                                "lines": [_line_hashes(x) for x, _ in found]})
 
     path = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://[^/?#]*([^?#]*)", 1), F.lit(""))
     light = keyed.select(host.alias("host"), path.alias("path"), "page", "html").mapInPandas(
-        read, "host string, path string, page long, lines array<long>, declared boolean")
-    light = light.groupBy("host", "page").agg(F.min("path").alias("path"), F.first("lines").alias("lines"), F.first("declared").alias("declared"))
+        read, "host string, path string, page long, lines array<long>")
+    light = light.groupBy("host", "page").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
     frames = stored(_frames(stored(light, "lines")), "frames")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,8 +218,7 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page
             texts = []
             for source, shared in zip(batch["html"], batch["shared"]):
                 lines, declared = visible_lines(source)
-                drop = set() if declared or shared is None else set(shared)
-                texts.append(" ".join(x for i, x in enumerate(lines) if i not in drop))
+                texts.append(" ".join(main_lines(lines, declared, set() if shared is None else set(shared))))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     kind = pages.schema["page_id"].dataType.simpleString()
