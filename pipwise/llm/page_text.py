@@ -99,6 +99,9 @@ SENTENCE_CHARS = 40
 #: How many times as long as the declared article a page's other own lines must be to be the main text.
 TEASER = 2
 
+#: Share of an article from which the neighbour tells the same story, so that nothing of it is frame.
+SAME_STORY = 0.75
+
 
 def main_lines(lines: list[str], declared: list[bool], shared: set[int]) -> list[str]:
     """The lines that are main text, given those that the neighbour page has too."""
@@ -107,8 +110,7 @@ def main_lines(lines: list[str], declared: list[bool], shared: set[int]) -> list
     length = sum(len(lines[i]) for i in article)
     if sum(map(len, others)) > TEASER * length:
         return others
-    if 2 * sum(len(lines[i]) for i in article if i in shared) > length:
-        # The neighbour tells the same story.
+    if sum(len(lines[i]) for i in article if i in shared) > SAME_STORY * length:
         shared = set()
 
     def sentence(line: str) -> bool:
