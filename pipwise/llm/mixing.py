@@ -9,6 +9,8 @@ nothing per document is ever gathered.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,10 @@ def _cells(text: Column) -> Column:
 
 def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", domain: str = "domain") -> np.ndarray:
     """Log chance of each word cell in each domain (cells by domains) from ``labelled``; other domains are ignored."""
-    drawn = labelled.filter(F.col(domain).isin(domains)).orderBy(F.xxhash64(text), text).limit(LABELLED)
+    # Rows are chosen by hash alone, so that no task sorts whole texts; copies of the last text drawn come along.
+    labelled = labelled.filter(F.col(domain).isin(domains)).withColumn("_h", F.xxhash64(text))
+    last = labelled.select("_h").orderBy("_h").limit(LABELLED).agg(F.max("_h")).first()[0]
+    drawn = labelled.filter(F.col("_h") <= F.lit(last))
     found = drawn.select(F.col(domain).alias("d"), F.explode(_cells(F.col(text))).alias("c")).groupBy("d", "c").count().collect()
     counts = np.full((CELLS, len(domains)), 0.5)
     for row in found:
@@ -80,6 +85,9 @@ def solve_rates(rows: DataFrame, target: np.ndarray, floor: float = 0.0, steps:
             break
         taken.append((metric @ gap).tolist())
         now = np.array(rows.agg(*[F.sum(n * p[i] * rate(F.col("_d"), taken, floor)) for i in range(k)]).first())
+    else:
+        if np.abs(now - wanted).max() > close * wanted.sum():
+            warnings.warn(f"the target shares were not reached in {steps} steps", stacklevel=2)
     return taken
 
 
@@ -91,8 +99,8 @@ def rate(domains: Column, taken: list[list[float]], floor: float = 0.0) -> Colum
     return out
 
 
-def mix(docs: DataFrame, labelled: DataFrame, target: dict[str, float], text: str = "text", domain: str = "domain", floor: float = 0.0) -> DataFrame:
-    """``docs`` with ``rate``, ``copies`` and ``domains`` (name to probability); columns of these names are replaced.
+def mix(docs: DataFrame, labelled: DataFrame, target: dict[str, float], text: str = "text", domain: str = "domain", floor: float = 0.0, prefix: str = "") -> DataFrame:
+    """``docs`` with ``rate``, ``copies`` and ``domains`` (name to probability), their names after ``prefix``; columns of these names are replaced.
 
     ``copies`` is the rate rounded up or down, by a hash of the text, so that it is right on average.
     Tokens are counted as words. A null or empty text belongs to every domain alike and counts no tokens.
@@ -104,10 +112,11 @@ def mix(docs: DataFrame, labelled: DataFrame, target: dict[str, float], text: st
     taken = solve_rates(rows, share / share.sum(), floor)
     chance = F.pmod(F.xxhash64(text, F.lit("copies")), F.lit(1_000_003)) / 1_000_003.0
     named = F.map_from_arrays(F.array(*map(F.lit, names)), F.col("_d")["p"])
-    out = rows.withColumn("rate", rate(F.col("_d"), taken, floor)).withColumn("domains", named)
-    return out.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("_d")
+    out = rows.withColumn(f"{prefix}rate", rate(F.col("_d"), taken, floor)).withColumn(f"{prefix}domains", named)
+    return out.withColumn(f"{prefix}copies", F.floor(F.col(f"{prefix}rate") + chance).cast("int")).drop("_d")
 
 
-def repeat(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """Each row as often as its ``copies`` say."""
-    return mixed.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns)
+def repeat(mixed: DataFrame, columns: list[str], prefix: str = "") -> DataFrame:
+    """Each row as often as its ``copies`` (the name after ``prefix``) say."""
+    copies = F.col(f"{prefix}copies")
+    return mixed.filter(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(*columns)
