@@ -24,7 +24,7 @@ from pipwise.llm.storage import stored
 EXAMPLES = 4000
 STEM, BLOCK = 4, 64
 #: Terms found in a larger share of the examples lie in a dense table instead of posting lists.
-FREQUENT = 1 / 16
+FREQUENT = 1 / 8
 #: Weight of a term that says nothing about the class, beside 1 for one that tells the classes apart.
 PLAIN = 0.05
 #: Votes for the share of toxic labels that are added to those of the neighbours.
@@ -57,35 +57,38 @@ def bags(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndar
 
 
 class ExampleIndex:
-    """Inverted index over labelled examples, each given by its distinct terms (hashes) and their counts."""
+    """Inverted index over labelled examples, given by the example, hash and count of each of their distinct terms, as by ``bags``."""
 
-    def __init__(self, examples: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, base_rate: float, k: int = 15):
+    def __init__(self, toxic: np.ndarray, owner: np.ndarray, terms: np.ndarray, n: np.ndarray, base_rate: float, k: int = 15):
         self.k, self.base_rate = k, base_rate
-        size = len(examples)
+        size = len(toxic)
         share = min(max(toxic.mean() if size else 0.5, 1e-3), 1 - 1e-3)
-        lengths = [len(t) for t, _ in examples]
-        owner = np.repeat(np.arange(size), lengths)
-        self.terms, term = np.unique(np.concatenate([np.zeros(0, np.int64), *(t for t, _ in examples)]), return_inverse=True)
-        n = np.concatenate([np.zeros(0), *(c for _, c in examples)])
+        self.terms, term = np.unique(terms, return_inverse=True)
+        term = term.astype(np.int32)
         found, bad = np.bincount(term, minlength=len(self.terms)), np.bincount(term, toxic[owner], len(self.terms))
         self.weight = np.log(1 + size / np.maximum(found, 1)) * self._emphasis(found - bad, bad, size - toxic.sum(), toxic.sum())
-        value = (1 + np.log(np.maximum(n, 1))) * self.weight[term]
-        value /= np.sqrt(np.bincount(owner, value**2, size))[owner]
-        # Like examples lie together: by class, then by their strongest frequent term.
+        value = ((1 + np.log(n.astype(np.float32))) * self.weight[term]).astype(np.float32)
+        value /= np.sqrt(np.bincount(owner, value**2, size))[owner].astype(np.float32)
         frequent = found > size * FREQUENT
-        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
-        dense = np.zeros((size, int(frequent.sum())), np.float32)
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
         held = frequent[term]
-        dense[owner[held], self.column[term[held]]] = value[held]
-        self.number = np.lexsort((dense.argmax(axis=1) if dense.size else np.zeros(size), toxic))
-        self.dense, self.toxic = dense[self.number], toxic[self.number]
-        self.vote = np.where(self.toxic == 1, base_rate / share, (1 - base_rate) / (1 - share))
-        self.top = np.maximum.reduceat(self.dense, np.arange(0, size, BLOCK), axis=0) if size else self.dense
+        # Like examples lie together: by class, then by their first term among the frequent ones of most weight.
+        main = np.full(size, len(self.terms))
+        strong = held & (value > 0.1)
+        np.minimum.at(main, owner[strong], term[strong])
+        self.number = np.lexsort((main, toxic))
+        self.toxic = toxic[self.number]
         place = np.empty(size, np.int32)
         place[self.number] = np.arange(size)
-        order = np.argsort(term[~held], kind="stable")
-        self.owner, self.value = place[owner[~held][order]], value[~held][order].astype(np.float32)
-        self.first = np.searchsorted(term[~held][order], np.arange(len(self.terms) + 1))
+        owner = place[owner]
+        self.dense = np.zeros((size, int(frequent.sum())), np.float32)
+        self.dense[owner[held], self.column[term[held]]] = value[held]
+        self.vote = np.where(self.toxic == 1, base_rate / share, (1 - base_rate) / (1 - share))
+        self.top = np.maximum.reduceat(self.dense, np.arange(0, size, BLOCK), axis=0) if size else self.dense
+        owner, term, value = owner[~held], term[~held], value[~held]
+        order = np.argsort(term, kind="stable")
+        self.owner, self.value = owner[order], value[order]
+        self.first = np.searchsorted(term[order], np.arange(len(self.terms) + 1)).astype(np.int32)
 
     @staticmethod
     def _emphasis(good: np.ndarray, bad: np.ndarray, n_good: float, n_bad: float) -> np.ndarray:
@@ -165,9 +168,11 @@ def fit_index(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.join(chosen, F.col(doc_id) == F.col("_id")).select(F.col("_id").alias("id"), F.col("y").cast("int").alias("y"), F.col(text).alias("text"))
-    found = stored(rows.mapInArrow(cut, f"id {kind}, y int, terms array<long>, n array<int>"), "examples").orderBy("id").toPandas()
+    found = stored(rows.mapInArrow(cut, f"id {kind}, y int, terms array<long>, n array<int>"), "examples").orderBy("id").toArrow()
     rate = (count.get(1, 0) + 0.5) / (sum(count.values()) + 1)
-    return ExampleIndex(list(zip(found["terms"], found["n"])), found["y"].to_numpy(float), rate), found["id"].tolist()
+    terms = found["terms"].combine_chunks()
+    owner = np.repeat(np.arange(len(found), dtype=np.int32), pc.list_value_length(terms).to_numpy(zero_copy_only=False))
+    return ExampleIndex(found["y"].to_numpy().astype(float), owner, terms.flatten().to_numpy(), found["n"].combine_chunks().flatten().to_numpy(), rate), found["id"].to_pylist()
 
 
 def score_texts(docs: DataFrame, index: ExampleIndex, ids: list, doc_id: str = "doc_id", text: str = "text", evidence: int = 3) -> DataFrame:
