@@ -55,7 +55,7 @@ def pair_rows(bars: DataFrame, features: dict[str, Feature] = FEATURES, history:
                     (F.col("pos") < F.floor(F.col("n_rows") * TRAIN_SHARE)).alias("trains"))
 
 
-def _scaled(value: Column, scale: Column, limit: float) -> Column:
+def scaled(value: Column, scale: Column, limit: float) -> Column:
     """``value / scale`` within ``limit``; 0 for a missing value or scale."""
     return F.coalesce(F.when((scale > 0) & value.isNotNull(), F.greatest(F.lit(-limit), F.least(F.lit(limit), value / scale))), F.lit(0.0))
 
@@ -73,8 +73,8 @@ def fit_pair_models(rows: DataFrame, size: int = len(FEATURES)) -> DataFrame:
     scales = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"), F.max("ts").alias("until"), quantile(F.col("y")).alias("y_scale"),
                                          F.array(*[quantile(F.col("x")[i]) for i in range(size)]).alias("scales")).filter(F.col("rows") >= LEAST_ROWS)
     # A 1 beside the features gives the intercept, and the target comes last.
-    values = [F.lit(1.0), *[_scaled(F.col("x")[i], F.col("scales")[i], FEATURE_LIMIT) for i in range(size)],
-              _scaled(F.col("y"), F.col("y_scale"), TARGET_LIMIT)]
+    values = [F.lit(1.0), *[scaled(F.col("x")[i], F.col("scales")[i], FEATURE_LIMIT) for i in range(size)],
+              scaled(F.col("y"), F.col("y_scale"), TARGET_LIMIT)]
     scaled = train.filter("y is not null").join(scales.select("symbol", "scales", "y_scale"), "symbol").select(
         "symbol", *[v.alias(f"v{i}") for i, v in enumerate(values)])
     products = [F.sum(F.col(f"v{i}") * F.col(f"v{j}")) for i in range(size + 2) for j in range(size + 2)]
@@ -107,7 +107,7 @@ def load_pair_models(spark: SparkSession, path: str) -> DataFrame:
 
 def pair_forecasts(rows: DataFrame, models: DataFrame) -> DataFrame:
     """``rows`` with ``forecast``, the move from the previous close that the symbol's own model expects; null without a model."""
-    terms = F.zip_with("x", F.arrays_zip("scales", "weights"), lambda x, m: _scaled(x, m["scales"], FEATURE_LIMIT) * m["weights"])
+    terms = F.zip_with("x", F.arrays_zip("scales", "weights"), lambda x, m: scaled(x, m["scales"], FEATURE_LIMIT) * m["weights"])
     total = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) + F.col("intercept")
     known = rows.join(models.select("symbol", "scales", "y_scale", "weights", "intercept"), "symbol", "left")
     return known.withColumn("forecast", F.when(F.col("weights").isNotNull(), total * F.coalesce("y_scale", F.lit(0.0))))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.operators import bars, features, indicators, instruments, market, models, orders, pair_models, strategy
+from pipwise.operators import bars, calendar_folds, features, indicators, instruments, market, models, orders, pair_models, strategy
 from pipwise.session import ensure_utc, materialize, work_dir
 from pipwise.sources.sinks import append_new
 from pipwise.sources.tables import read_table
@@ -391,6 +391,12 @@ def pair_model_backtest(spark, folder, models_to: str | None = None):
     return pair_models.pair_backtest(pair_models.pair_forecasts(rows.filter("not trains"), fitted))
 
 
+def research_quarters(spark, folder):
+    """Walk-forward results over the calendar quarters of the long research history."""
+    hours = bars.dedupe_bars(_read(spark, folder, "research_hours"), ("symbol", "ts"))
+    return calendar_folds.evaluate_folds(bars.stale_bar_mask(bars.drop_invalid(hours)))
+
+
 # ---- market messages -----------------------------------------------------------
 
 def _ticks(spark, folder):

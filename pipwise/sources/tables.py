@@ -41,6 +41,8 @@ SCHEMAS: dict[str, StructType] = {
                            ("close", S), ("vol", S)),
     "vendor_bars": _schema(("seq", L), ("req_id", L), ("symbol", S), ("date", S), ("open", D), ("high", D),
                            ("low", D), ("close", D), ("volume", L), ("count", L), ("wap", D)),
+    "research_hours": _schema(("seq", L), ("symbol", S), ("ts", T), ("open", D), ("high", D), ("low", D), ("close", D), ("mid", D), ("avg", D),
+                              ("spread", D)),
     "order_events": _schema(("seq", L), ("order_id", L), ("account", S), ("con_id", L), ("symbol", S), ("ts", T),
                             ("status", S), ("action", S), ("order_type", S), ("total_qty", L), ("filled", L),
                             ("remaining", L), ("avg_fill_price", D), ("limit_price", D), ("aux_price", D),
