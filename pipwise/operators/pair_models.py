@@ -75,10 +75,10 @@ def fit_pair_models(rows: DataFrame, size: int = len(FEATURES)) -> DataFrame:
     # A 1 beside the features gives the intercept, and the target comes last.
     values = [F.lit(1.0), *[scaled(F.col("x")[i], F.col("scales")[i], FEATURE_LIMIT) for i in range(size)],
               scaled(F.col("y"), F.col("y_scale"), TARGET_LIMIT)]
-    scaled = train.filter("y is not null").join(scales.select("symbol", "scales", "y_scale"), "symbol").select(
+    units = train.filter("y is not null").join(scales.select("symbol", "scales", "y_scale"), "symbol").select(
         "symbol", *[v.alias(f"v{i}") for i, v in enumerate(values)])
     products = [F.sum(F.col(f"v{i}") * F.col(f"v{j}")) for i in range(size + 2) for j in range(size + 2)]
-    sums = scaled.groupBy("symbol").agg(F.array(*products).alias("sums"))
+    sums = units.groupBy("symbol").agg(F.array(*products).alias("sums"))
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
