@@ -476,7 +476,7 @@ def positions_now(spark, folder):
 
 def stop_levels(spark, folder):
     return orders.trailing_stop_levels(_read(spark, folder, "order_events"), _ticks(spark, folder),
-                                       _instruments(spark, folder))
+                                       _instruments(spark, folder), stage=materialize)
 
 
 def fill_ledger(spark, folder):

@@ -41,7 +41,7 @@ def test_trailing_stop_example(spark):
                         for i, p in enumerate(prices)] +
                 [dict(seq=5, con_id=7, ts=T0 - dt.timedelta(seconds=5), field=4, value=50.0)])
     inst = spark.createDataFrame([], schema=SCHEMAS["instruments"])
-    got = orders.trailing_stop_levels(ev, tk, inst).orderBy("ts", "seq").toPandas()
+    got = orders.trailing_stop_levels(ev, tk, inst, stage=materialize).orderBy("ts", "seq").toPandas()
     assert got.price.tolist() == [9.0, 10.0, 12.0, 11.5, 11.0]
     stops = got.stop.tolist()
     assert np.isnan(stops[0]) and stops[1:] == [9.0, 11.0, 11.0, 11.0]
@@ -159,7 +159,7 @@ def test_trailing_stops_match_brute_force(spark, data_dir):
             # Surely through the stop, however that is rounded to the tick.
             if stop is not None and sign * r.value < sign * stop - 0.02:
                 break
-    got = orders.trailing_stop_levels(ev, ticks, inst).toPandas()
+    got = orders.trailing_stop_levels(ev, ticks, inst, stage=materialize).toPandas()
     assert len(got) and set(got.order_id) == {k[0] for k in want}
     long_ = orders.trailing_stops(ev).toPandas().set_index("order_id").protects_long
     for order_id, g in got.sort_values(["ts", "seq"]).groupby("order_id"):
