@@ -129,6 +129,35 @@ def currency_strength(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     return each.groupBy("ts", "currency").agg(F.avg("move").alias("strength"), F.count("*").alias("pairs"))
 
 
+def symbol_correlations(bars: DataFrame) -> DataFrame:
+    """How closely the hourly log returns of each symbol follow those of every other one.
+
+    ``same_hour`` compares equal hours, ``lead`` the symbol's hour with the other's hour before it. A
+    return needs the close exactly one hour earlier. A correlation is null for fewer than three hours
+    or if one side does not vary.
+    """
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    closes = bars.filter(F.col("close") > 0).select("symbol", "ts", F.log("close").alias("x"))
+    before = closes.select("symbol", (F.col("ts") + an_hour).alias("ts"), F.col("x").alias("_x"))
+    moves = closes.join(before, ["symbol", "ts"]).select("symbol", "ts", (F.col("x") - F.col("_x")).alias("a"))
+    shifted = F.explode(F.array(F.struct(F.lit(0).alias("lag"), F.col("ts")), F.struct(F.lit(1).alias("lag"), (F.col("ts") + an_hour).alias("ts"))))
+    others = moves.select(F.col("symbol").alias("other"), F.col("a").alias("b"), shifted.alias("_s")).select("other", "b", "_s.*")
+    # Equal hours are compared once for both orders of a pair, which so get the same number.
+    pairs = moves.join(others, "ts").filter((F.col("symbol") < F.col("other")) | ((F.col("lag") == 1) & (F.col("symbol") != F.col("other"))))
+
+    def varies(c: str) -> Column:
+        # Logarithms of one constant growth differ in their last digits.
+        return F.max(c) - F.min(c) > 1e-12
+
+    r = F.when((F.count(F.lit(1)) >= 3) & varies("a") & varies("b"), F.corr("a", "b"))
+    found = pairs.groupBy("symbol", "other", "lag").agg(F.count(F.lit(1)).alias("n"), r.alias("r"))
+    both = F.explode(F.array(F.struct("symbol", "other"), F.struct(F.col("other").alias("symbol"), F.col("symbol").alias("other"))))
+    same = found.filter("lag = 0").select(both.alias("_p"), F.col("n").alias("hours"), F.col("r").alias("same_hour")).select("_p.*", "hours", "same_hour")
+    lead = found.filter("lag = 1").select("symbol", "other", F.col("n").alias("lead_hours"), F.col("r").alias("lead"))
+    return same.join(lead, ["symbol", "other"], "left").select(
+        "symbol", "other", "hours", "same_hour", F.coalesce("lead_hours", F.lit(0)).alias("lead_hours"), "lead")
+
+
 def symlog_features(features: DataFrame, lin_exceptions: Sequence[str] = (), log_exceptions: Sequence[str] = (),
                     flags: Sequence[str] = FLAG_INDICATORS) -> DataFrame:
     """``{feature}-lin`` and ``{feature}-log`` (sign(x) ln(1+|x|)) copies; flag indicators get no log copy."""
@@ -238,15 +267,28 @@ def target_scale(target: DataFrame, q: float = 0.995, limit: float = 1.1) -> Dat
                     clip(F.try_divide(F.col("y"), F.col("scale")), -limit, limit).alias("y_scaled"))
 
 
-def calendar_features(eh: DataFrame) -> DataFrame:
-    """Month and quarter boundary flags (all day), weekday (0 = Monday) and hour."""
-    day, mon = F.dayofmonth("ts"), F.month("ts")
-    last = F.to_date("ts") == F.last_day("ts")
-    first = day == 1
-    return eh.select("symbol", "ts", first.cast("int").alias("month_start"), last.cast("int").alias("month_end"),
-                     (first & mon.isin(1, 4, 7, 10)).cast("int").alias("quarter_start"),
-                     (last & mon.isin(3, 6, 9, 12)).cast("int").alias("quarter_end"),
-                     F.weekday("ts").alias("weekday"), F.hour("ts").alias("hour"))
+def _starts(ts: str) -> Column:
+    return F.dayofmonth(ts) == 1
+
+
+def _ends(ts: str) -> Column:
+    return F.to_date(ts) == F.last_day(ts)
+
+
+#: Calendar columns by name, from the name of a time column. Boundary flags hold all day; weekday 0 is Monday.
+CALENDAR: dict[str, Callable[[str], Column]] = {
+    "month_start": lambda ts: _starts(ts).cast("int"),
+    "month_end": lambda ts: _ends(ts).cast("int"),
+    "quarter_start": lambda ts: (_starts(ts) & F.month(ts).isin(1, 4, 7, 10)).cast("int"),
+    "quarter_end": lambda ts: (_ends(ts) & F.month(ts).isin(3, 6, 9, 12)).cast("int"),
+    "weekday": F.weekday,
+    "hour": F.hour,
+}
+
+
+def calendar_features(eh: DataFrame, names: Sequence[str] = tuple(CALENDAR)) -> DataFrame:
+    """The :data:`CALENDAR` columns called ``names``, by default all of them, for each row."""
+    return eh.select("symbol", "ts", *[CALENDAR[n]("ts").alias(n) for n in names])
 
 
 def category_encoding(eh: DataFrame, max_emb: int = 30) -> DataFrame:

@@ -210,38 +210,39 @@ def _inputs(pdf, w):
     return x, wk, hr
 
 
-def _partition_sums(rows: DataFrame, w: dict[str, np.ndarray], layer: int, gram: bool) -> list[np.ndarray]:
-    """Per-partition sums over the rows, added on the driver (their size is the layer
-    width, not the data): moments of a layer's raw activations, or the ridge normal
-    equations of the output layer on the final activations."""
-    spark = rows.sparkSession
-    bw = spark.sparkContext.broadcast(w)
+def _layer_sums(rows: DataFrame, w: dict[str, np.ndarray], layer: int, gram: bool) -> np.ndarray | None:
+    """A matrix summed over all rows: sums, squares and count of a layer's raw activations, or the
+    ridge normal equations of the output layer (its last column belongs to the target).
+
+    Each partition gives its matrix line by line. Spark adds up equal lines, so the driver gets one
+    matrix of the layer's width, however many partitions there are.
+    """
+    bw = rows.sparkSession.sparkContext.broadcast(w)
 
     def run(batches):
         ww = bw.value
-        acc = None
+        total = None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x, wk, hr = _inputs(pdf, ww)
             if gram:
                 h = np.concatenate([hidden(ww, x, wk, hr), np.ones((len(x), 1))], axis=1)
-                y = pdf["y_scaled"].to_numpy(dtype=float)
-                part = [h.T @ h, h.T @ y, np.array([len(x)], dtype=float)]
+                part = h.T @ np.column_stack([h, pdf["y_scaled"].to_numpy(dtype=float)])
             else:
                 h = hidden(ww, x, wk, hr, layers=layer, last_raw=True)
-                part = [h.sum(axis=0), (h * h).sum(axis=0), np.array([len(x)], dtype=float)]
-            acc = part if acc is None else [a + b for a, b in zip(acc, part)]
-        if acc is not None:
-            yield pd.DataFrame({"part": [[a.reshape(-1).tolist() for a in acc]]})
+                part = np.stack([h.sum(axis=0), (h * h).sum(axis=0), np.full(h.shape[1], float(len(h)))])
+            total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"line": range(len(total)), "sums": list(total)})
+
+    def add(pdf):
+        return pd.DataFrame({"line": pdf["line"][:1], "sums": [np.sum(np.stack(pdf["sums"].to_numpy()), axis=0)]})
 
+    schema = "line int, sums array<double>"
     src = rows.select("features", "weekday_code", "hour_code", "y_scaled").filter(F.col("y_scaled").isNotNull())
-    parts = src.mapInPandas(run, "part array<array<double>>").collect()
-    total = None
-    for r in parts:
-        arrs = [np.array(a) for a in r.part]
-        total = arrs if total is None else [a + b for a, b in zip(total, arrs)]
-    return total
+    lines = src.mapInPandas(run, schema).groupBy("line").applyInPandas(add, schema).collect()
+    return np.array([r.sums for r in sorted(lines, key=lambda r: r.line)]) if lines else None
 
 
 def fit_network(rows: DataFrame, w: dict[str, np.ndarray], l2: float = 1.0) -> dict[str, np.ndarray]:
@@ -250,16 +251,13 @@ def fit_network(rows: DataFrame, w: dict[str, np.ndarray], l2: float = 1.0) -> d
     ``y_scaled`` on the final activations. The hidden weights keep their seeded values."""
     w = {k: v.copy() for k, v in w.items()}
     for k in (1, 2, 3):
-        sums = _partition_sums(rows, w, k, gram=False)
+        sums = _layer_sums(rows, w, k, gram=False)
         if sums is None:
             return w
-        s1, s2, n = sums
-        mean = s1 / n[0]
-        w[f"h{k}_bn_mean"], w[f"h{k}_bn_var"] = mean, np.maximum(s2 / n[0] - mean * mean, 0.0)
-    hth, hty, n = _partition_sums(rows, w, 3, gram=True)
-    d = int(round(np.sqrt(hth.size)))
-    a = hth.reshape(d, d) + l2 * np.eye(d)
-    beta = np.linalg.solve(a, hty)
+        mean = sums[0] / sums[2]
+        w[f"h{k}_bn_mean"], w[f"h{k}_bn_var"] = mean, np.maximum(sums[1] / sums[2] - mean * mean, 0.0)
+    sums = _layer_sums(rows, w, 3, gram=True)
+    beta = np.linalg.solve(sums[:, :-1] + l2 * np.eye(len(sums)), sums[:, -1])
     w["out_w"], w["out_b"] = beta[:-1].reshape(-1, 1), beta[-1:].copy()
     return w
 

@@ -9,11 +9,13 @@ something (archives, exports, appended bars) write into the shared work folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipwise.operators import bars, calendar_folds, features, indicators, instruments, market, models, orders, pair_models, strategy
+from pipwise.operators import (bars, calendar_folds, context, features, indicators, instruments, live_results, market, models, orders, pair_models,
+                               strategy)
 from pipwise.session import ensure_utc, materialize, work_dir
 from pipwise.sources.sinks import append_new
 from pipwise.sources.tables import read_table
@@ -330,6 +332,10 @@ def hourly_currency_strength(spark, folder):
     return features.currency_strength(x_bars(spark, folder), _read(spark, folder, "symbol_config"))
 
 
+def hourly_symbol_correlations(spark, folder):
+    return features.symbol_correlations(x_bars(spark, folder))
+
+
 def next_hour_target(spark, folder, base: str = "mid", start: dt.datetime | None = None):
     return features.forward_target(enriched(spark, folder), base, start)
 
@@ -353,6 +359,25 @@ def quantile_scaled_features(spark, folder, scales_to: str | None = None):
     return out.select("symbol", "ts", "feature", "scale", "value_scaled")
 
 
+def cross_pair_training_rows(spark, folder, symbols: list[str] | None = None, calendar: Sequence[str] = tuple(features.CALENDAR),
+                             context_to: str | None = None):
+    """Targets of every symbol with the features of the context ``symbols`` (by default the first three by name).
+
+    The order and the scales of the features are written to ``context_to`` (by default a new folder) for later runs.
+    """
+    h, m = materialize(hb(spark, folder)), materialize(mb(spark, folder))
+    hours = materialize(bars.enriched_hours(h, m))
+    if symbols is None:
+        symbols = [r.symbol for r in hours.select("symbol").distinct().orderBy("symbol").limit(3).collect()]
+    chosen = F.col("symbol").isin(symbols)
+    names = indicators.FX_INDICATORS
+    wide = materialize(indicators.price_indicators(bars.drop_invalid(h).filter(chosen), names, stage=materialize))
+    seen = materialize(features.symlog_features(features.feature_expansion(hours.filter(chosen), wide, names, stage=materialize)))
+    fitted = context.save_context(context.fit_context(seen), context_to or work_dir(spark, "context-features"))
+    targets = features.target_scale(features.forward_target(hours))
+    return context.context_training_rows(targets, context.context_vectors(seen, fitted), calendar)
+
+
 def approx_feature_scales(spark, folder):
     f = materialize(signed_log_features(spark, folder))
     return features.fit_abs_quantile(f, ["feature"], "value", 0.999, exact=False)
@@ -487,6 +512,18 @@ def closed_trades(spark, folder):
     return orders.trade_results(_read(spark, folder, "order_events"), stage=materialize)
 
 
+def reconciled_positions(spark, folder):
+    return live_results.position_reconciliation(_read(spark, folder, "portfolio_updates"), _read(spark, folder, "order_events"), stage=materialize)
+
+
+def hourly_live_equity(spark, folder):
+    """What live trading has earned by the hour, with positions valued at the midpoint bars of the tick log."""
+    from pipwise.streaming.bars import bars_in_one_batch
+
+    hours = bars_in_one_batch(_ticks(spark, folder), sec_types(spark, folder)).filter(F.col("resolution") == "hour")
+    return live_results.live_equity(_read(spark, folder, "order_events"), hours, stage=materialize)
+
+
 def slippage_of_market_orders(spark, folder):
     return orders.market_order_slippage(_read(spark, folder, "order_events"), _ticks(spark, folder), _instruments(spark, folder))
 

@@ -377,3 +377,39 @@ ORACLE_SQL["market_order_slippage"] = (
     "SELECT order_id, account, con_id, symbol, sent_ts, avg_fill_price AS price, q.q.m AS mid, round(CASE upper(trim(action)) "
     "WHEN 'BUY' THEN avg_fill_price - q.q.m WHEN 'SELL' THEN q.q.m - avg_fill_price END / CASE WHEN symbol LIKE '%JPY' THEN 1e-2 ELSE 1e-4 END, 4) "
     "AS slippage_pips, (epoch_us(ts) - epoch_us(sent_ts)) / 1e6 AS seconds FROM f JOIN s USING (order_id) LEFT JOIN q USING (order_id)")
+
+_FILLS = ("SELECT account, con_id, ts, seq, CASE WHEN upper(trim(action)) = 'SELL' THEN -total_qty ELSE total_qty END AS qty, "
+          "avg_fill_price AS price FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts, seq) AS rn FROM order_events "
+          "WHERE upper(trim(status)) = 'FILLED') WHERE rn = 1")
+
+ORACLE_SQL["position_reconciliation"] = (
+    f"WITH f AS ({_FILLS}), r AS (SELECT p.account, p.con_id, p.ts, p.seq, p.position AS reported, (SELECT coalesce(sum(qty), 0) FROM f "
+    "WHERE f.account = p.account AND f.con_id = p.con_id AND f.ts <= p.ts) AS ledger FROM portfolio_updates p), "
+    "l AS (SELECT account, con_id, arg_max(struct_pack(r := reported, l := ledger, t := ts), (ts, seq)) AS x, "
+    "max((ts, seq)) FILTER (reported = ledger) AS agreed FROM r GROUP BY 1, 2), "
+    "s AS (SELECT r.account, r.con_id, min(r.ts) AS since FROM r JOIN l USING (account, con_id) WHERE agreed IS NULL OR (r.ts, r.seq) > agreed "
+    "GROUP BY 1, 2), k AS (SELECT account, con_id FROM f UNION SELECT account, con_id FROM r), "
+    "a AS (SELECT account, con_id, sum(qty) AS q FROM f GROUP BY 1, 2) "
+    "SELECT k.account, k.con_id, x.r AS reported, CAST(CASE WHEN x IS NULL THEN q ELSE x.l END AS BIGINT) AS ledger, "
+    "CAST(coalesce(x.r, 0) - CASE WHEN x IS NULL THEN q ELSE x.l END AS BIGINT) AS difference, x.t AS checked_ts, since "
+    "FROM k LEFT JOIN l USING (account, con_id) LEFT JOIN s USING (account, con_id) LEFT JOIN a USING (account, con_id)")
+
+ORACLE_SQL["live_equity"] = (
+    f"WITH f AS ({_FILLS}), b AS (SELECT con_id, ts, close FROM ({STREAM_BARS}) WHERE resolution = 'hour'), "
+    "k AS (SELECT account, con_id, min(date_trunc('hour', ts)) AS t0 FROM f GROUP BY 1, 2), "
+    "h AS (SELECT account, con_id, date_trunc('hour', ts) AS ts FROM f UNION SELECT account, con_id, b.ts FROM k JOIN b USING (con_id) WHERE b.ts >= t0), "
+    "m AS (SELECT h.*, b.close AS mid FROM h ASOF LEFT JOIN b ON h.con_id = b.con_id AND h.ts >= b.ts), "
+    "p AS (SELECT m.account, m.con_id, m.ts, m.mid, sum(qty) AS q, sum(qty * price) AS paid, count(*) - count(price) AS lost FROM m JOIN f "
+    "ON f.account = m.account AND f.con_id = m.con_id AND f.ts < m.ts + INTERVAL 1 HOUR GROUP BY 1, 2, 3, 4), "
+    "e AS (SELECT *, CASE WHEN lost = 0 THEN CASE WHEN q = 0 THEN 0 ELSE q * mid END - paid END AS e FROM p) "
+    "SELECT account, con_id, ts, CAST(q AS BIGINT) AS position, mid, round(e, 4) AS equity, round(e - CASE WHEN row_number() OVER w = 1 THEN 0 "
+    "ELSE lag(e) OVER w END, 4) AS change FROM e WINDOW w AS (PARTITION BY account, con_id ORDER BY ts)")
+
+ORACLE_SQL["symbol_correlations"] = (
+    f"WITH x AS (SELECT symbol, ts, ln(close) AS l FROM ({X}) WHERE close > 0), "
+    "r AS (SELECT x.symbol, x.ts, x.l - p.l AS r FROM x JOIN x p ON p.symbol = x.symbol AND x.ts = p.ts + INTERVAL 1 HOUR), "
+    "s AS (SELECT a.symbol, b.symbol AS other, count(*) AS hours, CASE WHEN count(*) > 2 THEN corr(a.r, b.r) END AS same_hour "
+    "FROM r a JOIN r b ON a.ts = b.ts AND a.symbol <> b.symbol GROUP BY 1, 2), "
+    "d AS (SELECT a.symbol, b.symbol AS other, count(*) AS n, CASE WHEN count(*) > 2 THEN corr(a.r, b.r) END AS lead "
+    "FROM r a JOIN r b ON a.ts = b.ts + INTERVAL 1 HOUR AND a.symbol <> b.symbol GROUP BY 1, 2) "
+    "SELECT s.symbol, s.other, hours, same_hour, coalesce(d.n, 0) AS lead_hours, lead FROM s LEFT JOIN d USING (symbol, other)")

@@ -67,6 +67,9 @@ CASES = {
     "currency_strength": (jobs.hourly_currency_strength, ["ts", "currency"]),
     "option_board": (jobs.option_quotes_by_strike, ["exchange", "underlying", "currency", "expiry", "strike"]),
     "market_order_slippage": (jobs.slippage_of_market_orders, ["order_id"]),
+    "position_reconciliation": (jobs.reconciled_positions, ["account", "con_id"]),
+    "live_equity": (jobs.hourly_live_equity, ["account", "con_id", "ts"]),
+    "symbol_correlations": (jobs.hourly_symbol_correlations, ["symbol", "other"]),
     "bar_reconciliation": (jobs.reconciled_hours, ["symbol", "ts"]),
 }
 
