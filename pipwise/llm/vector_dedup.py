@@ -22,6 +22,8 @@ from pipwise.llm.storage import stored
 #: Vectors that centres and codewords are fitted on at most, drawn by a hash of their values.
 FIT_ROWS = 20_000
 SUBSPACES, CODEWORDS, BLOCK = 8, 64, 1000
+#: Pairs of vectors that a task compares at once.
+PAIRS = 10_000
 
 
 def k_means(x: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
@@ -94,7 +96,8 @@ def _links(nodes: DataFrame, cosine: float) -> DataFrame:
             if len(batch):
                 x, q = unit(batch["v"]), shared.value
                 home = nearest(x, q.centres)
-                probes = [np.flatnonzero(r).tolist() for r in q.lists_within(x, home, reach)]
+                # Links between two lists are found from the one that comes first.
+                probes = [np.flatnonzero(r[h:]) + h for r, h in zip(q.lists_within(x, home, reach), home)]
                 yield batch[["node", "label", "v", "copies"]].assign(home=home, probes=probes)
 
     filed = stored(nodes.mapInPandas(file, "node long, label string, v array<double>, copies long, home int, probes array<int>"), "lists")
@@ -103,43 +106,40 @@ def _links(nodes: DataFrame, cosine: float) -> DataFrame:
     asked = filed.withColumn("list", F.explode("probes")).join(sizes, ["label", "list"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     asked = asked.withColumn("ask", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(max(1, total // (8 * BLOCK)))).cast("int"))
     asks = asked.select("label", "list", "part", "ask").distinct()
-    columns = ["label", "list", "part", "ask", "node", "v", "copies"]
+    columns = ["label", "list", "part", "ask", "node", "v", "copies", (F.col("home") != F.col("list")).alias("guest")]
     both = held.join(asks, ["label", "list", "part"]).select(*columns, F.lit(False).alias("query")).union(
         asked.select(*columns, F.lit(True).alias("query")))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         q, asking = shared.value, group["query"].to_numpy()
-        x, node, copies, home = unit(group["v"]), group["node"].to_numpy(), group["copies"].to_numpy(), int(group["list"].iloc[0])
+        x, copies, home = unit(group["v"]), group["copies"].to_numpy(), int(group["list"].iloc[0])
         here, there = x[asking], x[~asking]
         codes, error = q.encode(there, np.full(len(there), home))
-        out = []
+        # Places in the sorted nodes stand for them, so the least place of a group is its least node.
+        node, place = np.unique(group["node"].to_numpy(), return_inverse=True)
+        own, other, guest = place[asking], place[~asking], group["guest"].to_numpy()[asking]
+        linked, top, touched = np.zeros(len(node), dtype="int64"), np.arange(len(node)), np.zeros(len(node), dtype=bool)
         for a in range(0, len(here), 256):
-            near = np.sqrt(q.distances(here[a : a + 256], home, codes)) <= reach + error + 1e-9
-            i, j = np.nonzero(near)
-            exact = np.einsum("ij,ij->i", here[a + i], there[j]) >= cosine
-            i, j = i[exact], j[exact]
-            own, other = node[asking][a + i], node[~asking][j]
-            differ = own != other
-            if differ.any():
-                found = pd.DataFrame({"a": own[differ], "n": copies[~asking][j][differ], "b": other[differ]})
-                out.append(found.groupby("a", as_index=False).agg(n=("n", "sum"), b=("b", "min"), others=("b", list)))
-        if not out:
-            return pd.DataFrame({"a": [], "n": [], "b": []}).astype("int64")
-        found = pd.concat(out)
-        # Links that keep connected what is connected here: each node to the least member of its part of this block.
-        names = {v: v for v in found["a"]}
-
-        def top(v: int) -> int:
-            while names.setdefault(v, v) != v:
-                names[v] = v = names[names[v]]
-            return v
-
-        for v, others in zip(found["a"], found["others"]):
-            for w in others:
-                r, s = top(v), top(w)
-                names[max(r, s)] = min(r, s)
-        counts = found.set_index("a")["n"]
-        return pd.DataFrame([(v, int(counts.get(v, 0)), top(v)) for v in names], columns=["a", "n", "b"])
+            i, j = np.nonzero(np.sqrt(q.distances(here[a : a + 256], home, codes)) <= reach + error + 1e-9)
+            i += a
+            exact = np.concatenate([np.einsum("ij,ij->i", here[i[k : k + PAIRS]], there[j[k : k + PAIRS]]) >= cosine for k in range(0, len(i), PAIRS)] or [[]])
+            i, j = i[exact.astype(bool)], j[exact.astype(bool)]
+            differ = own[i] != other[j]
+            i, j = i[differ], j[differ]
+            np.add.at(linked, own[i], copies[~asking][j])
+            # Members of this list ask for their own links here, but not for those to vectors of earlier lists.
+            abroad = guest[i]
+            np.add.at(linked, other[j[abroad]], copies[asking][i[abroad]])
+            touched[own[i]] = touched[other[j]] = True
+            starts = np.flatnonzero(np.diff(i, prepend=-1))
+            for k, partners in zip(i[starts], np.split(other[j], starts[1:])):
+                roots = np.append(partners, own[k])
+                while (top[roots] != roots).any():
+                    roots = top[roots]
+                top[roots] = roots.min()
+        while (top[top] != top).any():
+            top = top[top]
+        return pd.DataFrame({"a": node[touched], "n": linked[touched], "b": node[top[touched]]})
 
     return stored(both.groupBy("label", "list", "part", "ask").applyInPandas(link, "a long, n long, b long"), "links")
 
