@@ -181,14 +181,15 @@ def _gap_hours(hb: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Each bar with the hours since the previous bar of its symbol (the previous bar's
     hour excluded, its own included), carrying both bars' times and prices.
 
-    One previous-row pass and an explode per gap; every hour of a symbol's span from
-    first to last bar appears exactly once.
+    One previous-row pass and an explode per gap; every whole hour of a symbol's span from
+    first to last bar appears exactly once. Bars may lie between whole hours.
     """
     d = previous_row(hb.select(*keys, "ts", *PRICES), keys, ["ts"], month_bucket("ts"), ["ts", *PRICES],
                      prefix="_p_").withColumnRenamed("_p_ts", "_pts")
-    start = F.coalesce(F.col("_pts") + F.expr("INTERVAL 1 HOUR"), F.col("ts"))
+    an_hour, end = F.expr("INTERVAL 1 HOUR"), F.date_trunc("hour", "ts")
+    start = F.when(F.col("_pts").isNotNull(), F.date_trunc("hour", "_pts") + an_hour).when(end == F.col("ts"), end)
     return d.select(*keys, "ts", *PRICES, "_pts", *[f"_p_{p}" for p in PRICES],
-                    F.explode(F.sequence(start, F.col("ts"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+                    F.explode(F.when(start <= end, F.sequence(start, end, an_hour))).alias("hour"))
 
 
 def grid_asfreq(hb: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from pipwise.operators import indicators as ind
 from pipwise.operators import bars, market, strategy
@@ -68,3 +69,14 @@ def test_prints_with_nan_are_dropped(spark):
     rows = spark.createDataFrame([(i, 1, 48, t) for i, t in enumerate(texts)], "seq long, con_id long, field int, text string")
     got = market.decode_prints(rows.selectExpr("*", "timestamp_seconds(1600000000) ts")).collect()
     assert [r.seq for r in got] == [0]
+
+
+def test_bars_between_whole_hours_do_not_stop_the_grid(spark):
+    minutes = [30, 60, 80, 100, 250]
+    rows = [("A", dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m), *[float(m)] * 4) for m in minutes]
+    hb = spark.createDataFrame(rows, "symbol string, ts timestamp, open double, high double, low double, close double")
+    near = bars.grid_nearest(hb).select(F.hour("ts").alias("h"), "close").orderBy("h").collect()
+    assert [tuple(r) for r in near] == [(1, 60.0), (2, 100.0), (3, 250.0), (4, 250.0)]
+    filled = bars.grid_asfreq(hb).select(F.hour("ts").alias("h"), "close", "filled").orderBy("h").collect()
+    assert [tuple(r) for r in filled] == [(1, 60.0, True), (2, None, False), (3, None, False), (4, None, False)]
+    assert bars.grid_nearest(hb.limit(1)).count() == 0
