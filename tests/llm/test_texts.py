@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 import time
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -165,6 +166,19 @@ def test_vectors_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _, _ in odd)
 
 
+def test_choosing_lists_takes_little_memory():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    quantiser = vector_dedup.Quantiser(x, lists=400)
+    home = vector_dedup.nearest(x[:500], quantiser.centres)
+    tracemalloc.start()
+    chosen = quantiser.lists_within(x[:500], home, 0.2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert chosen[np.arange(500), home].all() and peak < 20_000_000
+
+
 def test_vectors_of_every_length_are_linked(spark):
     rows = [(i, [1.0, i / 1000, 0.5], 1) for i in range(5)] + [(10, [1.0, 2.0], 1), (11, [2.0, 4.01], 1), (12, [2.0, -4.0], 1), (20, [3.0], 1), (21, [5.0], 1), (22, [3.0], 2)]
     rows += [(30, [1.0] * 20, 1), (31, [1.0] * 20, 1)]
