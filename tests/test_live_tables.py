@@ -14,8 +14,11 @@ from oracle_compare import assert_same
 from pipwise.operators import bars, pair_models, strategy
 from pipwise.plans import jobs
 from pipwise.sources.bar_store import BarStore
-from pipwise.streaming.bars import current_bars
+from pipwise.sources.tables import SCHEMAS
+from pipwise.streaming.bars import current_bars, start_bar_stream
 from pipwise.streaming.enriched import current_enriched_hours, start_enriched_stream
+from pipwise.streaming.signals import start_signal_stream
+from pipwise.streaming.snapshots import start_snapshot_stream
 
 T0 = dt.datetime(2021, 3, 1)
 BAR = "resolution string, symbol string, ts timestamp, open double, high double, low double, close double"
@@ -76,7 +79,7 @@ def test_live_hours_equal_enriched_hours_of_the_same_bars(spark, data_dir, tmp_p
     for i, part in enumerate(np.array_split(np.arange(len(ticks)), 4)):
         ticks.iloc[part].to_parquet(source / f"part{i}.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
         if i % 2:
-            start_enriched_stream(spark, str(tmp_path / "src"), "ticks.parquet", jobs.sec_types(spark, sf), out).awaitTermination()
+            start_enriched_stream(spark, str(tmp_path / "src"), "ticks.parquet", jobs.sec_types(spark, sf), out, files_per_batch=1).awaitTermination()
     got = current_enriched_hours(spark, out, names).toPandas()
     live = current_bars(spark, f"{out}/bars").join(names, "con_id")
     want = bars.enriched_hours(live.filter("resolution = 'hour'"), live.filter("resolution = 'minute'")).toPandas()
@@ -85,6 +88,23 @@ def test_live_hours_equal_enriched_hours_of_the_same_bars(spark, data_dir, tmp_p
     assert_same(got, jobs.live_enriched_hours(spark, sf).toPandas(), ["symbol", "ts"])
 
 
+@pytest.mark.parametrize("stream", ["bars", "enriched", "snapshots", "signals"])
+def test_all_waiting_files_are_one_batch(spark, tmp_path, stream):
+    source, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for i in range(5):
+        rows = [(10 * i + k, 1, T0 + dt.timedelta(minutes=i), 1 + k, 1.0 + i + k, None, True) for k in range(2)]
+        spark.createDataFrame(rows, SCHEMAS["tick_messages"]).coalesce(1).write.mode("append").parquet(f"{source}/ticks.parquet")
+    kinds, names = spark.createDataFrame([(1, "CASH")], "con_id long, _sec string"), spark.createDataFrame([(1, "A")], "con_id long, symbol string")
+    start = {"bars": lambda: start_bar_stream(spark, source, "ticks.parquet", kinds, out),
+             "enriched": lambda: start_enriched_stream(spark, source, "ticks.parquet", kinds, out),
+             "snapshots": lambda: start_snapshot_stream(spark, source, "ticks.parquet", kinds, out),
+             # No hour closes here, so no model is needed.
+             "signals": lambda: start_signal_stream(spark, source, "ticks.parquet", kinds, names, None, None, None, out)}
+    start[stream]().awaitTermination()
+    assert [p.name for p in (tmp_path / "out" / "messages").glob("batch_id=*")] == ["batch_id=0"]
+    assert spark.read.parquet(f"{out}/messages").count() == 10
+
+
 def test_signals_are_scored_by_the_next_hour_only(spark):
     signals = [("A", 0, "BUY"), ("A", 1, "SELL"), ("A", 2, "WAIT"), ("A", 5, "BUY"), ("XJPY", 0, "SELL"), ("A", 6, "SELL")]
     hours = [("A", 1, 1.0, 1.5), ("A", 2, 1.5, 1.0), ("A", 3, 1.0, 9.0), ("A", 7, 2.0, 2.25), ("XJPY", 1, 100.0, 50.0)]

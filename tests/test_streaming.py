@@ -28,12 +28,12 @@ def test_stream_restart_matches_batch(spark, data_dir, tmp_path):
     sec = jobs.sec_types(spark, sf)
     for i in range(2):
         _write_part(pdf.iloc[parts[i]], src, i)
-    start_bar_stream(spark, str(tmp_path / "src"), "ticks.parquet", sec, out).awaitTermination()
+    start_bar_stream(spark, str(tmp_path / "src"), "ticks.parquet", sec, out, files_per_batch=1).awaitTermination()
     first = current_bars(spark, f"{out}/bars").count()
     assert first > 0
     for i in range(2, 4):
         _write_part(pdf.iloc[parts[i]], src, i)
-    start_bar_stream(spark, str(tmp_path / "src"), "ticks.parquet", sec, out).awaitTermination()
+    start_bar_stream(spark, str(tmp_path / "src"), "ticks.parquet", sec, out, files_per_batch=1).awaitTermination()
     got = current_bars(spark, f"{out}/bars").toPandas()
     ref = bars_in_one_batch(ticks, sec).toPandas()
     assert_same(got, ref, ["con_id", "resolution", "ts"])
