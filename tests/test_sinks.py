@@ -58,7 +58,7 @@ def test_snapshot_stream_restart(spark, data_dir, tmp_path):
     for i in range(3):
         pdf.iloc[parts[i]].to_parquet(os.path.join(src, f"part{i}.parquet"), coerce_timestamps="us",
                                       allow_truncated_timestamps=True)
-        start_snapshot_stream(spark, src, "part*.parquet", sec, out, orders_log, pf).awaitTermination()
+        start_snapshot_stream(spark, src, "part*.parquet", sec, out, orders_log, pf, files_per_batch=1).awaitTermination()
     got = current_snapshots(spark, out).toPandas()
     ref = duck(sf).execute(f"SELECT con_id, date_trunc('hour', ts) AS bucket, ts, seq, bid, bid_size, ask, "
                            f"ask_size FROM ({QUOTES})").df()
