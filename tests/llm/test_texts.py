@@ -143,6 +143,17 @@ def test_copies_of_all_widths_find_partners(middle):
         assert sum(linked) > 10 and all(g >= 0 for g, i in zip(group, order) if linked[i])
 
 
+def test_common_shingles_are_counted_in_all_texts(spark):
+    texts = [f"a{i} b{i} c{i} d{i} e{i}" + (" one line that many have" if i % 5 == 0 else "") for i in range(3000)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(3)
+    common = set_join.common_shingles(docs)
+    counts = np.zeros(len(common), int)
+    for found in set_join.shingle_sets(texts):
+        np.add.at(counts, set_join._cell(found), 1)
+    assert (common == (counts > counts.mean() + 0.002 * 3002)).all() and common.sum() == 1
+    assert common[set_join._cell(set_join.shingle_sets(["one line that many have"])[0])].all()
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
