@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,10 @@ def test_fit_network_matches_numpy(trained):
     beta = np.linalg.solve(h.T @ h + 0.5 * np.eye(h.shape[1]), h.T @ pdf.y_scaled.to_numpy(dtype=float))
     assert np.allclose(w["h3_bn_var"], ref["h3_bn_var"])
     assert np.allclose(w["out_w"].reshape(-1), beta[:-1], atol=1e-8)
+
+
+def test_the_network_sees_few_rows_at_a_time():
+    batches = [pd.DataFrame({"n": range(k)}) for k in (1203, 0, 1)]
+    pieces = list(models._pieces(batches, 500))
+    assert [len(p) for p in pieces] == [500, 500, 203, 1]
+    assert pd.concat(pieces[:3])["n"].tolist() == list(range(1203))
