@@ -90,3 +90,22 @@ def test_running_extreme_and_previous_row(spark):
         assert np.allclose(g.hi.to_numpy(dtype=float), src.cummax().ffill().to_numpy(), equal_nan=True)
         assert np.allclose(g.lo.to_numpy(dtype=float), src.cummin().ffill().to_numpy(), equal_nan=True)
         assert np.allclose(g.prev_x.to_numpy(dtype=float), src.shift(1).to_numpy(dtype=float), equal_nan=True)
+
+
+def test_rolled_frames_equal_whole_series(spark):
+    df, pdf = _series(spark)
+    d = sq.positions(df, ["k"], ["t"], F.floor(F.col("t") / 100))
+    kinds = {"avg": "mean", "sum": "sum", "min": "min", "max": "max", "sd": "std"}
+    frames = {f"{kind}{n}": (kind, F.col("x"), n) for kind in kinds for n in (2, 9)}
+    frames |= {"low": ("first_min", F.round("x"), 5), "high": ("first_max", F.round("x"), 5)}
+    got = sq.rolled(d, ["k"], frames, halo=16, block_rows=64).toPandas().sort_values(["k", "t"])
+    assert len(got) == len(pdf)
+    for k, g in pdf.groupby("k"):
+        x, own = g.sort_values("t").x.reset_index(drop=True), got[got.k == k]
+        for kind, name in kinds.items():
+            for n in (2, 9):
+                want = getattr(x.rolling(n, min_periods=n), name)()
+                assert np.allclose(own[f"{kind}{n}"].to_numpy(float), want, equal_nan=True), (k, kind, n)
+        for out, first in (("low", np.argmin), ("high", np.argmax)):
+            want = x.round().rolling(5, min_periods=5).apply(lambda v: first(v) + 1, raw=True)
+            assert np.array_equal(own[out].to_numpy(float), want, equal_nan=True), (k, out)
