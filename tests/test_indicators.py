@@ -116,3 +116,13 @@ def test_own_indicator_names(spark, data_dir):
             own.register(taken, lambda high, low, close, w: close)
     with pytest.raises(ValueError):
         own.compute(jobs.x_bars(spark, os.path.join(data_dir, "odd")), ["mine", "Mine"])
+
+
+def test_hours_that_are_not_wanted_only_serve_as_history(bars):
+    df, _ = bars
+    everywhere = ind.price_indicators(df, ind.FX_INDICATORS).toPandas()
+    first = everywhere.groupby("symbol").ts.transform(lambda t: t.sort_values().iloc[len(t) * 3 // 4])
+    want = everywhere[everywhere.ts >= first].sort_values(["symbol", "ts"]).reset_index(drop=True)
+    hours = df.sparkSession.createDataFrame(want[["symbol", "ts"]])
+    got = ind.price_indicators(df, ind.FX_INDICATORS, hours=hours).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(got, want)
