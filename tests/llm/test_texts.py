@@ -154,6 +154,12 @@ def test_common_shingles_are_counted_in_all_texts(spark):
     assert common[set_join._cell(set_join.shingle_sets(["one line that many have"])[0])].all()
 
 
+def test_common_shingles_count_every_copy(spark):
+    texts = [f"a{i} b{i} c{i} d{i} e{i}" for i in range(100)] + ["one line that many have"] * 20
+    common = set_join.common_shingles(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    assert common.sum() == 1 and common[set_join._cell(set_join.shingle_sets(["one line that many have"])[0])].all()
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
