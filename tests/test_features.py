@@ -155,6 +155,36 @@ def test_exact_quantile_matches_percentile(spark):
             assert abs(got[k] - want) <= 1e-12 * max(1.0, abs(want)), (q, k)
 
 
+def test_packed_quantile_matches_percentile(spark):
+    rng = np.random.default_rng(1)
+    x = np.stack([rng.standard_cauchy(30000), rng.integers(-3, 4, 30000), np.where(np.arange(30000) < 29990, np.nan, 2.0), np.full(30000, np.nan)], axis=1)
+    df = spark.createDataFrame(pd.DataFrame({"g": np.where(np.arange(30000) < 7, "few", "many"), "v": list(x)})).repartition(5)
+    df = df.withColumn("v", F.transform("v", lambda e: F.when(~F.isnan(e), e)))
+    for q in (0.0, 0.5, 0.999, 1.0):
+        got = {(r.g, r.place): (r.quantile, r.n) for r in features.packed_quantile(df, ["g"], "v", q, ["a", "b", "c", "d"]).collect()}
+        want = {}
+        for g, rows in (("few", x[:7]), ("many", x[7:])):
+            for i, place in enumerate("abcd"):
+                held = np.abs(rows[:, i][~np.isnan(rows[:, i])])
+                if len(held):
+                    want[g, place] = np.quantile(held, q), len(held)
+        assert got.keys() == want.keys()
+        assert all(np.isclose(got[k][0], want[k][0], rtol=1e-12, atol=0) and got[k][1] == want[k][1] for k in want)
+
+
+def test_packed_features_hold_the_same_values(spark):
+    hours = _hours(90)
+    eh = spark.createDataFrame(pd.DataFrame({"symbol": "S", "ts": hours, **{c: np.sin(np.arange(90.0) * (i + 1)) for i, c in enumerate(features.ENRICHED)}}))
+    wide = spark.createDataFrame(pd.DataFrame({"symbol": "S", "ts": hours[5:], "volatility_bbhi": np.arange(85) % 3 / 2.0}))
+    skipped = {"lin_exceptions": ["S-close-timediff_0_shift"], "log_exceptions": ["S-open-timediff_12_ewm"]}
+    long, packed = (features.symlog_features(features.feature_expansion(eh, wide, ["volatility_bbhi"], packed=p), **skipped) for p in (False, True))
+    key = ["symbol", "ts", "feature"]
+    want, got = (d.toPandas().set_index(key)["value"].sort_index() for d in (long, features.unpacked(packed.withColumnRenamed("values", "value"), ["value"])))
+    # Copies left out by name are null in packed features.
+    assert got.drop(want.index).isna().all() and len(got) == len(want) + 2 * 90
+    assert np.allclose(got.loc[want.index].to_numpy(float), want.to_numpy(float), rtol=1e-12, atol=0, equal_nan=True)
+
+
 def test_fx_session_edges(spark):
     from pipwise.operators import bars
 

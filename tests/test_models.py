@@ -36,6 +36,23 @@ def test_training_rows_are_complete(trained):
     assert len(hours) and all(len({tuple(v) for v in f}) == len(f) for _, f in hours)
 
 
+def test_training_stages_hold_a_row_per_series_not_per_feature(spark):
+    hours = pd.date_range("2020-01-06", periods=120, freq="h")
+    price = 1 + np.sin(np.arange(120)) / 100
+    bars = spark.createDataFrame(pd.DataFrame({"symbol": "S", "ts": hours, "open": price, "high": price + 0.01, "low": price - 0.01, "close": price + 0.001}))
+    minutes = bars.unionByName(bars.withColumn("ts", F.col("ts") + F.expr("INTERVAL 1 MINUTE")).withColumn("close", F.col("close") + 0.002))
+    sizes = []
+
+    def stage(df):
+        kept = materialize(df)
+        sizes.append(kept.count())
+        return kept
+
+    ts = models.training_set(spark, bars, minutes, models.FeatureSpec(indicators=["others_dr"]), stage=stage)
+    assert ts.rows.count() > 0 and len(ts.order) == 8 * 14 * 2
+    assert max(sizes) == 120 * 8
+
+
 def test_inference_row_equals_training_features(spark, trained):
     hb, mb, ts = trained
     inf = models.inference_rows(spark, hb, mb, ts.spec, ts.feature_scales, ts.order).toPandas()
