@@ -53,6 +53,22 @@ def test_training_stages_hold_a_row_per_series_not_per_feature(spark):
     assert max(sizes) == 120 * 8
 
 
+def test_earliest_rows_are_marked_without_moving_features(spark):
+    hours = pd.date_range("2020-01-06", periods=10, freq="h")
+    rows = pd.concat([pd.DataFrame({"symbol": s, "ts": hours[:n]}) for s, n in (("A", 10), ("B", 5), ("C", 1))])
+    df = spark.createDataFrame(rows).withColumn("features", F.array(F.lit(1.0)))
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = models.earliest_rows(df)
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert not [line for line in plan.splitlines() if "SortMergeJoin [symbol" in line and "ts" in line]
+    got = marked.toPandas()
+    assert {s: sorted(g.ts[g._train]) for s, g in got.groupby("symbol")} == {"A": list(hours[:8]), "B": list(hours[:4]), "C": []}
+
+
 def test_inference_row_equals_training_features(spark, trained):
     hb, mb, ts = trained
     inf = models.inference_rows(spark, hb, mb, ts.spec, ts.feature_scales, ts.order).toPandas()
