@@ -80,6 +80,17 @@ def test_inference_row_equals_training_features(spark, trained):
         assert np.allclose(np.array(a, dtype=float), np.array(b, dtype=float), equal_nan=True)
 
 
+def test_inference_job_cleans_the_bars_once(monkeypatch):
+    read = []
+    for name in ("hb", "mb"):
+        monkeypatch.setattr(jobs, name, lambda spark, folder, name=name: read.append(name) or name)
+    monkeypatch.setattr(jobs, "materialize", lambda df: df)
+    monkeypatch.setattr(models, "training_set", lambda spark, h, m, spec, stage: models.TrainingSet(None, None, [], spec))
+    monkeypatch.setattr(models, "inference_rows", lambda spark, h, m, *rest, stage: (h, m))
+    assert jobs.newest_inference_row(None, "") == ("hb", "mb")
+    assert read == ["hb", "mb"]
+
+
 def test_score_matches_numpy(trained):
     _, _, ts = trained
     w = models.network_for(ts, n_hidden=16)
