@@ -160,6 +160,13 @@ def test_common_shingles_count_every_copy(spark):
     assert common.sum() == 1 and common[set_join._cell(set_join.shingle_sets(["one line that many have"])[0])].all()
 
 
+def test_sets_that_meet_in_many_buckets_are_listed_once(spark):
+    texts = made_up(5, 3)
+    docs = spark.createDataFrame([(t,) for text in texts for t in (text, text + " more")], "text string")
+    found = set_join._meetings(set_join._index(docs, np.zeros(0, bool), 75, 8), 8).collect()
+    assert len({r.node for r in found}) == 6 and len(found) == len({(r.meeting, r.node) for r in found}) == 6
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
