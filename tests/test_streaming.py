@@ -6,10 +6,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from oracle_compare import assert_same
 from pipwise.plans import jobs
-from pipwise.streaming.bars import bars_in_one_batch, current_bars, start_bar_stream
+from pipwise.streaming.bars import bars_in_one_batch, current_bars, dedupe_messages, start_bar_stream
 
 
 def _write_part(pdf, folder, i):
@@ -111,3 +112,13 @@ def test_print_bars_close_on_the_watermark(spark, data_dir, tmp_path):
     closed = ref.join(got.select("con_id", "ts"), ["con_id", "ts"]).select(*got.columns)
     assert got.count() > 0 and got.count() <= ref.count()
     assert_same(got.toPandas(), closed.toPandas(), ["con_id", "ts"])
+
+
+def test_first_copies_of_messages_are_found_without_sorting(spark):
+    # Invented messages; the first copy lacks a flag that the second one has.
+    rows = [(2, 1, 10, 5.0, True), (1, 1, 10, 5.0, None), (3, 1, 10, 6.0, False), (4, 1, 10, None, True), (5, 1, 10, None, False)]
+    msgs = spark.createDataFrame(rows, "seq long, con_id long, field int, value double, can_auto_execute boolean") \
+        .withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    first = dedupe_messages(msgs)
+    assert sorted((r.seq, r.value, r.can_auto_execute) for r in first.collect()) == [(1, 5.0, None), (3, 6.0, False), (4, None, True)]
+    assert "Sort" not in first._jdf.queryExecution().executedPlan().toString()
